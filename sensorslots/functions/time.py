@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def _col(c: Column | str) -> Column:
@@ -69,4 +69,4 @@ def window_start(day: Column | str, bin_index: Column | str, bin_seconds: int) -
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))

@@ -1,0 +1,2 @@
+-- Every row and column of the readings table.
+SELECT * FROM readings

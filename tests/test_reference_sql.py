@@ -1,0 +1,24 @@
+"""Each job against its DuckDB statement, on the regular and the odd data folder."""
+
+from __future__ import annotations
+
+import pytest
+
+from sensorslots.plans import jobs
+from sensorslots.plans.sql import reference_sql
+from tests.compare import assert_same_rows, duck
+
+SQL = reference_sql()
+
+# Jobs whose (spark, folder) function lives in this package; catalog jobs
+# need a registered table and are checked elsewhere.
+JOB_NAMES = sorted(name for name in SQL if hasattr(jobs, name) and name not in ("ingest_count", "catalog_scan"))
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_job_matches_sql(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    df = getattr(jobs, name)(spark, data_dir)
+    expected = duck(data_dir).execute(SQL[name]).fetchall()
+    assert_same_rows(df.collect(), expected, df.columns)
