@@ -1,0 +1,77 @@
+"""Exactly-once Parquet outputs for micro-batches and incremental steps.
+
+A ``StepTable`` is a Parquet folder that grows one numbered step at a time (a
+streaming epoch, or a group of load batches).  Each attempt at a step writes
+a brand-new sub-folder ``step=<n>/attempt=<id>``; the step becomes visible
+only when a row naming that attempt is appended to the table's commit log.
+So a replayed step is skipped, a half-written attempt stays invisible, and no
+file is ever rewritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sensorslots.operators.registry import broadcast_if_small
+
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("step", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
+)
+
+
+class StepTable:
+    """Rows appended in numbered steps, each step committed at most once."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.data_path = f"{self.root}/data"
+        self.commit_path = f"{self.root}/commits"
+
+    def commits(self) -> DataFrame:
+        """(step, attempt) of every committed step."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def has_step(self, step: int) -> bool:
+        return self.commits().where(F.col("step") == step).limit(1).count() > 0
+
+    def last_step(self) -> int | None:
+        row = self.commits().agg(F.max("step").alias("s")).first()
+        return None if row is None else row["s"]
+
+    def append(self, df: DataFrame, step: int) -> bool:
+        """Write ``df`` as step ``step`` unless that step is already committed."""
+        if self.has_step(step):
+            return False
+        attempt = uuid.uuid4().hex
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
+            f"{self.data_path}/step={step}/attempt={attempt}"
+        )
+        self.spark.createDataFrame([(int(step), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commit_path
+        )
+        return True
+
+    def read(self, after: int | None = None) -> DataFrame:
+        """Rows of all committed steps (only steps above ``after`` when given), with ``step``."""
+        full = T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("step", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
+        commits = self.commits()
+        if after is not None:
+            commits = commits.where(F.col("step") > after)
+        try:
+            rows = self.spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], full)
+        return rows.join(broadcast_if_small(commits), ["step", "attempt"], "left_semi").drop("attempt")
