@@ -49,5 +49,11 @@ def future_slots_array(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def quiet_hour_forecast(readings: DataFrame, by: Sequence[str] = (), span: str = SPAN_CALENDAR) -> DataFrame:
-    """The quietest hour of day on each of the next ``span`` days, per series."""
+    """The quietest hour of day on each of the next ``span`` days, per series.
+
+    An input without columns (an empty batch from an upstream that lost its
+    schema) gives an empty forecast with the normal schema.
+    """
+    if not readings.columns:
+        return readings.sparkSession.createDataFrame([], "timestamp TIMESTAMP_NTZ")
     return future_slots(batch_summary(readings, by, span), by)
