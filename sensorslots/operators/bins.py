@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorslots.functions import reading_struct, second_of_day, time_bin, window_start
@@ -109,10 +109,8 @@ def daily_bin_coverage(readings: DataFrame, by: Sequence[str] = ("sensor_id",))
 def best_bin_frequency(daily: DataFrame, by: Sequence[str] = ("sensor_id",), bin_name: str = BEST_BIN) -> DataFrame:
     """How often each bin was a series' best bin, and its share of the series' dates."""
     counts = daily.groupBy(*by, F.col(bin_name).alias("bin")).agg(F.count(F.lit(1)).alias("days"))
-    totals = daily.groupBy(*by).agg(F.count(F.lit(1)).alias("dates"))
-    return counts.join(totals, list(by)).select(
-        *by, "bin", "days", (F.col("days") / F.col("dates")).alias("share")
-    )
+    dates = F.sum("days").over(Window.partitionBy(*by))
+    return counts.select(*by, "bin", "days", (F.col("days") / dates).alias("share"))
 
 
 def quietest_bin_of_day(

@@ -1,101 +1,107 @@
 """Per-sensor history: gaps, rolling quiet hours and a back-test of the quiet-hour rule.
 
-Readings are first reduced to sums and counts per (series, date, hour); the
-day-level logic then runs on data bounded by series x dates x 24, however many
-readings a sensor sends.
+Readings are first reduced to one row per (series, date) carrying the sound
+total and count of each of the 24 hours.  The day-level logic then runs as a
+window over those rows, partitioned by series and ordered by date: its size
+is the number of dates a series reported, however many readings it sent, and
+the readings are scanned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.readings import SOUND, TIMESTAMP, date_col, dated, hour_col
 
-
-def _hourly_partials(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum and count of sound per (series, date, hour); rows without sound count as 0."""
-    return dated(readings).groupBy(*by, date_col(), hour_col()).agg(
-        F.sum(SOUND).alias("total"), F.count(SOUND).alias("n")
-    )
+HOURS = range(24)
 
 
-def _quietest(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+def hourly_day_totals(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per (series, date) with a timestamp: ``t<h>``/``n<h>`` = sound total and count of hour h."""
+    hour = F.hour(TIMESTAMP)
+    sound = F.col(SOUND)
     return (
-        partials.withColumn("mean_noise", mean)
-        .groupBy(*keys)
+        dated(readings)
+        .groupBy(*by, date_col())
         .agg(
-            F.min_by("hour", argmin_key("mean_noise", "hour")).alias("best_hour"),
-            F.min("mean_noise").alias("mean_noise"),
+            *[F.sum(F.when(hour == h, sound)).alias(f"t{h}") for h in HOURS],
+            *[F.count(F.when(hour == h, sound)).alias(f"n{h}") for h in HOURS],
         )
-        .where(F.col("best_hour").isNotNull())
     )
 
 
-def sensor_gap_days(readings: DataFrame, by: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Dates inside each series' first-to-last reporting range on which it sent nothing."""
-    present = dated(readings).groupBy(*by, date_col()).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    ranges = present.groupBy(*by).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    calendar = ranges.select(*by, F.explode(F.sequence("first", "last")).alias("date"))
-    return calendar.join(present, [*by, "date"], "left_anti")
+def quietest_of(totals: Sequence[Column], counts: Sequence[Column]) -> Column:
+    """Struct (mean_noise, hour) of the hour with the lowest mean; ties to the lowest hour.
+
+    Null when no hour has a sound value.
+    """
+    candidates = F.array(
+        *[
+            F.when(counts[h] > 0, F.struct((totals[h] / counts[h]).alias("mean_noise"), F.lit(h).alias("hour")))
+            for h in HOURS
+        ]
+    )
+    return F.array_min(F.filter(candidates, lambda c: c.isNotNull()))
 
 
-def rolling_quiet_hour(readings: DataFrame, by: Sequence[str] = ("sensor_id",), days: int = 10) -> DataFrame:
-    """Per series and reporting date d, the quietest hour over dates d-days+1..d.
+def sensor_gap_days(readings: DataFrame, by: Sequence[str] = ("sensor_id",)) -> DataFrame:
+    """Dates inside each series' first-to-last reporting range on which it sent nothing.
 
-    Each (date, hour) partial is copied forward to the ``days`` dates whose
-    window holds it, then summed per target date: a fixed fan-out on
-    aggregated rows instead of a per-series window over raw readings.
+    Each reporting date is paired with the series' next one; the dates strictly
+    between them are the gaps.
     """
+    present = dated(readings).groupBy(*by, date_col()).agg(F.count(F.lit(1)).alias("_n"))
+    following = F.lead("date").over(Window.partitionBy(*by).orderBy("date"))
+    return (
+        present.select(*by, "date", following.alias("next_date"))
+        .where(F.col("next_date") > F.date_add("date", 1))
+        .select(*by, F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1))).alias("date"))
+    )
+
+
+def rolling_quiet_hour(readings: DataFrame, by: Sequence[str] = ("sensor_id",), days: int = 10) -> DataFrame:
+    """Per series and reporting date d, the quietest hour over dates d-days+1..d."""
     if days < 1:
         raise ValueError("days must be at least 1")
-    partials = _hourly_partials(readings, by)
-    reporting = partials.select(*by, "date").distinct()
-    spread = (
-        partials.where(F.col("n") > 0)
-        .select(*by, "hour", "total", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "date")
-        .select(*by, F.date_add("date", F.col("k")).alias("date"), "hour", "total", "n")
-        .groupBy(*by, "date", "hour")
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        .join(reporting, [*by, "date"], "left_semi")
+    day_number = F.unix_date(F.col("date"))
+    window = Window.partitionBy(*by).orderBy(day_number).rangeBetween(-(days - 1), 0)
+    daily = hourly_day_totals(readings, by)
+    pick = quietest_of(
+        [F.sum(f"t{h}").over(window) for h in HOURS], [F.sum(f"n{h}").over(window) for h in HOURS]
+    )
+    return (
+        daily.select(*by, "date", pick.alias("q"))
+        .where(F.col("q").isNotNull())
+        .select(*by, "date", F.col("q.hour").alias("best_hour"), F.col("q.mean_noise").alias("mean_noise"))
     )
-    return _quietest(spread, [*by, "date"])
 
 
 def quiet_hour_backtest(readings: DataFrame, by: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Score the quiet-hour rule day by day.
 
-    For each series and date d with a sound value and an earlier one: the
-    hour predicted from all earlier dates against d's own quietest hour.
-    Earlier totals are running sums over a (series, hour) window, whose size
-    is the number of dates the series reported.
+    For each series and date d with a sound value and an earlier one: the hour
+    predicted from all earlier dates against d's own quietest hour.
     """
-    partials = _hourly_partials(readings, by).where(F.col("n") > 0)
-    actual = _quietest(partials, [*by, "date"]).select(*by, "date", F.col("best_hour").alias("actual_hour"))
-    grid = actual.select(*by, "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    before = Window.partitionBy(*by, "hour").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    history = (
-        grid.join(partials, [*by, "date", "hour"], "left")
+    earlier = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = hourly_day_totals(readings, by)
+    predicted = quietest_of(
+        [F.sum(f"t{h}").over(earlier) for h in HOURS], [F.sum(f"n{h}").over(earlier) for h in HOURS]
+    )
+    actual = quietest_of([F.col(f"t{h}") for h in HOURS], [F.col(f"n{h}") for h in HOURS])
+    return (
+        daily.select(*by, "date", predicted.alias("p"), actual.alias("a"))
+        .where(F.col("p").isNotNull() & F.col("a").isNotNull())
         .select(
             *by,
             "date",
-            "hour",
-            F.sum("total").over(before).alias("total"),
-            F.sum("n").over(before).alias("n"),
+            F.col("p.hour").alias("predicted_hour"),
+            F.col("a.hour").alias("actual_hour"),
+            (F.col("p.hour") == F.col("a.hour")).alias("hit"),
         )
     )
-    predicted = _quietest(history, [*by, "date"]).select(*by, "date", F.col("best_hour").alias("predicted_hour"))
-    return predicted.join(actual, [*by, "date"]).select(
-        *by,
-        "date",
-        "predicted_hour",
-        "actual_hour",
-        (F.col("predicted_hour") == F.col("actual_hour")).alias("hit"),
-    )
 
 
 def approx_daily_active_sensors(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -65,28 +65,33 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 def quality_report(readings: DataFrame) -> DataFrame:
     """Per sensor: rows, missing values, exact repeats and corrected reading ids.
 
-    Distinct rows come from one grouping on every column (Spark groups NaN
-    with NaN and null with null); both counts are then folded from it.
+    Three aggregates in a row over one scan: distinct rows with their copy
+    count (Spark groups NaN with NaN and null with null), then per reading id
+    (how many distinct versions), then per sensor.
     """
     cols = list(readings.columns)
     distinct_rows = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_sensor = distinct_rows.groupBy("sensor_id").agg(
+
+    def copies_where(cond):
+        return F.sum(F.when(cond, F.col("copies")).otherwise(0))
+
+    per_id = distinct_rows.groupBy("sensor_id", "reading_id").agg(
         F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col(TIMESTAMP).isNull(), F.col("copies")).otherwise(0)).alias("null_timestamp"),
-        F.sum(F.when(nan_to_null(TEMPERATURE).isNull(), F.col("copies")).otherwise(0)).alias("null_temperature"),
-        F.sum(F.when(nan_to_null(SOUND).isNull(), F.col("copies")).otherwise(0)).alias("null_sound"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),
-    )
-    corrected = (
-        distinct_rows.groupBy("sensor_id", "reading_id")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .groupBy("sensor_id")
-        .agg(F.count_if(F.col("versions") > 1).alias("corrected_ids"))
+        F.count(F.lit(1)).alias("versions"),
+        copies_where(F.col(TIMESTAMP).isNull()).alias("null_timestamp"),
+        copies_where(nan_to_null(TEMPERATURE).isNull()).alias("null_temperature"),
+        copies_where(nan_to_null(SOUND).isNull()).alias("null_sound"),
     )
-    return per_sensor.join(corrected, "sensor_id").select(
-        "sensor_id",
-        *[F.col(c).cast("bigint").alias(c) for c in ("rows", "null_timestamp", "null_temperature", "null_sound", "exact_repeats", "corrected_ids")],
+    per_sensor = per_id.groupBy("sensor_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("null_timestamp").alias("null_timestamp"),
+        F.sum("null_temperature").alias("null_temperature"),
+        F.sum("null_sound").alias("null_sound"),
+        (F.sum("rows") - F.sum("versions")).alias("exact_repeats"),
+        F.count_if(F.col("versions") > 1).alias("corrected_ids"),
     )
+    counts = ("rows", "null_timestamp", "null_temperature", "null_sound", "exact_repeats", "corrected_ids")
+    return per_sensor.select("sensor_id", *[F.col(c).cast("bigint").alias(c) for c in counts])
 
 
 def arrival_lag_seconds() -> F.Column:

@@ -2,9 +2,9 @@
 
 A setting names a predictor (``mean`` = quiet-hour forecast, ``markovian`` =
 daily best bin), a bin width and an optional sensor.  All valid settings run
-in one job: readings are reduced once per scope (one sensor, or all pooled,
-keyed by a null sensor id) and meet the settings through a null-safe
-equi-join, so pooled settings never replicate raw rows.
+in one job: one grouping-sets aggregate reduces the readings per sensor and
+pooled over all sensors, and those partials meet the settings through an
+equi-join on (pooled, sensor), so no raw row is replicated per setting.
 """
 
 from __future__ import annotations
@@ -23,13 +23,7 @@ MEAN = "mean"
 MARKOVIAN = "markovian"
 
 
-def validate_run_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """One row per setting: normalised predictor, whether it can run, and the first problem.
-
-    Checks, in order: unknown_predictor, bad_bin_seconds (markovian with a
-    null or non-positive width; widths that do not divide a day are allowed),
-    unknown_sensor.
-    """
+def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
     known = broadcast_if_small(sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True)))
     predictor = F.lower(F.trim(F.col("predictor_type")))
     problem = (
@@ -41,31 +35,57 @@ def validate_run_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
         .when(F.col("sensor_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_sensor"))
     )
     return settings.join(known, "sensor_id", "left").select(
-        "setting_id",
-        predictor.alias("predictor"),
-        problem.isNull().alias("valid"),
-        problem.alias("problem"),
+        "setting_id", "sensor_id", "bin_seconds", predictor.alias("predictor"), problem.alias("problem")
+    )
+
+
+def validate_run_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """One row per setting: normalised predictor, whether it can run, and the first problem.
+
+    Checks, in order: unknown_predictor, bad_bin_seconds (markovian with a
+    null or non-positive width; widths that do not divide a day are allowed),
+    unknown_sensor.
+    """
+    return _checked_settings(settings, sensors).select(
+        "setting_id", "predictor", F.col("problem").isNull().alias("valid"), "problem"
     )
 
 
 def runnable_settings(settings: DataFrame, sensors: DataFrame, predictor: str) -> DataFrame:
-    """Valid settings of one predictor with their width and sensor scope."""
-    checked = validate_run_settings(settings, sensors).where(
-        F.col("valid") & (F.col("predictor") == predictor)
+    """Valid settings of one predictor with their width and scope key.
+
+    ``pooled`` is 1 for settings over all readings (null sensor), else 0.
+    """
+    runnable = _checked_settings(settings, sensors).where(
+        F.col("problem").isNull() & (F.col("predictor") == predictor)
     )
     return broadcast_if_small(
-        settings.join(checked.select("setting_id"), "setting_id", "left_semi").select(
-            "setting_id", "bin_seconds", F.col("sensor_id").alias("scope")
+        runnable.select(
+            "setting_id",
+            "bin_seconds",
+            F.col("sensor_id").alias("scope"),
+            F.col("sensor_id").isNull().cast("int").alias("pooled"),
         )
     )
 
 
-def _by_scope(per_sensor: DataFrame, pooled: DataFrame) -> DataFrame:
-    return per_sensor.withColumnRenamed("sensor_id", "scope").unionByName(
-        pooled.withColumn("scope", F.lit(None).cast("bigint"))
+def _per_scope(rows: DataFrame, keys: list[str], *aggregates) -> DataFrame:
+    """Aggregates per sensor and pooled over all sensors, from one scan (grouping sets).
+
+    ``pooled`` tells the pooled rows apart even if a sensor id were null.
+    """
+    return (
+        rows.groupingSets([["sensor_id", *keys], keys], "sensor_id", *keys)
+        .agg(*aggregates, F.grouping("sensor_id").cast("int").alias("pooled"))
+        .withColumnRenamed("sensor_id", "scope")
     )
 
 
+def _with_runs(scopes: DataFrame, runs: DataFrame) -> DataFrame:
+    on = (scopes["pooled"] == runs["pooled"]) & scopes["scope"].eqNullSafe(runs["scope"])
+    return scopes.join(runs, on)
+
+
 def daily_best_bin_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Each valid markovian setting's daily best bin, with its own width and scope.
 
@@ -74,13 +94,12 @@ def daily_best_bin_by_setting(settings: DataFrame, sensors: DataFrame, readings:
     partials instead of the readings.
     """
     runs = runnable_settings(settings, sensors, MARKOVIAN)
-    per_second = scored_rows(readings).groupBy("sensor_id", date_col(), second_of_day(TIMESTAMP).alias("second")).agg(
-        F.sum(gap_col()).alias("score")
+    rows = scored_rows(readings).select(
+        "sensor_id", date_col(), second_of_day(TIMESTAMP).alias("second"), gap_col()
     )
-    pooled = per_second.groupBy("date", "second").agg(F.sum("score").alias("score"))
-    scopes = _by_scope(per_second, pooled)
+    scopes = _per_scope(rows, ["date", "second"], F.sum("squared_gap").alias("score"))
     scores = (
-        scopes.join(runs, scopes["scope"].eqNullSafe(runs["scope"]))
+        _with_runs(scopes, runs)
         .select("setting_id", "date", time_bin(F.col("second"), F.col("bin_seconds")).alias("bin"), "score")
         .groupBy("setting_id", "date", "bin")
         .agg(F.sum("score").alias("score"))
@@ -91,27 +110,21 @@ def daily_best_bin_by_setting(settings: DataFrame, sensors: DataFrame, readings:
 def quiet_hour_forecast_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Each valid mean setting's quiet-hour forecast, for its sensor or all readings."""
     runs = runnable_settings(settings, sensors, MEAN)
-    per_hour = dated(readings).groupBy("sensor_id", hour_col()).agg(
+    rows = dated(readings).select("sensor_id", hour_col(), TIMESTAMP, SOUND)
+    scopes = _per_scope(
+        rows,
+        ["hour"],
         F.sum(SOUND).alias("total"),
         F.count(SOUND).alias("n"),
         F.min(TIMESTAMP).alias("first_timestamp"),
         F.max(TIMESTAMP).alias("last_timestamp"),
     )
-    pooled = per_hour.groupBy("hour").agg(
-        F.sum("total").alias("total"),
-        F.sum("n").alias("n"),
-        F.min("first_timestamp").alias("first_timestamp"),
-        F.max("last_timestamp").alias("last_timestamp"),
-    )
-    scopes = _by_scope(per_hour, pooled)
-    hourly = (
-        scopes.join(runs, scopes["scope"].eqNullSafe(runs["scope"]))
-        .groupBy("setting_id", "hour")
-        .agg(
-            (F.sum("total") / F.sum("n")).alias("mean_noise"),
-            F.min("first_timestamp").alias("first_timestamp"),
-            F.max("last_timestamp").alias("last_timestamp"),
-        )
+    hourly = _with_runs(scopes, runs).select(
+        "setting_id",
+        "hour",
+        F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_noise"),
+        "first_timestamp",
+        "last_timestamp",
     )
     summary = (
         hourly.groupBy("setting_id")

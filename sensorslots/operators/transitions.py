@@ -2,15 +2,18 @@
 
 A transition pairs consecutive calendar dates d and d+1 that both have a best
 bin; a date without one breaks the chain.  Daily best bins hold one row per
-series and date, so everything here works on data whose size is bounded by
-(series x dates), never by the number of readings.
+series and date, so everything here works on data bounded by series x dates,
+never by the number of readings.  Each operator reads its daily input once:
+transitions come from ``lead`` over a per-series date window, and the
+per-series state (last date and bin) travels through the same aggregates
+instead of being joined back, so the readings are scanned a single time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorslots.operators.bins import BEST_BIN
@@ -23,20 +26,34 @@ def _require_series(by: Sequence[str]) -> list[str]:
     return list(by)
 
 
-def day_transitions(daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN) -> DataFrame:
-    """Pairs (from_date, from_bin) -> (to_date = from_date + 1, to_bin), per series.
+def _by_date(by: Sequence[str]) -> Window:
+    return Window.partitionBy(*by).orderBy("date") if by else Window.orderBy("date")
+
+
+def with_next_day(daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN) -> DataFrame:
+    """Each series-date with ``to_bin``: the next date's best bin when that date is the next day.
 
-    An equi-join on (series, date + 1) rather than a window, so a pooled
-    series does not funnel into a single task.
+    The window holds one series' dates, a number bounded by the calendar.
     """
-    origin = daily.select(
+    w = _by_date(by)
+    next_date = F.lead("date").over(w)
+    return daily.select(
         *by,
-        F.date_add("date", 1).alias("to_date"),
-        F.col("date").alias("from_date"),
+        "date",
         F.col(bin_name).alias("from_bin"),
+        F.when(next_date == F.date_add("date", 1), F.lead(bin_name).over(w)).alias("to_bin"),
+        F.max("date").over(Window.partitionBy(*by) if by else Window.partitionBy()).alias("last_date"),
+        F.last(bin_name).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_bin"),
+    )
+
+
+def day_transitions(daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN) -> DataFrame:
+    """Pairs (from_date, from_bin) -> (to_date = from_date + 1, to_bin), per series."""
+    return (
+        with_next_day(daily, by, bin_name)
+        .where(F.col("to_bin").isNotNull())
+        .select(*by, F.col("date").alias("from_date"), F.date_add("date", 1).alias("to_date"), "from_bin", "to_bin")
     )
-    target = daily.select(*by, F.col("date").alias("to_date"), F.col(bin_name).alias("to_bin"))
-    return origin.join(target, [*by, "to_date"])
 
 
 def transition_matrix(daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN) -> DataFrame:
@@ -46,20 +63,8 @@ def transition_matrix(daily: DataFrame, by: Sequence[str] = (), bin_name: str =
         .groupBy(*by, "from_bin", "to_bin")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
-    leaving = counts.groupBy(*by, "from_bin").agg(F.sum("transitions").alias("leaving"))
-    return counts.join(leaving, [*by, "from_bin"]).select(
-        *by,
-        "from_bin",
-        "to_bin",
-        "transitions",
-        (F.col("transitions") / F.col("leaving")).alias("probability"),
-    )
-
-
-def _latest_state(daily: DataFrame, by: list[str], bin_name: str) -> DataFrame:
-    return daily.groupBy(*by).agg(
-        F.max("date").alias("last_date"), F.max_by(bin_name, "date").alias("last_bin")
-    )
+    leaving = F.sum("transitions").over(Window.partitionBy(*by, "from_bin"))
+    return counts.select(*by, "from_bin", "to_bin", "transitions", (F.col("transitions") / leaving).alias("probability"))
 
 
 def next_day_best_bin(
@@ -74,27 +79,30 @@ def next_day_best_bin(
     keys = _require_series(by)
     if recent_days < 1:
         raise ValueError("recent_days must be at least 1")
-    state = _latest_state(daily, keys, bin_name)
-    window = (
-        day_transitions(daily, keys, bin_name)
-        .join(state, keys)
-        .where(
-            (F.col("from_bin") == F.col("last_bin"))
-            & (F.col("to_date") >= F.date_sub("last_date", recent_days - 1))
-            & (F.col("to_date") <= F.col("last_date"))
-        )
-        .groupBy(*keys, "to_bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    x = with_next_day(daily, keys, bin_name)
+    to_date = F.date_add("date", 1)
+    counts_here = (
+        F.col("to_bin").isNotNull()
+        & (F.col("from_bin") == F.col("last_bin"))
+        & (to_date >= F.date_sub("last_date", recent_days - 1))
+        & (to_date <= F.col("last_date"))
     )
-    pick = window.groupBy(*keys).agg(
-        F.max_by("to_bin", argmax_key("n", "to_bin")).alias("predicted_bin"), F.max("n").alias("support")
+    candidate = F.when(counts_here, F.col("to_bin")).alias("candidate")
+    per_candidate = x.groupBy(*keys, candidate).agg(
+        F.count_if(counts_here).alias("n"), F.max("last_date").alias("last_date"), F.max("last_bin").alias("last_bin")
     )
-    return state.join(pick, keys, "left").select(
+    best = per_candidate.groupBy(*keys).agg(
+        F.max_by("candidate", argmax_key(F.when(F.col("n") > 0, F.col("n")), F.col("candidate"))).alias("predicted"),
+        F.max("n").alias("support"),
+        F.max("last_date").alias("last_date"),
+        F.max("last_bin").alias("last_bin"),
+    )
+    return best.select(
         *keys,
         F.date_add("last_date", 1).alias("next_date"),
         "last_bin",
-        F.coalesce("predicted_bin", "last_bin").alias("predicted_bin"),
-        F.coalesce("support", F.lit(0).cast("bigint")).alias("support"),
+        F.coalesce("predicted", "last_bin").alias("predicted_bin"),
+        F.col("support").cast("bigint").alias("support"),
     )
 
 
@@ -104,37 +112,38 @@ def best_bin_horizon(
     """Roll each series' likeliest next best bin forward ``horizon`` days.
 
     successor(b) is the to_bin with most transitions from b (ties to the
-    lowest); a bin nothing leaves repeats itself.  The successor table of a
-    series has at most one entry per bin of the day, so it is gathered into a
-    map and the chain is unrolled with higher-order functions, JVM-side.
+    lowest); a bin nothing leaves repeats itself.  A series' successor table
+    has at most one entry per bin of the day, so it is gathered into a map
+    and the chain is unrolled with higher-order functions, JVM-side.
     """
     keys = _require_series(by)
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
-    counts = (
-        day_transitions(daily, keys, bin_name)
-        .groupBy(*keys, "from_bin", "to_bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    x = with_next_day(daily, keys, bin_name)
+    is_transition = F.col("to_bin").isNotNull()
+    pairs = x.groupBy(*keys, F.when(is_transition, F.col("from_bin")).alias("f"), F.col("to_bin").alias("t")).agg(
+        F.count_if(is_transition).alias("n"), F.max("last_date").alias("last_date"), F.max("last_bin").alias("last_bin")
     )
-    successor = counts.groupBy(*keys, "from_bin").agg(
-        F.max_by("to_bin", argmax_key("n", "to_bin")).alias("to_bin")
+    successors = pairs.groupBy(*keys, "f").agg(
+        F.max_by("t", argmax_key(F.when(F.col("n") > 0, F.col("n")), F.col("t"))).alias("t"),
+        F.max("last_date").alias("last_date"),
+        F.max("last_bin").alias("last_bin"),
     )
-    table = successor.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("from_bin", "to_bin"))).alias("successor")
+    entry = F.when(F.col("f").isNotNull() & F.col("t").isNotNull(), F.struct(F.col("f").alias("key"), F.col("t").alias("value")))
+    state = successors.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("successor"),
+        F.max("last_date").alias("last_date"),
+        F.max("last_bin").alias("last_bin"),
     )
-    state = _latest_state(daily, keys, bin_name).join(table, keys, "left")
 
-    def step(chain, _):
+    def step(chain: Column, _: Column) -> Column:
         last = F.element_at(chain, -1)
         return F.concat(chain, F.array(F.coalesce(F.try_element_at(F.col("successor"), last), last)))
 
     chain = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.array(F.col("last_bin")), step)
-    return (
-        state.select(*keys, "last_date", F.posexplode(F.slice(chain, 2, horizon)).alias("pos", "bin"))
-        .select(
-            *keys,
-            (F.col("pos") + 1).cast("int").alias("step"),
-            F.date_add("last_date", F.col("pos") + 1).alias("date"),
-            F.col("bin").cast("int").alias("bin"),
-        )
+    return state.select(*keys, "last_date", F.posexplode(F.slice(chain, 2, horizon)).alias("pos", "bin")).select(
+        *keys,
+        (F.col("pos") + 1).cast("int").alias("step"),
+        F.date_add("last_date", F.col("pos") + 1).alias("date"),
+        F.col("bin").cast("int").alias("bin"),
     )
