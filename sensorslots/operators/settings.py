@@ -18,6 +18,7 @@ from sensorslots.operators.forecast import future_slots
 from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.readings import SOUND, TIMESTAMP, date_col, dated, gap_col, hour_col, scored_rows
 from sensorslots.operators.registry import broadcast_if_small
+from sensorslots.operators.transitions import next_day_best_bin
 
 MEAN = "mean"
 MARKOVIAN = "markovian"
@@ -35,7 +36,12 @@ def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
         .when(F.col("sensor_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_sensor"))
     )
     return settings.join(known, "sensor_id", "left").select(
-        "setting_id", "sensor_id", "bin_seconds", predictor.alias("predictor"), problem.alias("problem")
+        "setting_id",
+        "sensor_id",
+        "bin_seconds",
+        "data_age_influence",
+        predictor.alias("predictor"),
+        problem.alias("problem"),
     )
 
 
@@ -63,6 +69,7 @@ def runnable_settings(settings: DataFrame, sensors: DataFrame, predictor: str) -
         runnable.select(
             "setting_id",
             "bin_seconds",
+            "data_age_influence",
             F.col("sensor_id").alias("scope"),
             F.col("sensor_id").isNull().cast("int").alias("pooled"),
         )
@@ -136,3 +143,17 @@ def quiet_hour_forecast_by_setting(settings: DataFrame, sensors: DataFrame, read
         .withColumn("days_difference", F.datediff(F.to_date("last_timestamp"), F.to_date("first_timestamp")))
     )
     return future_slots(summary, ["setting_id"])
+
+
+def markovian_next_bin_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each valid markovian setting's prediction of the next day's best bin.
+
+    The setting's own bin width and scope give its daily best bins; the
+    transitions seen in its last ``data_age_influence`` days predict the bin
+    for the day after its last day.  Settings without a positive
+    ``data_age_influence`` have no look-back window and are left out.
+    """
+    daily = daily_best_bin_by_setting(settings, sensors, readings)
+    ages = runnable_settings(settings, sensors, MARKOVIAN).where(F.col("data_age_influence") >= 1)
+    with_age = daily.join(ages.select("setting_id", "data_age_influence"), "setting_id")
+    return next_day_best_bin(with_age, ["setting_id"], "data_age_influence")

@@ -30,16 +30,20 @@ def _by_date(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by).orderBy("date") if by else Window.orderBy("date")
 
 
-def with_next_day(daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN) -> DataFrame:
+def with_next_day(
+    daily: DataFrame, by: Sequence[str] = (), bin_name: str = BEST_BIN, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each series-date with ``to_bin``: the next date's best bin when that date is the next day.
 
     The window holds one series' dates, a number bounded by the calendar.
+    Columns in ``keep`` are carried along unchanged.
     """
     w = _by_date(by)
     next_date = F.lead("date").over(w)
     return daily.select(
         *by,
         "date",
+        *keep,
         F.col(bin_name).alias("from_bin"),
         F.when(next_date == F.date_add("date", 1), F.lead(bin_name).over(w)).alias("to_bin"),
         F.max("date").over(Window.partitionBy(*by) if by else Window.partitionBy()).alias("last_date"),
@@ -68,23 +72,26 @@ def transition_matrix(daily: DataFrame, by: Sequence[str] = (), bin_name: str =
 
 
 def next_day_best_bin(
-    daily: DataFrame, by: Sequence[str] = ("sensor_id",), recent_days: int = 10, bin_name: str = BEST_BIN
+    daily: DataFrame, by: Sequence[str] = ("sensor_id",), recent_days: int | str = 10, bin_name: str = BEST_BIN
 ) -> DataFrame:
     """Predict each series' best bin for the day after its last day.
 
     Only transitions arriving within the last ``recent_days`` days (to_date in
-    L-recent_days+1..L) count.  The likeliest successor of the last bin wins,
-    ties to the lowest bin; with none, the last bin repeats (support 0).
+    L-recent_days+1..L) count; ``recent_days`` is a number or the name of a
+    per-series column of ``daily``.  The likeliest successor of the last bin
+    wins, ties to the lowest bin; with none, the last bin repeats (support 0).
     """
     keys = _require_series(by)
-    if recent_days < 1:
+    if isinstance(recent_days, int) and recent_days < 1:
         raise ValueError("recent_days must be at least 1")
-    x = with_next_day(daily, keys, bin_name)
+    keep = [recent_days] if isinstance(recent_days, str) else []
+    x = with_next_day(daily, keys, bin_name, keep)
+    window_days = F.col(recent_days) if isinstance(recent_days, str) else F.lit(recent_days)
     to_date = F.date_add("date", 1)
     counts_here = (
         F.col("to_bin").isNotNull()
         & (F.col("from_bin") == F.col("last_bin"))
-        & (to_date >= F.date_sub("last_date", recent_days - 1))
+        & (to_date >= F.date_sub("last_date", window_days - 1))
         & (to_date <= F.col("last_date"))
     )
     candidate = F.when(counts_here, F.col("to_bin")).alias("candidate")

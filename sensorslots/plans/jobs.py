@@ -311,6 +311,13 @@ def quiet_hour_forecast_by_setting(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def markovian_next_bin_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next day's best bin per valid markovian setting, from its own recent transitions."""
+    return settings.markovian_next_bin_by_setting(
+        read_table(spark, data_dir, "run_settings"), _sensors(spark, data_dir), _readings(spark, data_dir)
+    )
+
+
 # Sources and sinks.
 
 
