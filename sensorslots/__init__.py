@@ -5,7 +5,7 @@ this package profile sound by hour of day, score fixed-width time bins of each
 day, pick each day's best bin, learn how that bin moves from day to day, and
 forecast quiet hours for the coming days.  Everything is a lazy
 DataFrame-to-DataFrame function built from Spark's own expressions, so the same
-code runs on a laptop fixture or a cluster-sized history.
+code runs on a laptop-sized folder or a cluster-sized history.
 
 Layout:
 

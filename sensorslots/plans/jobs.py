@@ -37,7 +37,7 @@ def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "legacy_readings")
 
 
-# Pooled series: every sensor as one series, as the original predictors see it.
+# Pooled series: the readings of every sensor form one series.
 
 
 def quiet_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Every job's SQL, keyed by job name."""
     folder = resources.files(__name__)
     return {

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from sensorslots.plans import jobs
-from sensorslots.plans.sql import reference_sql
+from sensorslots.plans.sql import job_sql
 from tests.compare import assert_same_rows, duck
 
-SQL = reference_sql()
+SQL = job_sql()
 
 # Jobs whose (spark, folder) function lives in this package; catalog jobs
 # need a registered table and are checked elsewhere.
