@@ -47,3 +47,26 @@ def test_forecast_length_and_chosen_bins_observed(spark, rows):
     observed = {(t.date(), (t.hour * 3600 + t.minute * 60 + t.second) // 900) for t, _, _ in rows}
     for row in bins.daily_best_bin(df).collect():
         assert (row["date"], row["optimal_time_region_index"]) in observed
+
+
+def test_quantiles_are_observed_values_near_the_exact_rank(spark, odd_dir):
+    import os
+
+    from sensorslots.operators.history import hourly_noise_quantiles
+
+    readings = spark.read.parquet(os.path.join(odd_dir, "readings.parquet"))
+    got = {(r["sensor_id"], r["hour"]): r for r in hourly_noise_quantiles(readings).collect()}
+    values: dict = {}
+    for r in readings.where("timestamp IS NOT NULL AND sound_value IS NOT NULL AND NOT isnan(sound_value)").collect():
+        values.setdefault((r["sensor_id"], r["timestamp"].hour), []).append(r["sound_value"])
+    assert set(got) == set(values)
+    for key, sounds in values.items():
+        sounds.sort()
+        n = len(sounds)
+        assert got[key]["readings"] == n
+        for q, name in ((0.5, "median_noise"), (0.9, "p90_noise")):
+            exact_rank = next(i + 1 for i in range(n) if i + 1 >= q * n)
+            value = got[key][name]
+            ranks = [i + 1 for i, v in enumerate(sounds) if v == value]
+            assert ranks, (key, name, value)
+            assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1, (key, name)
