@@ -91,7 +91,7 @@ class IncrementalBestBins:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bin_seconds = bin_seconds
-        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES)
+        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES, partition_by=("date",))
         self.best = StepTable(spark, f"{self.root}/best", self.BEST)
 
     def applied_batches(self) -> DataFrame:

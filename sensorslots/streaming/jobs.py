@@ -10,6 +10,8 @@ micro-batch that was already committed, so nothing is counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from sensorslots.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA
 from sensorslots.streaming.steps import StepTable
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+_EPOCH_DAY = dt.date(1970, 1, 1)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -210,7 +214,7 @@ class WatermarkedBestBinStream(_StreamJob):
         self.delay = delay_hours * MICROS_PER_HOUR
         self.bin_seconds = check_bin_seconds(bin_seconds)
         self.marks = StepTable(spark, f"{self.root}/marks", self.MARKS)
-        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES)
+        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES, partition_by=("date",))
         self.emitted = StepTable(spark, f"{self.root}/emitted", self.EMITTED)
 
     def _prior_max(self, epoch: int) -> int | None:
@@ -238,19 +242,24 @@ class WatermarkedBestBinStream(_StreamJob):
         latest = max(known) if known else None
         self.marks.append(self.spark.createDataFrame([(latest,)], self.MARKS), epoch)
         if latest is not None:
-            self._emit_closed(latest - self.delay, epoch)
-
-    def _emit_closed(self, watermark: int, epoch: int) -> None:
-        day_end = epoch_micros(F.date_add("date", 1).cast("timestamp_ntz"))
-        closed = (
-            self.scores.read()
-            .where(day_end <= F.lit(watermark))
-            .groupBy("sensor_id", "date", "bin")
-            .agg(F.sum("score").alias("score"))
-        )
-        done = self.emitted.read().where(F.col("step") < epoch).select("sensor_id", "date")
-        fresh = top_bin(closed.join(done, ["sensor_id", "date"], "left_anti"), ["sensor_id"])
-        self.emitted.append(fresh, epoch)
+            before = None if prior is None else self._last_closed_day(prior - self.delay)
+            self._emit_closed(before, self._last_closed_day(latest - self.delay), epoch)
+
+    @staticmethod
+    def _last_closed_day(watermark: int) -> dt.date:
+        """The latest date whose end (next midnight) is at or before the watermark."""
+        return _EPOCH_DAY + dt.timedelta(days=watermark // MICROS_PER_DAY - 1)
+
+    def _emit_closed(self, after: dt.date | None, until: dt.date, epoch: int) -> None:
+        """Emit the dates the watermark closed in this micro-batch: (after, until].
+
+        Scores are partitioned by date, so only those dates' files are read.
+        """
+        newly = F.col("date") <= F.lit(until)
+        if after is not None:
+            newly = newly & (F.col("date") > F.lit(after))
+        closed = self.scores.read().where(newly).groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
+        self.emitted.append(top_bin(closed, ["sensor_id"]), epoch)
 
     def result(self) -> DataFrame:
         """Best bins over all kept rows, emitted dates and still-open ones alike."""

@@ -25,12 +25,17 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class StepTable:
-    """Rows appended in numbered steps, each step committed at most once."""
+    """Rows appended in numbered steps, each step committed at most once.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    ``partition_by`` names columns that also split each step's folder, so
+    filters on them prune files when the table is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = tuple(partition_by)
         self.data_path = f"{self.root}/data"
         self.commit_path = f"{self.root}/commits"
 
@@ -53,9 +58,10 @@ class StepTable:
         if self.has_step(step):
             return False
         attempt = uuid.uuid4().hex
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            f"{self.data_path}/step={step}/attempt={attempt}"
-        )
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.data_path}/step={step}/attempt={attempt}")
         self.spark.createDataFrame([(int(step), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commit_path
         )

@@ -56,7 +56,11 @@ ARROW_READINGS = pa.schema(
 
 
 def _write_batches(spark, folder, batches):
-    """One Parquet file per load batch, as a gateway would deliver them."""
+    """One Parquet file per load batch, as a gateway would deliver them.
+
+    File streams take files in modification-time order, so each file is
+    stamped one second after the previous one.
+    """
     for batch in batches:
         batch_id = batch[0][5]
         columns = list(zip(*batch))
@@ -64,7 +68,10 @@ def _write_batches(spark, folder, batches):
             {f.name: pa.array(list(col), type=f.type) for f, col in zip(ARROW_READINGS, columns)},
             schema=ARROW_READINGS,
         )
-        pq.write_table(table, os.path.join(folder, f"readings-{batch_id:04d}.parquet"))
+        path = os.path.join(folder, f"readings-{batch_id:04d}.parquet")
+        pq.write_table(table, path)
+        stamp = 1_700_000_000 + batch_id
+        os.utime(path, (stamp, stamp))
 
 
 def _all(spark):
