@@ -145,7 +145,7 @@ class DedupeStream(_StreamJob):
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.table.has_step(epoch):
             return
-        seen = self.table.read().where(F.col("step") < epoch).select("reading_id")
+        seen = self.table.read(before=epoch).select("reading_id")
         first = first_version(batch).join(seen, "reading_id", "left_anti")
         self.table.append(first, epoch)
 
@@ -218,7 +218,7 @@ class WatermarkedBestBinStream(_StreamJob):
         self.emitted = StepTable(spark, f"{self.root}/emitted", self.EMITTED)
 
     def _prior_max(self, epoch: int) -> int | None:
-        row = self.marks.read().where(F.col("step") < epoch).agg(F.max("max_micros").alias("m")).first()
+        row = self.marks.read(before=epoch).agg(F.max("max_micros").alias("m")).first()
         return None if row is None else row["m"]
 
     def handle(self, batch: DataFrame, epoch: int) -> None:

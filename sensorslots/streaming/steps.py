@@ -6,6 +6,11 @@ a brand-new sub-folder ``step=<n>/attempt=<id>``; the step becomes visible
 only when a row naming that attempt is appended to the table's commit log.
 So a replayed step is skipped, a half-written attempt stays invisible, and no
 file is ever rewritten or deleted.
+
+The commit log holds one short row per step.  A table reads it once and then
+keeps it up to date as it appends, so checking for a step costs no Spark job,
+and reads open only the committed attempt folders.  One writer per table is
+assumed, as with a streaming query and its checkpoint.
 """
 
 from __future__ import annotations
@@ -17,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorslots.operators.registry import broadcast_if_small
-
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("step", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
 )
@@ -38,46 +41,65 @@ class StepTable:
         self.partition_by = tuple(partition_by)
         self.data_path = f"{self.root}/data"
         self.commit_path = f"{self.root}/commits"
+        self._committed: dict[int, str] | None = None
+
+    def _commits(self) -> dict[int, str]:
+        if self._committed is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect()
+            except AnalysisException:
+                rows = []
+            self._committed = {int(r["step"]): r["attempt"] for r in rows}
+        return self._committed
 
-    def commits(self) -> DataFrame:
-        """(step, attempt) of every committed step."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+    def steps(self) -> list[int]:
+        return sorted(self._commits())
 
     def has_step(self, step: int) -> bool:
-        return self.commits().where(F.col("step") == step).limit(1).count() > 0
+        return int(step) in self._commits()
 
     def last_step(self) -> int | None:
-        row = self.commits().agg(F.max("step").alias("s")).first()
-        return None if row is None else row["s"]
+        steps = self.steps()
+        return steps[-1] if steps else None
+
+    def _folder(self, step: int, attempt: str) -> str:
+        return f"{self.data_path}/step={step}/attempt={attempt}"
 
     def append(self, df: DataFrame, step: int) -> bool:
         """Write ``df`` as step ``step`` unless that step is already committed."""
+        step = int(step)
         if self.has_step(step):
             return False
         attempt = uuid.uuid4().hex
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by)
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.data_path}/step={step}/attempt={attempt}")
-        self.spark.createDataFrame([(int(step), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        writer.parquet(self._folder(step, attempt))
+        self.spark.createDataFrame([(step, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commit_path
         )
+        self._commits()[step] = attempt
         return True
 
-    def read(self, after: int | None = None) -> DataFrame:
-        """Rows of all committed steps (only steps above ``after`` when given), with ``step``."""
+    def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
+        """Rows of the committed steps in (after, before), all by default, with a ``step`` column."""
         full = T.StructType(
             list(self.schema.fields)
             + [T.StructField("step", T.LongType()), T.StructField("attempt", T.StringType())]
         )
-        commits = self.commits()
-        if after is not None:
-            commits = commits.where(F.col("step") > after)
-        try:
-            rows = self.spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], full)
-        return rows.join(broadcast_if_small(commits), ["step", "attempt"], "left_semi").drop("attempt")
+        folders = [
+            self._folder(step, attempt)
+            for step, attempt in sorted(self._commits().items())
+            if (after is None or step > after) and (before is None or step < before)
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        return (
+            self.spark.read.schema(full)
+            .option("basePath", self.data_path)
+            .parquet(*folders)
+            .drop("attempt")
+        )
