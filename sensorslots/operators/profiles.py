@@ -32,6 +32,11 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def last_timestamp(readings: DataFrame) -> DataFrame:
+    """One row: the latest reading time, null when no row has one."""
+    return readings.agg(F.max(TIMESTAMP).alias("last_timestamp"))
+
+
 def max_temperature(readings: DataFrame) -> DataFrame:
     """One row: the largest non-null temperature, NaN counting as null."""
     return readings.agg(F.max(nan_to_null(TEMPERATURE)).alias("max_temperature"))

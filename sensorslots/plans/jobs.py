@@ -16,6 +16,7 @@ from sensorslots.operators.lines import quarantined_lines, valid_lines, validate
 from sensorslots.operators.readings import (
     READINGS_TABLE_COLUMNS,
     TIMESTAMP,
+    hour_col,
     legacy_as_readings,
     reading_time_features as time_features,
 )
@@ -109,9 +110,30 @@ def best_bin_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.transition_matrix(bins.daily_best_bin(_readings(spark, data_dir)))
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the readings table holds, every row counted."""
+    return profiles.row_count(_readings(spark, data_dir))
+
+
+def last_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading time."""
+    return profiles.last_timestamp(_readings(spark, data_dir))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading reduced to its hour of day and sound value, the input of the hourly profile."""
+    return _readings(spark, data_dir).select(hour_col(), "sound_value")
+
+
 # Legacy exports, renamed to the reading schema.
 
 
+def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy exports given the three-column reading schema."""
+    return legacy_as_readings(_legacy(spark, data_dir), keep=())
+
+
+
 def legacy_daily_best_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily best bin over legacy exports, all codes pooled."""
     return bins.daily_best_bin(legacy_as_readings(_legacy(spark, data_dir), keep=()))
