@@ -218,7 +218,11 @@ class WatermarkedBestBinStream(_StreamJob):
         self.emitted = StepTable(spark, f"{self.root}/emitted", self.EMITTED)
 
     def _prior_max(self, epoch: int) -> int | None:
-        row = self.marks.read(before=epoch).agg(F.max("max_micros").alias("m")).first()
+        """Largest timestamp of all earlier micro-batches; each mark already holds the running maximum."""
+        earlier = [step for step in self.marks.steps() if step < epoch]
+        if not earlier:
+            return None
+        row = self.marks.read(after=earlier[-1] - 1, before=earlier[-1] + 1).agg(F.max("max_micros").alias("m")).first()
         return None if row is None else row["m"]
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
