@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorslots.functions import reading_struct, second_of_day, time_bin, window_start
+from sensorslots.functions import reading_struct, second_of_day, window_start
 from sensorslots.operators.profiles import argmax_key, argmin_key
 from sensorslots.operators.readings import (
     DEFAULT_BIN_SECONDS,
@@ -157,8 +157,3 @@ def daily_summary(readings: DataFrame, by: Sequence[str] = ("sensor_id",), bin_s
         (F.sum("ssum") / F.sum("scount")).alias("mean_sound"),
         F.max_by("bin", argmax_key("score", "bin")).alias("best_bin"),
     )
-
-
-def time_bin_of(ts_col: str, bin_seconds: int):
-    """Bin of a timestamp column, for callers that build their own projections."""
-    return time_bin(second_of_day(ts_col), bin_seconds)
