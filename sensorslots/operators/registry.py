@@ -70,6 +70,14 @@ def out_of_service_readings(readings: DataFrame, sensors: DataFrame) -> DataFram
     )
 
 
+def in_service_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings stamped inside their sensor's [installed_at, retired_at); unknown sensors are left out."""
+    dim = broadcast_if_small(sensors.select("sensor_id", "installed_at", "retired_at"))
+    ts = F.col(TIMESTAMP)
+    inside = (ts >= F.col("installed_at")) & (F.col("retired_at").isNull() | (ts < F.col("retired_at")))
+    return readings.join(dim, "sensor_id").where(inside).drop("installed_at", "retired_at")
+
+
 def sensor_last_seen(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Every registered sensor with its latest reading time and row count.
 

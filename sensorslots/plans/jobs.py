@@ -301,6 +301,16 @@ def unified_daily_best_bin_per_sensor(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def quiet_hour_forecast_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor quiet-hour forecast over readings inside each sensor's service interval.
+
+    Clock resets and rows stamped before installation would otherwise stretch
+    a sensor's span, and so its horizon, to decades.
+    """
+    in_service = registry.in_service_readings(_readings(spark, data_dir), _sensors(spark, data_dir))
+    return forecast.quiet_hour_forecast(in_service, by=SENSOR)
+
+
 def site_hourly_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sound per building and hour of day."""
     return registry.site_hourly_noise(_readings(spark, data_dir), _sensors(spark, data_dir))

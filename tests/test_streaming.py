@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sensorslots.operators import bins, quality
+from sensorslots.operators.lines import quarantined_lines, valid_lines, validate_lines
 from sensorslots.streaming.incremental import IncrementalBestBins, ReadingHistory
 from sensorslots.streaming.jobs import (
     DedupeStream,
@@ -172,3 +173,7 @@ def test_line_ingest_exactly_once(spark, tmp_path, sf001):
     got = job.result()
     assert got.count() == got.select("line_id").distinct().count()
     assert got.count() + job.quarantined().count() == lines.count()
+    checked = validate_lines(lines)
+    expected = valid_lines(checked).select("line_id", "sensor_code", "timestamp", "temperature_value", "sound_value")
+    _same(got, expected)
+    _same(job.quarantined(), quarantined_lines(checked))
