@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 import time
 
@@ -54,3 +55,9 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def scratch() -> pathlib.Path:
+    """A new, empty folder for one test; nothing is removed afterwards."""
+    return pathlib.Path(tempfile.mkdtemp(prefix="sensorslots-test-"))

@@ -65,8 +65,8 @@ def test_best_bin_table_write(spark, sf001):
         jobs.daily_best_bin_table_write(spark, sf001, table=name)
 
 
-def test_parquet_exports_round_trip_and_refuse_existing_folder(spark, odd_dir, tmp_path):
-    target = str(tmp_path / "by_date")
+def test_parquet_exports_round_trip_and_refuse_existing_folder(spark, odd_dir, scratch):
+    target = str(scratch / "by_date")
     back = jobs.readings_parquet_export(spark, odd_dir, target)
     source = spark.read.parquet(os.path.join(odd_dir, "readings.parquet"))
     assert back.count() == source.count()
@@ -77,7 +77,7 @@ def test_parquet_exports_round_trip_and_refuse_existing_folder(spark, odd_dir, t
         jobs.readings_parquet_export(spark, odd_dir, target)
     assert sorted(os.listdir(target)) == files_before
 
-    legacy_target = str(tmp_path / "legacy")
+    legacy_target = str(scratch / "legacy")
     legacy = jobs.legacy_parquet_export(spark, odd_dir, legacy_target)
     raw = spark.read.parquet(os.path.join(odd_dir, "legacy_readings.parquet"))
     assert legacy.columns == ["timestamp", "temperature_value", "sound_value", "sensor_code"]

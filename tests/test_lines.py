@@ -128,9 +128,9 @@ def test_valid_and_quarantine_split_every_line(spark, sf01):
     assert bad > 0 and good > 0
 
 
-def test_parse_job_writes_readings_and_quarantine(spark, sf001, tmp_path):
-    readings_path = str(tmp_path / "readings")
-    quarantine_path = str(tmp_path / "quarantine")
+def test_parse_job_writes_readings_and_quarantine(spark, sf001, scratch):
+    readings_path = str(scratch / "readings")
+    quarantine_path = str(scratch / "quarantine")
     saved = jobs.parse_reading_lines(spark, sf001, readings_path, quarantine_path)
     lines = spark.read.parquet(os.path.join(sf001, "reading_lines.parquet"))
     expected_bad = quarantined_lines(validate_lines(lines)).count()

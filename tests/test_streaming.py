@@ -89,8 +89,8 @@ def _same(left, right):
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
 
 
-def test_dedupe_passes_each_id_once_across_restarts(spark, tmp_path):
-    landing, root = str(tmp_path / "in"), str(tmp_path / "job")
+def test_dedupe_passes_each_id_once_across_restarts(spark, scratch):
+    landing, root = str(scratch / "in"), str(scratch / "job")
     os.makedirs(landing)
     _write_batches(spark, landing, BATCHES[:2])
     DedupeStream(spark, root).run(readings_stream(spark, landing, "readings-*", max_files_per_trigger=1))
@@ -101,8 +101,8 @@ def test_dedupe_passes_each_id_once_across_restarts(spark, tmp_path):
     _same(job.result(), quality.first_version(_all(spark)))
 
 
-def test_running_profiles_do_not_double_count(spark, tmp_path):
-    landing, root, seen_root = str(tmp_path / "in"), str(tmp_path / "p"), str(tmp_path / "s")
+def test_running_profiles_do_not_double_count(spark, scratch):
+    landing, root, seen_root = str(scratch / "in"), str(scratch / "p"), str(scratch / "s")
     os.makedirs(landing)
     _write_batches(spark, landing, BATCHES[:3])
     HourlyNoiseProfileStream(spark, root).run(readings_stream(spark, landing, "readings-*", 1))
@@ -119,8 +119,8 @@ def test_running_profiles_do_not_double_count(spark, tmp_path):
     assert _sorted(last_seen.result()) == _sorted(expected)
 
 
-def test_watermark_drops_late_rows_and_emits_closed_dates(spark, tmp_path):
-    landing, root = str(tmp_path / "in"), str(tmp_path / "w")
+def test_watermark_drops_late_rows_and_emits_closed_dates(spark, scratch):
+    landing, root = str(scratch / "in"), str(scratch / "w")
     os.makedirs(landing)
     _write_batches(spark, landing, BATCHES)
     job = WatermarkedBestBinStream(spark, root, delay_hours=48)
@@ -132,13 +132,13 @@ def test_watermark_drops_late_rows_and_emits_closed_dates(spark, tmp_path):
     emitted = {(r["sensor_id"], r["date"].day) for r in job.emitted_rows().collect()}
     assert (10, 1) in emitted and (10, 5) not in emitted
     # One micro-batch holding every load batch gives the same answer.
-    single = WatermarkedBestBinStream(spark, str(tmp_path / "w1"), delay_hours=48)
+    single = WatermarkedBestBinStream(spark, str(scratch / "w1"), delay_hours=48)
     single.run(readings_stream(spark, landing, "readings-*"))
     assert _sorted(single.result()) == _sorted(job.result())
 
 
-def test_history_merge_is_idempotent_and_resumable(spark, tmp_path):
-    root = str(tmp_path / "history")
+def test_history_merge_is_idempotent_and_resumable(spark, scratch):
+    root = str(scratch / "history")
     rows = _all(spark)
     ReadingHistory(spark, root).merge(rows.where("batch_id <= 2"))
     history = ReadingHistory(spark, root)
@@ -148,8 +148,8 @@ def test_history_merge_is_idempotent_and_resumable(spark, tmp_path):
     _same(history.current(), quality.dedupe_readings(rows))
 
 
-def test_incremental_best_bins_match_full_computation(spark, tmp_path):
-    root = str(tmp_path / "inc")
+def test_incremental_best_bins_match_full_computation(spark, scratch):
+    root = str(scratch / "inc")
     rows = _all(spark)
     job = IncrementalBestBins(spark, root)
     for batch_id in range(1, 6):
@@ -158,8 +158,8 @@ def test_incremental_best_bins_match_full_computation(spark, tmp_path):
     assert _sorted(job.table()) == _sorted(bins.daily_best_bin(rows, by=["sensor_id"]))
 
 
-def test_line_ingest_exactly_once(spark, tmp_path, sf001):
-    landing, root = str(tmp_path / "lines"), str(tmp_path / "ingest")
+def test_line_ingest_exactly_once(spark, scratch, sf001):
+    landing, root = str(scratch / "lines"), str(scratch / "ingest")
     lines = spark.read.parquet(os.path.join(sf001, "reading_lines.parquet"))
     stored = pq.read_table(os.path.join(sf001, "reading_lines.parquet"))
     half = stored.num_rows // 2
