@@ -58,6 +58,10 @@ class ReadingHistory:
     def current(self) -> DataFrame:
         return latest_version(self.steps.read().drop("step")).select(*READINGS_SCHEMA.fieldNames())
 
+    def compact(self) -> bool:
+        """Fold the merged steps into one base holding every id's current version."""
+        return self.steps.compact(lambda rows: latest_version(rows.drop("step")))
+
 
 class IncrementalBestBins:
     """Per-sensor daily best bins kept current as batches arrive in ascending order.
@@ -120,6 +124,14 @@ class IncrementalBestBins:
         )
         return self.best.append(top_bin(totals, ["sensor_id"]), last_scored)
 
+    def compact(self) -> None:
+        """Fold score partials and best-bin versions; only after a refresh, so no step is pending."""
+        self._refresh()
+        self.scores.compact()
+        self.best.compact(
+            lambda rows: rows.groupBy("sensor_id", "date").agg(F.max_by(BEST_BIN, "step").alias(BEST_BIN))
+        )
+
     def table(self) -> DataFrame:
         latest = self.best.read().groupBy("sensor_id", "date").agg(F.max_by(BEST_BIN, "step").alias(BEST_BIN))
         return latest.select("sensor_id", "date", BEST_BIN)

@@ -35,26 +35,34 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
 
 
-def _latest_per_key(table: StepTable, keys: list[str]) -> DataFrame:
-    """The most recent committed row of every key (an upsert view over the steps)."""
-    values = [f.name for f in table.schema.fields if f.name not in keys]
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest ``step`` for every key (an upsert view over the steps)."""
+    values = [c for c in rows.columns if c not in keys and c != "step"]
     return (
-        table.read()
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "step").alias("_v"))
         .select(*keys, *[F.col("_v." + v).alias(v) for v in values])
     )
 
 
+def _latest_per_key(table: StepTable, keys: list[str]) -> DataFrame:
+    return latest_per_key(table.read(), keys)
+
+
 class _StreamJob:
-    """Shared start logic: foreachBatch into step tables, with a checkpoint under ``root``."""
+    """Shared start logic: foreachBatch into step tables, with a checkpoint under ``root``.
+
+    With ``compact_every`` set, the job folds its step tables after every
+    that many micro-batches, so reads stay bounded on a long-running stream.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
+        self.compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -62,11 +70,19 @@ class _StreamJob:
     def handle(self, batch: DataFrame, epoch: int) -> None:
         raise NotImplementedError
 
+    def compact(self) -> None:
+        """Fold the job's step tables; results do not change."""
+
+    def _on_batch(self, batch: DataFrame, epoch: int) -> None:
+        self.handle(batch, epoch)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            self.compact()
+
     def start(self, stream: DataFrame, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.handle)
+            .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -83,10 +99,13 @@ class HourlyNoiseProfileStream(_StreamJob):
     output_mode = "update"
     STATE = _schema(("sensor_id", T.LongType()), ("hour", T.IntegerType()), ("total", T.DoubleType()), ("n", T.LongType()))
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+        super().__init__(spark, root, compact_every)
         self.table = StepTable(spark, f"{self.root}/profile", self.STATE)
 
+    def compact(self) -> None:
+        self.table.compact(lambda rows: latest_per_key(rows, ["sensor_id", "hour"]))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound_rows(stream).groupBy("sensor_id", hour_col()).agg(
             F.sum(SOUND).alias("total"), F.count(SOUND).alias("n")
@@ -112,10 +131,13 @@ class SensorLastSeenStream(_StreamJob):
         ("rows", T.LongType()),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+        super().__init__(spark, root, compact_every)
         self.table = StepTable(spark, f"{self.root}/last_seen", self.STATE)
 
+    def compact(self) -> None:
+        self.table.compact(lambda rows: latest_per_key(rows, ["sensor_id"]))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("sensor_id").agg(
             F.max(TIMESTAMP).alias("last_timestamp"),
@@ -138,10 +160,13 @@ class DedupeStream(_StreamJob):
     passed table, which doubles as the set of seen ids.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+        super().__init__(spark, root, compact_every)
         self.table = StepTable(spark, f"{self.root}/passed", READINGS_SCHEMA)
 
+    def compact(self) -> None:
+        self.table.compact()
+
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.table.has_step(epoch):
             return
@@ -170,11 +195,15 @@ class LineIngestStream(_StreamJob):
         ("line_id", T.LongType()), ("source_file", T.StringType()), ("line_no", T.IntegerType()), ("reason", T.StringType())
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+        super().__init__(spark, root, compact_every)
         self.readings = StepTable(spark, f"{self.root}/readings", self.READINGS)
         self.quarantine = StepTable(spark, f"{self.root}/quarantine", self.QUARANTINE)
 
+    def compact(self) -> None:
+        self.readings.compact()
+        self.quarantine.compact()
+
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.readings.has_step(epoch) and self.quarantine.has_step(epoch):
             return
@@ -209,14 +238,27 @@ class WatermarkedBestBinStream(_StreamJob):
     SCORES = _schema(("sensor_id", T.LongType()), ("date", T.DateType()), ("bin", T.IntegerType()), ("score", T.DoubleType()))
     EMITTED = _schema(("sensor_id", T.LongType()), ("date", T.DateType()), (BEST_BIN, T.IntegerType()))
 
-    def __init__(self, spark: SparkSession, root: str, delay_hours: int = 48, bin_seconds: int = DEFAULT_BIN_SECONDS):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        delay_hours: int = 48,
+        bin_seconds: int = DEFAULT_BIN_SECONDS,
+        compact_every: int = 0,
+    ):
+        super().__init__(spark, root, compact_every)
         self.delay = delay_hours * MICROS_PER_HOUR
         self.bin_seconds = check_bin_seconds(bin_seconds)
         self.marks = StepTable(spark, f"{self.root}/marks", self.MARKS)
         self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES, partition_by=("date",))
         self.emitted = StepTable(spark, f"{self.root}/emitted", self.EMITTED)
 
+    def compact(self) -> None:
+        self.scores.compact(
+            lambda rows: rows.groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
+        )
+        self.emitted.compact()
+
     def _prior_max(self, epoch: int) -> int | None:
         """Largest timestamp of all earlier micro-batches; each mark already holds the running maximum."""
         earlier = [step for step in self.marks.steps() if step < epoch]

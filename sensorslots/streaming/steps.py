@@ -11,18 +11,28 @@ The commit log holds one short row per step.  A table reads it once and then
 keeps it up to date as it appends, so checking for a step costs no Spark job,
 and reads open only the committed attempt folders.  One writer per table is
 assumed, as with a streaming query and its checkpoint.
+
+``compact`` folds every committed step into one base folder (written as a new
+attempt of the latest step and committed with ``base`` set).  Readers then
+open the latest base plus the steps after it, so a long-running stream keeps
+reading a bounded number of folders.  Older folders stay where they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("step", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
+    [
+        T.StructField("step", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("base", T.BooleanType(), False),
+    ]
 )
 
 
@@ -41,6 +51,7 @@ class StepTable:
         self.data_path = f"{self.root}/data"
         self.commit_path = f"{self.root}/commits"
         self._committed: dict[int, str] | None = None
+        self._base: tuple[int, str] | None = None
 
     def _commits(self) -> dict[int, str]:
         if self._committed is None:
@@ -48,9 +59,25 @@ class StepTable:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect()
             except AnalysisException:
                 rows = []
-            self._committed = {int(r["step"]): r["attempt"] for r in rows}
+            self._committed = {int(r["step"]): r["attempt"] for r in rows if not r["base"]}
+            bases = sorted((int(r["step"]), r["attempt"]) for r in rows if r["base"])
+            self._base = bases[-1] if bases else None
         return self._committed
 
+    def _log(self, step: int, attempt: str, base: bool) -> None:
+        self.spark.createDataFrame([(step, attempt, base)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commit_path
+        )
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by)
+        writer = rows.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(folder)
+
     def steps(self) -> list[int]:
         return sorted(self._commits())
 
@@ -70,30 +97,45 @@ class StepTable:
         if self.has_step(step):
             return False
         attempt = uuid.uuid4().hex
-        rows = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by:
-            rows = rows.repartition(*self.partition_by)
-        writer = rows.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._folder(step, attempt))
-        self.spark.createDataFrame([(step, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commit_path
-        )
+        self._write(df, self._folder(step, attempt))
+        self._log(step, attempt, False)
         self._commits()[step] = attempt
         return True
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+        """Fold all committed steps into one base.
+
+        ``fold`` receives the rows with their ``step`` and returns rows of the
+        table's schema; by default every row is kept.  Returns False when
+        there is nothing new to fold.
+        """
+        last = self.last_step()
+        if last is None or (self._base is not None and self._base[0] == last):
+            return False
+        rows = self.read()
+        folded = fold(rows) if fold is not None else rows
+        attempt = uuid.uuid4().hex
+        self._write(folded, self._folder(last, attempt))
+        self._log(last, attempt, True)
+        self._base = (last, attempt)
+        return True
+
     def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
         """Rows of the committed steps in (after, before), all by default, with a ``step`` column."""
         full = T.StructType(
             list(self.schema.fields)
             + [T.StructField("step", T.LongType()), T.StructField("attempt", T.StringType())]
         )
-        folders = [
-            self._folder(step, attempt)
-            for step, attempt in sorted(self._commits().items())
+        commits = self._commits()
+        wanted = [
+            (step, attempt)
+            for step, attempt in sorted(commits.items())
             if (after is None or step > after) and (before is None or step < before)
         ]
+        base = self._base
+        if base is not None and after is None and (before is None or base[0] < before):
+            wanted = [base] + [(step, attempt) for step, attempt in wanted if step > base[0]]
+        folders = [self._folder(step, attempt) for step, attempt in wanted]
         if not folders:
             return self.spark.createDataFrame([], full).drop("attempt")
         return (

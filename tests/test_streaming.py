@@ -177,3 +177,43 @@ def test_line_ingest_exactly_once(spark, scratch, sf001):
     expected = valid_lines(checked).select("line_id", "sensor_code", "timestamp", "temperature_value", "sound_value")
     _same(got, expected)
     _same(job.quarantined(), quarantined_lines(checked))
+
+
+def test_compaction_keeps_every_result(spark, scratch):
+    landing = str(scratch / "in")
+    os.makedirs(landing)
+    _write_batches(spark, landing, BATCHES)
+    rows = _all(spark)
+
+    def stream():
+        return readings_stream(spark, landing, "readings-*", max_files_per_trigger=1)
+
+    dedupe = DedupeStream(spark, str(scratch / "d"), compact_every=2)
+    dedupe.run(stream())
+    _same(dedupe.result(), quality.first_version(rows))
+    assert dedupe.table._base is not None
+
+    profile = HourlyNoiseProfileStream(spark, str(scratch / "p"), compact_every=2)
+    profile.run(stream())
+    assert _sorted(profile.result()) == _sorted(hourly_profile(rows, by=["sensor_id"]))
+
+    plain = WatermarkedBestBinStream(spark, str(scratch / "w0"), delay_hours=48)
+    plain.run(stream())
+    folded = WatermarkedBestBinStream(spark, str(scratch / "w2"), delay_hours=48, compact_every=2)
+    folded.run(stream())
+    assert _sorted(folded.result()) == _sorted(plain.result())
+    assert _sorted(folded.emitted_rows()) == _sorted(plain.emitted_rows())
+
+    history = ReadingHistory(spark, str(scratch / "h"))
+    incremental = IncrementalBestBins(spark, str(scratch / "i"))
+    for batch_id in range(1, 6):
+        history.merge(rows.where(F.col("batch_id") == batch_id))
+        incremental.merge(rows.where(F.col("batch_id") == batch_id))
+        if batch_id == 3:
+            history.compact()
+            incremental.compact()
+    _same(history.current(), quality.dedupe_readings(rows))
+    assert _sorted(incremental.table()) == _sorted(bins.daily_best_bin(rows, by=["sensor_id"]))
+    reopened = ReadingHistory(spark, str(scratch / "h"))
+    assert reopened.merge(rows) is False
+    _same(reopened.current(), quality.dedupe_readings(rows))
