@@ -7,14 +7,13 @@ restart at local midnight; they are not epoch-aligned tumbling windows.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+# Parsed from text so the session time zone never shifts it.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,5 +67,8 @@ def window_start(day: Column | str, bin_index: Column | str, bin_seconds: int) -
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, read as UTC."""
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, read as UTC.
+
+    Independent of the session time zone.
+    """
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
