@@ -377,10 +377,15 @@ def daily_best_bin_table_write(
 
 
 def readings_parquet_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write every reading to a new Parquet folder partitioned by reading date."""
+    """Write every reading to a new Parquet folder partitioned by reading date.
+
+    Rows without a timestamp go to the null-date partition.
+    """
     target = path or fresh_location(spark, "readings_by_date")
     rows = _readings(spark, data_dir).select(*READINGS_TABLE_COLUMNS, F.to_date(TIMESTAMP).alias("date"))
-    return parquet_sink(rows, target, partition_by=["date"])
+    # Adaptive rebalancing by date: a hot date is split and small ones are
+    # merged, so each date folder gets a few evenly sized files.
+    return parquet_sink(rows.hint("rebalance", "date"), target, partition_by=["date"])
 
 
 def legacy_parquet_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
