@@ -51,12 +51,16 @@ def day_of_year(ts: Column | str) -> Column:
     return F.dayofyear(_col(ts))
 
 
-def slot_timestamp(day: Column | str, hour: Column | str) -> Column:
-    """Wall-clock timestamp at ``hour``:00:00 on calendar date ``day``."""
+def slot_timestamp(day: Column | str, hour: Column | str, zoned: bool = False) -> Column:
+    """Timestamp at ``hour``:00:00 on calendar date ``day``.
+
+    Wall-clock (``TIMESTAMP_NTZ``) by default; with ``zoned`` the local time
+    is placed in the session time zone (``TIMESTAMP``), where a time inside a
+    daylight-saving gap moves forward.
+    """
     d = _col(day)
-    return F.make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d), _col(hour), F.lit(0), F.lit(0)
-    )
+    build = F.make_timestamp if zoned else F.make_timestamp_ntz
+    return build(F.year(d), F.month(d), F.dayofmonth(d), _col(hour), F.lit(0), F.lit(0))
 
 
 def window_start(day: Column | str, bin_index: Column | str, bin_seconds: int) -> Column:

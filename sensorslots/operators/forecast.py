@@ -19,6 +19,11 @@ def _has_horizon(summary: DataFrame):
     return F.col("best_hour").isNotNull() & (F.col("days_difference") >= 1)
 
 
+def _zoned(summary: DataFrame) -> bool:
+    """True when readings carry zoned instants; the forecast then keeps that type."""
+    return summary.schema["last_timestamp"].dataType.simpleString() == "timestamp"
+
+
 def future_slots(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Expand each summary row into one timestamp per forecast day.
 
@@ -33,18 +38,22 @@ def future_slots(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.to_date("last_timestamp").alias("last_date"),
             "best_hour",
         )
-        .select(*by, slot_timestamp(F.date_add("last_date", F.col("i")), F.col("best_hour")).alias("timestamp"))
+        .select(
+            *by,
+            slot_timestamp(F.date_add("last_date", F.col("i")), F.col("best_hour"), _zoned(summary)).alias("timestamp"),
+        )
     )
 
 
 def future_slots_array(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same forecast as one ascending array per series; empty without a horizon."""
     last_date = F.to_date("last_timestamp")
+    zoned = _zoned(summary)
     slots = F.transform(
         F.sequence(F.lit(1), F.col("days_difference")),
-        lambda i: slot_timestamp(F.date_add(last_date, i), F.col("best_hour")),
+        lambda i: slot_timestamp(F.date_add(last_date, i), F.col("best_hour"), zoned),
     )
-    empty = F.array().cast("array<timestamp_ntz>")
+    empty = F.array().cast("array<timestamp>" if zoned else "array<timestamp_ntz>")
     return summary.select(*by, F.when(_has_horizon(summary), slots).otherwise(empty).alias("slots"))
 
 

@@ -181,3 +181,25 @@ def test_forecast_rows_are_consecutive_days_at_one_hour(spark):
     assert len(got) == summary["days_difference"]
     assert {t.hour for t in got} == {summary["best_hour"]}
     assert all(b - a == dt.timedelta(days=1) for a, b in zip(got, got[1:]))
+
+
+def test_no_sentinel_leaks_for_loud_rooms(spark):
+    df = readings(spark, [("2021-03-01 05:00", 0.0, 250000.0), ("2021-03-02 07:00", 0.0, 150000.0)])
+    assert slots(forecast.quiet_hour_forecast(df)) == [ts("2021-03-03 07:00")]
+
+
+def test_zoned_input_keeps_zoned_output_in_session_zone(spark):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        zoned = spark.createDataFrame(
+            [("2021-03-26 02:30:00", 0.0, 1.0), ("2021-03-27 09:00:00", 0.0, 5.0)],
+            "t STRING, temperature_value DOUBLE, sound_value DOUBLE",
+        ).selectExpr("to_timestamp(t) AS timestamp", "temperature_value", "sound_value")
+        out = forecast.quiet_hour_forecast(zoned)
+        assert out.schema["timestamp"].dataType.simpleString() == "timestamp"
+        # Hour 2 on 2021-03-28 falls in Berlin's daylight-saving gap and moves to 03:00.
+        local = [r["t"] for r in out.selectExpr("date_format(timestamp, 'yyyy-MM-dd HH:mm') AS t").collect()]
+        assert local == ["2021-03-28 03:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
