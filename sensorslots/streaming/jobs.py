@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorslots.functions import epoch_micros
 from sensorslots.operators.bins import BEST_BIN, bin_scores, top_bin
 from sensorslots.operators.lines import QUARANTINE_COLUMNS, VALID_COLUMNS, quarantined_lines, valid_lines, validate_lines
-from sensorslots.operators.quality import first_version
 from sensorslots.operators.readings import DEFAULT_BIN_SECONDS, SOUND, TIMESTAMP, check_bin_seconds, hour_col, sound_rows
 from sensorslots.operators.registry import broadcast_if_small
 from sensorslots.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA
@@ -155,24 +154,60 @@ class SensorLastSeenStream(_StreamJob):
 class DedupeStream(_StreamJob):
     """Pass each reading id once, at its first arrival.
 
-    Within a micro-batch the earliest arrival of an id wins; ids already
-    passed by an earlier micro-batch are dropped by an anti-join with the
-    passed table, which doubles as the set of seen ids.
+    Seen ids live in Spark's streaming state store: an update-mode aggregate
+    keeps every id's first arrival (``min_by`` over ``received_at``) and its
+    latest arrival.  The stream arrives in ascending ``received_at``, so an
+    id is new exactly when its first arrival is later than everything seen
+    in earlier micro-batches; ids whose first arrival ties that instant are
+    checked against the passed rows of that one instant.  Work per
+    micro-batch is proportional to the micro-batch, not to the history.
     """
 
+    output_mode = "update"
+    MARKS = _schema(("max_micros", T.LongType()))
+
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
         super().__init__(spark, root, compact_every)
         self.table = StepTable(spark, f"{self.root}/passed", READINGS_SCHEMA)
+        self.marks = StepTable(spark, f"{self.root}/marks", self.MARKS)
 
     def compact(self) -> None:
         self.table.compact()
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        others = [c for c in READINGS_SCHEMA.fieldNames() if c != "reading_id"]
+        return stream.groupBy("reading_id").agg(
+            F.min_by(F.struct(*others), "received_at").alias("first"),
+            F.max("received_at").alias("latest"),
+        )
+
+    def _prior_max(self, epoch: int) -> int | None:
+        earlier = [step for step in self.marks.steps() if step < epoch]
+        if not earlier:
+            return None
+        row = self.marks.read(after=earlier[-1] - 1, before=earlier[-1] + 1).first()
+        return None if row is None else row["max_micros"]
+
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        if self.table.has_step(epoch):
-            return
-        seen = self.table.read(before=epoch).select("reading_id")
-        first = first_version(batch).join(seen, "reading_id", "left_anti")
-        self.table.append(first, epoch)
+        prior = self._prior_max(epoch)
+        if not self.table.has_step(epoch):
+            rows = batch.select("reading_id", "first.*")
+            first = F.unix_micros("received_at")
+            if prior is None:
+                new = rows
+            else:
+                # An id passed earlier first arrived at or before ``prior``; only
+                # those at exactly ``prior`` can still show up here.
+                tied_passed = (
+                    self.table.read(before=epoch)
+                    .where(F.unix_micros("received_at") == prior)
+                    .select("reading_id")
+                )
+                new = rows.where(first >= prior).join(tied_passed, "reading_id", "left_anti")
+            self.table.append(new.select(*READINGS_SCHEMA.fieldNames()), epoch)
+        latest = batch.agg(F.max(F.unix_micros("latest")).alias("m")).first()["m"]
+        known = [v for v in (prior, latest) if v is not None]
+        self.marks.append(self.spark.createDataFrame([(max(known) if known else None,)], self.MARKS), epoch)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*[f.name for f in READINGS_SCHEMA.fields])

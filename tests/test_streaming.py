@@ -217,3 +217,16 @@ def test_compaction_keeps_every_result(spark, scratch):
     reopened = ReadingHistory(spark, str(scratch / "h"))
     assert reopened.merge(rows) is False
     _same(reopened.current(), quality.dedupe_readings(rows))
+
+
+def test_dedupe_handles_a_new_id_arriving_at_the_previous_batch_instant(spark, scratch):
+    landing = str(scratch / "in")
+    os.makedirs(landing)
+    # Batch 1 ends at hour 5; batch 2 brings id 2 at that same instant and id 1 again.
+    first = _rows(1, 1, [(1, 10, 3, 1.0, 2.0, 5)])
+    second = _rows(2, 1, [(2, 10, 4, 1.0, 2.0, 5), (1, 10, 3, 9.0, 9.0, 6)])
+    _write_batches(spark, landing, [first, second])
+    job = DedupeStream(spark, str(scratch / "d"))
+    job.run(readings_stream(spark, landing, "readings-*", max_files_per_trigger=1))
+    got = {r["reading_id"]: r["temperature_value"] for r in job.result().collect()}
+    assert got == {1: 1.0, 2: 1.0}
