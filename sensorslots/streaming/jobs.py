@@ -48,6 +48,15 @@ def _latest_per_key(table: StepTable, keys: list[str]) -> DataFrame:
     return latest_per_key(table.read(), keys)
 
 
+def _drain(batch: DataFrame) -> None:
+    """Run a micro-batch whose output is already committed.
+
+    Stateful queries must still run every partition of a replayed
+    micro-batch so that its state stores commit.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class _StreamJob:
     """Shared start logic: foreachBatch into step tables, with a checkpoint under ``root``.
 
@@ -111,7 +120,8 @@ class HourlyNoiseProfileStream(_StreamJob):
         )
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        self.table.append(batch, epoch)
+        if not self.table.append(batch, epoch):
+            _drain(batch)
 
     def result(self) -> DataFrame:
         return _latest_per_key(self.table, ["sensor_id", "hour"]).select(
@@ -145,7 +155,8 @@ class SensorLastSeenStream(_StreamJob):
         )
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        self.table.append(batch, epoch)
+        if not self.table.append(batch, epoch):
+            _drain(batch)
 
     def result(self) -> DataFrame:
         return _latest_per_key(self.table, ["sensor_id"])
@@ -155,12 +166,12 @@ class DedupeStream(_StreamJob):
     """Pass each reading id once, at its first arrival.
 
     Seen ids live in Spark's streaming state store: an update-mode aggregate
-    keeps every id's first arrival (``min_by`` over ``received_at``) and its
-    latest arrival.  The stream arrives in ascending ``received_at``, so an
-    id is new exactly when its first arrival is later than everything seen
-    in earlier micro-batches; ids whose first arrival ties that instant are
-    checked against the passed rows of that one instant.  Work per
-    micro-batch is proportional to the micro-batch, not to the history.
+    keeps every id's first arrival (the row with the smallest ``received_at``).  The
+    stream arrives in ascending ``received_at``, so an id is new exactly when
+    its first arrival is not earlier than the latest first arrival passed
+    before; ids at exactly that instant are checked against the passed rows
+    of that one instant.  Work per micro-batch is proportional to the
+    micro-batch, not to the history.
     """
 
     output_mode = "update"
@@ -176,10 +187,10 @@ class DedupeStream(_StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         others = [c for c in READINGS_SCHEMA.fieldNames() if c != "reading_id"]
-        return stream.groupBy("reading_id").agg(
-            F.min_by(F.struct(*others), "received_at").alias("first"),
-            F.max("received_at").alias("latest"),
-        )
+        # Copies agree on (reading_id, received_at), so the smallest struct led by
+        # received_at is the first arrival; a plain min keeps a compact buffer.
+        ordered = ["received_at", *[c for c in others if c != "received_at"]]
+        return stream.groupBy("reading_id").agg(F.min(F.struct(*ordered)).alias("first"))
 
     def _prior_max(self, epoch: int) -> int | None:
         earlier = [step for step in self.marks.steps() if step < epoch]
@@ -205,7 +216,11 @@ class DedupeStream(_StreamJob):
                 )
                 new = rows.where(first >= prior).join(tied_passed, "reading_id", "left_anti")
             self.table.append(new.select(*READINGS_SCHEMA.fieldNames()), epoch)
-        latest = batch.agg(F.max(F.unix_micros("latest")).alias("m")).first()["m"]
+        else:
+            _drain(batch)
+        # The latest first arrival passed so far, read back from this step's small folder.
+        passed = self.table.read(after=epoch - 1, before=epoch + 1)
+        latest = passed.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
         known = [v for v in (prior, latest) if v is not None]
         self.marks.append(self.spark.createDataFrame([(max(known) if known else None,)], self.MARKS), epoch)
 

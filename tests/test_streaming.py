@@ -230,3 +230,22 @@ def test_dedupe_handles_a_new_id_arriving_at_the_previous_batch_instant(spark, s
     job.run(readings_stream(spark, landing, "readings-*", max_files_per_trigger=1))
     got = {r["reading_id"]: r["temperature_value"] for r in job.result().collect()}
     assert got == {1: 1.0, 2: 1.0}
+
+
+def test_replayed_micro_batch_is_not_written_twice(spark, scratch):
+    landing = str(scratch / "in")
+    os.makedirs(landing)
+    _write_batches(spark, landing, BATCHES[:2])
+    root = str(scratch / "p")
+    profile = HourlyNoiseProfileStream(spark, root)
+    dedupe = DedupeStream(spark, str(scratch / "d"))
+    profile.run(readings_stream(spark, landing, "readings-*", 1))
+    dedupe.run(readings_stream(spark, landing, "readings-*", 1))
+    # A new checkpoint replays every micro-batch against outputs that are already committed.
+    profile.checkpoint = str(scratch / "p-replay")
+    dedupe.checkpoint = str(scratch / "d-replay")
+    profile.run(readings_stream(spark, landing, "readings-*", 1))
+    dedupe.run(readings_stream(spark, landing, "readings-*", 1))
+    rows = spark.createDataFrame([r for b in BATCHES[:2] for r in b], READINGS_SCHEMA)
+    assert _sorted(profile.result()) == _sorted(hourly_profile(rows, by=["sensor_id"]))
+    _same(dedupe.result(), quality.first_version(rows))
