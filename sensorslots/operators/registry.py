@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorslots.functions import strip_unicode_space
 from sensorslots.operators.bins import daily_best_bin
 from sensorslots.operators.profiles import argmin_key
-from sensorslots.operators.quality import dedupe_readings
+from sensorslots.operators.quality import latest_version
 from sensorslots.operators.readings import SOUND, TEMPERATURE, TIMESTAMP, hour_col, legacy_as_readings, sound_rows
 
 #: Largest dimension, in rows, that is broadcast to every task.
@@ -129,9 +129,11 @@ def unified_readings(readings: DataFrame, legacy: DataFrame, sensors: DataFrame)
     """Current readings plus every resolved legacy row, in one reading schema.
 
     ``source`` tells the parts apart; legacy rows have no reading_id and keep
-    a null sensor_id when their code does not resolve.
+    a null sensor_id when their code does not resolve.  Only the columns the
+    result needs travel through the dedupe shuffle.
     """
-    current = dedupe_readings(readings).select(
+    needed = readings.select("reading_id", "sensor_id", TIMESTAMP, TEMPERATURE, SOUND, "received_at")
+    current = latest_version(needed).select(
         "reading_id", "sensor_id", TIMESTAMP, TEMPERATURE, SOUND, F.lit("readings").alias("source")
     )
     old = resolve_legacy_sensor_codes(legacy, sensors)
