@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorslots.functions import strip_unicode_space
-from sensorslots.operators.bins import daily_best_bin
+from sensorslots.operators.bins import bin_scores, daily_best_bin, top_bin
 from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.quality import latest_version
 from sensorslots.operators.readings import SOUND, TEMPERATURE, TIMESTAMP, hour_col, legacy_as_readings, sound_rows
@@ -171,6 +171,18 @@ def site_hourly_noise(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def site_daily_best_bin(readings: DataFrame, sensors: DataFrame, bin_seconds: int = 900) -> DataFrame:
+    """Each building's daily best bin over its sensors pooled; unknown sensors are left out.
+
+    Bin scores are summed per (sensor, date, bin) before they meet the
+    registry, so only those partials are joined; site names are normalised.
+    """
+    partial = bin_scores(readings, ["sensor_id"], bin_seconds)
+    dim = broadcast_if_small(sensors.select("sensor_id", normalized_site().alias("site")))
+    per_site = partial.join(dim, "sensor_id").groupBy("site", "date", "bin").agg(F.sum("score").alias("score"))
+    return top_bin(per_site, ["site"])
+
+
 def site_quiet_hour(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The quietest hour of day for each building; ties to the lowest hour."""
     return (

@@ -316,6 +316,11 @@ def site_hourly_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.site_hourly_noise(_readings(spark, data_dir), _sensors(spark, data_dir))
 
 
+def site_daily_best_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's best 15-minute bin of every date, its sensors pooled."""
+    return registry.site_daily_best_bin(_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
 def site_quiet_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest hour of day for each building."""
     return registry.site_quiet_hour(_readings(spark, data_dir), _sensors(spark, data_dir))

@@ -24,6 +24,8 @@ SINGLE_SCAN_JOBS = [
     "daily_bin_coverage",
     "daily_best_bin_by_setting",
     "quiet_hour_forecast_by_setting",
+    "site_daily_best_bin",
+    "unified_daily_best_bin_per_sensor",
 ]
 
 
@@ -34,7 +36,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", SINGLE_SCAN_JOBS)
 def test_readings_scanned_once_without_python(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    scans = re.findall(r"FileScan parquet [^\n]*readings\.parquet", plan)
+    scans = re.findall(r"FileScan parquet [^\n]*/readings\.parquet", plan)
     assert len(scans) == 1, plan
     assert "EvalPython" not in plan
 
