@@ -84,3 +84,14 @@ def test_parquet_exports_round_trip_and_refuse_existing_folder(spark, odd_dir, s
     assert legacy.count() == raw.count()
     with pytest.raises(AnalysisException):
         parquet_sink(legacy, legacy_target)
+
+
+def test_jdbc_scan_checks_its_arguments(spark):
+    from sensorslots.sources import jdbc_scan
+
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "", "readings")
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:hive2://example.invalid:10000/db", "")
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:hive2://example.invalid:10000/db", "readings", partition_column="reading_id")

@@ -249,3 +249,16 @@ def test_replayed_micro_batch_is_not_written_twice(spark, scratch):
     rows = spark.createDataFrame([r for b in BATCHES[:2] for r in b], READINGS_SCHEMA)
     assert _sorted(profile.result()) == _sorted(hourly_profile(rows, by=["sensor_id"]))
     _same(dedupe.result(), quality.first_version(rows))
+
+
+def test_batch_ranges_cover_every_batch_once_in_order(spark):
+    from sensorslots.plans.streams import batch_ranges
+
+    rows = _all(spark)
+    ranges = batch_ranges(rows, 3)
+    assert all(lo < hi for lo, hi in ranges)
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
+    for batch_id in ids:
+        assert sum(lo < batch_id <= hi for lo, hi in ranges) == 1
+    assert batch_ranges(rows.where("batch_id < 0"), 3) == []
