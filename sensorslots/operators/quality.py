@@ -65,22 +65,28 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 def quality_report(readings: DataFrame) -> DataFrame:
     """Per sensor: rows, missing values, exact repeats and corrected reading ids.
 
-    Three aggregates in a row over one scan: distinct rows with their copy
-    count (Spark groups NaN with NaN and null with null), then per reading id
-    (how many distinct versions), then per sensor.
+    Rows that agree on (reading_id, received_at) are copies of one delivery,
+    so distinct rows are counted by grouping on those keys (with the sensor)
+    rather than on every column.  Only the keys and three null flags are
+    shuffled.  Three aggregates follow one scan: per delivery (its copies),
+    per reading id (its distinct versions), then per sensor.
     """
-    cols = list(readings.columns)
-    distinct_rows = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
-    def copies_where(cond):
-        return F.sum(F.when(cond, F.col("copies")).otherwise(0))
+    def flag(cond):
+        return F.max(cond.cast("int"))
 
-    per_id = distinct_rows.groupBy("sensor_id", "reading_id").agg(
+    per_delivery = readings.groupBy("sensor_id", "reading_id", "received_at").agg(
+        F.count(F.lit(1)).alias("copies"),
+        flag(F.col(TIMESTAMP).isNull()).alias("no_ts"),
+        flag(nan_to_null(TEMPERATURE).isNull()).alias("no_temp"),
+        flag(nan_to_null(SOUND).isNull()).alias("no_sound"),
+    )
+    per_id = per_delivery.groupBy("sensor_id", "reading_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
-        copies_where(F.col(TIMESTAMP).isNull()).alias("null_timestamp"),
-        copies_where(nan_to_null(TEMPERATURE).isNull()).alias("null_temperature"),
-        copies_where(nan_to_null(SOUND).isNull()).alias("null_sound"),
+        F.sum(F.col("copies") * F.col("no_ts")).alias("null_timestamp"),
+        F.sum(F.col("copies") * F.col("no_temp")).alias("null_temperature"),
+        F.sum(F.col("copies") * F.col("no_sound")).alias("null_sound"),
     )
     per_sensor = per_id.groupBy("sensor_id").agg(
         F.sum("rows").alias("rows"),
