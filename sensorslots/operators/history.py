@@ -120,10 +120,12 @@ def approx_daily_active_sensors(readings: DataFrame, relative_error: float = 0.0
     )
 
 
-def hourly_noise_quantiles(readings: DataFrame, by: Sequence[str] = ("sensor_id",), accuracy: int = 10000) -> DataFrame:
+def hourly_noise_quantiles(readings: DataFrame, by: Sequence[str] = ("sensor_id",), accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of sound per series and hour.
 
-    Quantile sketches merge map-side; the rank error is at most n/accuracy.
+    Quantile sketches merge map-side; the rank error is at most n/accuracy
+    (0.1% by default), and the sketch size grows with ``accuracy``, which
+    matters when there are millions of (series, hour) groups.
     """
     s = F.col(SOUND)
     q = F.percentile_approx(s, [0.5, 0.9], accuracy)
