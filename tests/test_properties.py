@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -49,12 +50,13 @@ def test_forecast_length_and_chosen_bins_observed(spark, rows):
         assert (row["date"], row["optimal_time_region_index"]) in observed
 
 
-def test_quantiles_are_observed_values_near_the_exact_rank(spark, odd_dir):
+@pytest.mark.parametrize("folder", ["odd_dir", "sf01"])
+def test_quantiles_are_observed_values_near_the_exact_rank(spark, request, folder):
     import os
 
     from sensorslots.operators.history import hourly_noise_quantiles
 
-    readings = spark.read.parquet(os.path.join(odd_dir, "readings.parquet"))
+    readings = spark.read.parquet(os.path.join(request.getfixturevalue(folder), "readings.parquet"))
     got = {(r["sensor_id"], r["hour"]): r for r in hourly_noise_quantiles(readings).collect()}
     values: dict = {}
     for r in readings.where("timestamp IS NOT NULL AND sound_value IS NOT NULL AND NOT isnan(sound_value)").collect():
