@@ -166,3 +166,12 @@ def test_daily_best_bin_by_setting_uses_each_width(spark):
     # All sensors at 12 h: morning bin 0 scores 32 against evening bin 1's 25.
     assert got == {10: 85, 11: 0}
     assert bins.daily_best_bin(rows, ["sensor_id"], 1000).count() == 2
+
+
+def test_short_last_window_ends_at_midnight(spark):
+    from tests.readings_builder import sensor_readings
+
+    rows = sensor_readings(spark, [(1, "2024-04-01 23:59:00", 5.0, 0.0), (1, "2024-04-02 00:10:00", 1.0, 0.0)])
+    got = {r["date"].day: (r["window_start"], r["window_end"]) for r in bins.daily_best_window(rows, ["sensor_id"], 1000).collect()}
+    assert got[1] == (ts("2024-04-01 23:53:20"), ts("2024-04-02 00:00:00"))
+    assert got[2] == (ts("2024-04-02 00:00:00"), ts("2024-04-02 00:16:40"))
