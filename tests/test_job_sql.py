@@ -10,9 +10,8 @@ from tests.compare import assert_same_rows, duck
 
 SQL = job_sql()
 
-# Jobs whose (spark, folder) function lives in this package; catalog jobs
-# need a registered table and are checked elsewhere.
-JOB_NAMES = sorted(name for name in SQL if hasattr(jobs, name) and name not in ("ingest_count", "catalog_scan"))
+# Every statement whose job is a (spark, folder) function of plans.jobs.
+JOB_NAMES = sorted(name for name in SQL if hasattr(jobs, name))
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
