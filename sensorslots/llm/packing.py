@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,15 @@ SEQUENCE_TOKENS = 2048
 #: Each length's pieces are numbered in this many parts, so a length shared by very many stays spread.
 PARTS = 64
 #: Distinct words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Marks that often follow a word and are encoded apart from it.
+PUNCTUATION = ".,;:!?%$#*&|"
+#: Letters whose lower case and normal form are one letter each, whatever stands beside them.
+SIMPLE = frozenset(c for c in map(chr, range(0x130)) if c.isalpha())
+#: The tokenizer writes bytes that are no visible ISO-8859-1 character as letters from U+0100 on.
+BYTE_LETTERS = {
+    byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD))
+}
 
 
 class WordEncoder(dict):
@@ -39,14 +48,28 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        core = word.rstrip(PUNCTUATION)
+        if core != word and core[-1:].isalnum():
+            out = self[core] + self[word[len(core) :]]
+        elif word.isalpha() and SIMPLE.issuperset(word):
+            lower = word.lower()
+            out = self[lower] if lower != word else self._word(lower)
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            out = pack_numbers(f"<{len(ids)}I", *ids)
+        self[word] = out
         return out
 
+    def _word(self, word: str) -> bytes:
+        """A lower-case word of simple letters needs no normalising or splitting."""
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return pack_numbers(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split, but not to the tokenizer
             return self[text]
