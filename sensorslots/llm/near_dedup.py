@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 #: 25 bands of 5 coordinates miss 1 in 20,000 pairs of similarity 0.8, fewer above.
 BANDS, ROWS = 25, 5
 #: Each document of a band's group is compared with this many of its most central ones.
-LEADERS = 6
+LEADERS = 2
 #: Ids sent to every task instead of shuffling whole texts (16 bytes each).
 BROADCAST_ROWS = 2_000_000
 
