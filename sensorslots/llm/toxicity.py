@@ -24,7 +24,7 @@ SIZES, BITS, DIMENSIONS = (3, 4, 5), 18, 8
 RARE = 250
 DECAY = 1e-5
 #: Labelled rows used for training, by class, and the longest text used for it.
-PER_LABEL, MAX_CHARS = {0: 4000, 1: 1800}, 6_000
+PER_LABEL, MAX_CHARS = {0: 3000, 1: 1500}, 6_000
 
 
 def window_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,27 +66,30 @@ def fit_subword_softmax(texts: list[str], toxic: np.ndarray, steps: int = 60, se
     text that look harmless are left out, all but its worst, and harmless
     windows count by how toxic they look.
     """
-    parts, first = [], 0
+    parts, starts, first = [], [], 0
+    held = np.zeros(1 << BITS, np.int64)
     for _, batch in batches(texts):
         window, bucket, offsets = window_ngrams(batch)
-        parts.append((window + first, bucket, offsets[:-1] + first))
+        text = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        held += np.bincount(np.unique((text[window] << BITS) + bucket) & ((1 << BITS) - 1), minlength=1 << BITS)
+        parts.append((window.astype(np.int32), bucket.astype(np.int32), int(offsets[-1])))
+        starts.append(offsets[:-1] + first)
         first += offsets[-1]
-    window, bucket = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    starts = np.concatenate([p[2] for p in parts])
+    starts = np.concatenate(starts)
     text = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, first)))
-    size = np.maximum(np.bincount(window, minlength=first), 1)
-    pairs = np.unique((text[window] << BITS) + bucket) & ((1 << BITS) - 1)
-    common = np.bincount(pairs, minlength=1 << BITS) >= max(3, len(texts) // RARE)
-    window, bucket = window[common[bucket]], bucket[common[bucket]]
-    used = np.flatnonzero(common)
-    bucket = (np.cumsum(common) - 1)[bucket]
+    common = held >= max(3, len(texts) // RARE)
+    used, number = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
+    parts = [(w[common[b]], number[b[common[b]]], n) for w, b, n in parts]
+    size = np.maximum(np.concatenate([np.bincount(w, minlength=n) for w, _, n in parts]), 1)
+    ends = np.cumsum([n for _, _, n in parts])
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.1, (len(used), DIMENSIONS)), rng.normal(0, 0.5, DIMENSIONS), np.zeros(1)]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     label = toxic[text].astype(float)
     for step in range(1, steps + 1):
         embeddings, softmax, bias = values
-        logit = np.bincount(window, (embeddings @ softmax)[bucket], minlength=first) / size + bias
+        odds = embeddings @ softmax
+        logit = np.concatenate([np.bincount(w, odds[b], minlength=n) for w, b, n in parts]) / size + bias
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         weight = np.ones(first)
         if step > steps // 3:
@@ -95,7 +98,8 @@ def fit_subword_softmax(texts: list[str], toxic: np.ndarray, steps: int = 60, se
         positive, negative = (weight * label).sum(), (weight * (1 - label)).sum()
         weight = weight * np.where(label > 0, 0.25 / max(positive, 1), 0.75 / max(negative, 1))
         slope = weight * (p - label)
-        each = np.bincount(bucket, (slope / size)[window], minlength=len(used))
+        shares = np.split(slope / size, ends[:-1])
+        each = sum(np.bincount(b, share[w], minlength=len(used)) for (w, b, _), share in zip(parts, shares, strict=True))
         slopes = [np.outer(each, softmax) + DECAY * embeddings, each @ embeddings, np.array([slope.sum()])]
         for i, g in enumerate(slopes):
             m, v = moments[i]
