@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -58,6 +59,10 @@ PARSED_LINE = T.StructType(
 )
 
 
+#: Escapes of half a character are valid JSON but no text; they are read as U+FFFD.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
@@ -77,7 +82,7 @@ def _field(obj: dict, key: str) -> dict:
             number = math.copysign(math.inf, value)
         return {"kind": NUMBER, "text": None, "number": number}
     if isinstance(value, str):
-        return {"kind": STRING, "text": value, "number": None}
+        return {"kind": STRING, "text": _LONE_SURROGATE.sub("\ufffd", value), "number": None}
     return {"kind": OTHER, "text": None, "number": None}
 
 
@@ -87,7 +92,7 @@ def inspect_line(text: str | None) -> dict:
     if text is None:
         return {"shape": "not_json", **empty}
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=float)
     except (ValueError, RecursionError):
         return {"shape": "not_json", **empty}
     if not isinstance(value, dict):
@@ -107,8 +112,11 @@ def parse_json_line(payload: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([inspect_line(p) for p in payload], columns=[f.name for f in PARSED_LINE.fields])
 
 
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# One evaluation a line: a deterministic function would run again in every pushed-down filter.
+parse_json_line = parse_json_line.asNondeterministic()
+
+_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _wall_clock(ts_text: Column) -> Column:
@@ -121,7 +129,7 @@ def _wall_clock(ts_text: Column) -> Column:
         return F.regexp_extract(ts_text, _TS_PATTERN, i)
 
     seconds = F.concat(part(6), part(7)).try_cast("decimal(16,6)")
-    shaped = ts_text.rlike(_TS_PATTERN) & (part(6).try_cast("int") < 60)
+    shaped = ts_text.rlike(_TS_PATTERN) & (part(6).try_cast("int") < 60) & (part(1).try_cast("int") >= 1)
     return F.when(
         shaped,
         F.try_make_timestamp_ntz(

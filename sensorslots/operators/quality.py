@@ -18,27 +18,19 @@ def latest_version(readings: DataFrame, key: str = "reading_id", order: str = "r
     """One row per ``key``: the row with the latest ``order`` value, columns unchanged.
 
     ``max_by`` combines map-side, so a key re-sent many times ships one
-    partial row per task instead of all its copies.
+    partial row per task instead of all its copies.  Each column has a ``max_by`` of
+    its own, which hashes where one over a struct would sort; rows that agree on
+    ``key`` and ``order`` must be copies.
     """
     others = [c for c in readings.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        readings.groupBy(key)
-        .agg(F.max_by(packed, F.col(order)).alias("_row"))
-        .select(key, *[F.col("_row." + c).alias(c) for c in others])
-    )
+    return readings.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in others])
 
 
 def first_version(readings: DataFrame, key: str = "reading_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the earliest ``order`` value."""
     others = [c for c in readings.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        readings.groupBy(key)
-        .agg(F.min_by(packed, F.col(order)).alias("_row"))
-        .select(key, *[F.col("_row." + c).alias(c) for c in others])
-        .select(*readings.columns)
-    )
+    first = readings.groupBy(key).agg(*[F.min_by(c, order).alias(c) for c in others])
+    return first.select(*readings.columns)
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:

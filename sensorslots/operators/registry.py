@@ -1,9 +1,8 @@
 """Joins with the sensor registry.
 
 The registry is a dimension: one row per sensor record, tiny next to the
-readings.  It is broadcast only after a bounded count proves it small
-(``broadcast_if_small``); beyond the bound the join shuffles both sides and
-adaptive execution splits the hot sensor's partition.  Readings are
+readings.  Spark broadcasts it while its measured size allows; beyond that the
+join shuffles both sides and adaptive execution splits the hot sensor's partition.  Readings are
 pre-aggregated before they meet the registry wherever the result allows.
 """
 
@@ -18,21 +17,6 @@ from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.quality import latest_version
 from sensorslots.operators.readings import SOUND, TEMPERATURE, TIMESTAMP, hour_col, legacy_as_readings, sound_rows
 
-#: Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the dimension turns out to be.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def normalized_code(c: str = "sensor_code") -> F.Column:
     """A typed device code without surrounding white space, upper-cased."""
     return F.upper(strip_unicode_space(c))
@@ -45,7 +29,7 @@ def normalized_site(c: str = "site") -> F.Column:
 
 def readings_with_sensor(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every reading with its sensor's site, room and floor (null for unknown sensors)."""
-    dim = broadcast_if_small(sensors.select("sensor_id", "site", "room", "floor"))
+    dim = sensors.select("sensor_id", "site", "room", "floor")
     return readings.join(dim, "sensor_id", "left").select(
         "reading_id", "sensor_id", TIMESTAMP, TEMPERATURE, SOUND, "site", "room", "floor"
     )
@@ -53,7 +37,7 @@ def readings_with_sensor(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def out_of_service_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Readings stamped outside their sensor's [installed_at, retired_at) or from unknown sensors."""
-    dim = broadcast_if_small(
+    dim = (
         sensors.select("sensor_id", "installed_at", "retired_at").withColumn("_known", F.lit(True))
     )
     ts = F.col(TIMESTAMP)
@@ -72,7 +56,7 @@ def out_of_service_readings(readings: DataFrame, sensors: DataFrame) -> DataFram
 
 def in_service_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Readings stamped inside their sensor's [installed_at, retired_at); unknown sensors are left out."""
-    dim = broadcast_if_small(sensors.select("sensor_id", "installed_at", "retired_at"))
+    dim = sensors.select("sensor_id", "installed_at", "retired_at")
     ts = F.col(TIMESTAMP)
     inside = (ts >= F.col("installed_at")) & (F.col("retired_at").isNull() | (ts < F.col("retired_at")))
     return readings.join(dim, "sensor_id").where(inside).drop("installed_at", "retired_at")
@@ -102,7 +86,7 @@ def resolve_sensor_codes(rows: DataFrame, sensors: DataFrame, code: str = "senso
     when retired_at is null).  A device keeps one record at any instant, so a
     row matches at most one record; unmatched rows get a null id.
     """
-    dim = broadcast_if_small(
+    dim = (
         sensors.select(
             F.col("sensor_id"),
             F.col("sensor_code").alias("_code"),
@@ -163,7 +147,7 @@ def site_hourly_noise(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     partial = sound_rows(readings).groupBy("sensor_id", hour_col()).agg(
         F.sum(SOUND).alias("total"), F.count(SOUND).alias("n")
     )
-    dim = broadcast_if_small(sensors.select("sensor_id", normalized_site().alias("site")))
+    dim = sensors.select("sensor_id", normalized_site().alias("site"))
     return (
         partial.join(dim, "sensor_id")
         .groupBy("site", "hour")
@@ -178,7 +162,7 @@ def site_daily_best_bin(readings: DataFrame, sensors: DataFrame, bin_seconds: in
     registry, so only those partials are joined; site names are normalised.
     """
     partial = bin_scores(readings, ["sensor_id"], bin_seconds)
-    dim = broadcast_if_small(sensors.select("sensor_id", normalized_site().alias("site")))
+    dim = sensors.select("sensor_id", normalized_site().alias("site"))
     per_site = partial.join(dim, "sensor_id").groupBy("site", "date", "bin").agg(F.sum("score").alias("score"))
     return top_bin(per_site, ["site"])
 

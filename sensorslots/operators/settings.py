@@ -17,7 +17,6 @@ from sensorslots.operators.bins import BEST_BIN, top_bin
 from sensorslots.operators.forecast import future_slots
 from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.readings import SOUND, TIMESTAMP, date_col, dated, gap_col, hour_col, scored_rows
-from sensorslots.operators.registry import broadcast_if_small
 from sensorslots.operators.transitions import next_day_best_bin
 
 MEAN = "mean"
@@ -25,7 +24,7 @@ MARKOVIAN = "markovian"
 
 
 def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
-    known = broadcast_if_small(sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True)))
+    known = sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True))
     predictor = F.lower(F.trim(F.col("predictor_type")))
     problem = (
         F.when(predictor.isNull() | ~predictor.isin(MEAN, MARKOVIAN), F.lit("unknown_predictor"))
@@ -65,7 +64,7 @@ def runnable_settings(settings: DataFrame, sensors: DataFrame, predictor: str) -
     runnable = _checked_settings(settings, sensors).where(
         F.col("problem").isNull() & (F.col("predictor") == predictor)
     )
-    return broadcast_if_small(
+    return (
         runnable.select(
             "setting_id",
             "bin_seconds",

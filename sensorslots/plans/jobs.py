@@ -420,7 +420,7 @@ def parse_reading_lines(
     """
     readings_target = readings_path or fresh_location(spark, "line_readings")
     quarantine_target = quarantine_path or fresh_location(spark, "line_quarantine")
-    checked = validate_lines(read_table(spark, data_dir, "reading_lines")).persist()
+    checked = validate_lines(read_table(spark, data_dir, "reading_lines")).drop("payload").persist()
     try:
         saved = parquet_sink(valid_lines(checked), readings_target)
         parquet_sink(quarantined_lines(checked), quarantine_target)

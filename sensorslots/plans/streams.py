@@ -52,35 +52,35 @@ def _in_range(lo: int, hi: int):
 def stream_hourly_noise_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Mean sound per sensor and hour, maintained over the readings stream."""
     job = HourlyNoiseProfileStream(spark, root or fresh_location(spark, "hourly_noise_stream"))
-    job.run(readings_stream(spark, data_dir, "readings.parquet"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
     return job.result()
 
 
 def stream_sensor_last_seen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest reading time, arrival and row count per sensor over the readings stream."""
     job = SensorLastSeenStream(spark, root or fresh_location(spark, "last_seen_stream"))
-    job.run(readings_stream(spark, data_dir, "readings.parquet"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
     return job.result()
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each reading id passed once, at its first arrival."""
     job = DedupeStream(spark, root or fresh_location(spark, "dedupe_stream"))
-    job.run(readings_stream(spark, data_dir, "readings.parquet"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
     return job.result()
 
 
 def stream_daily_best_bin_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-sensor daily best bins over the stream, late rows behind a 48-hour watermark dropped."""
     job = WatermarkedBestBinStream(spark, root or fresh_location(spark, "best_bin_stream"))
-    job.run(readings_stream(spark, data_dir, "readings.parquet"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
     return job.result()
 
 
 def stream_line_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gateway lines ingested as a stream: valid lines as readings, bad ones quarantined."""
     job = LineIngestStream(spark, root or fresh_location(spark, "line_stream"))
-    job.run(lines_stream(spark, data_dir, "reading_lines.parquet"))
+    job.run(lines_stream(spark, data_dir, "reading_lines.parquet*"))
     return job.result()
 
 

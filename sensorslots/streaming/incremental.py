@@ -1,8 +1,8 @@
 """Incremental jobs driven by load batches.
 
-Readings arrive in load batches (``batch_id``, ascending).  Both jobs accept
-any set of rows: batches already applied are skipped, so a batch can be
-re-run, and a stopped run resumes from the first unapplied batch.
+Readings arrive in load batches (``batch_id``).  Both jobs accept any set of
+rows in any order: a ledger names the batches applied, so a batch can be
+re-run, a late one still counts, and a stopped run resumes where it stood.
 
 * ``ReadingHistory`` upserts batches into a history keyed by reading id.
 * ``IncrementalBestBins`` keeps per-sensor daily best bins current,
@@ -21,22 +21,12 @@ from sensorslots.streaming.sources import READINGS_SCHEMA
 from sensorslots.streaming.steps import StepTable
 
 
-def _new_rows(rows: DataFrame, applied: DataFrame) -> DataFrame:
-    return rows.join(applied, "batch_id", "left_anti")
-
-
-def _step_of(rows: DataFrame) -> int | None:
-    """Steps are numbered by the largest batch id they hold."""
-    return rows.agg(F.max("batch_id").alias("b")).first()["b"]
-
-
 class ReadingHistory:
     """A history of readings keyed by reading id; later arrivals replace older versions.
 
-    Each merge appends the incoming batches (already reduced to their latest
-    version per id) as one step; the ledger of merged batches is the set of
-    batch ids in committed steps, so merging a batch twice changes nothing.
-    The current history is the latest arrival per id over all steps.
+    Each merge appends the new batches, reduced to their latest version per id,
+    as one step, and their ids to the ledger.  The current history is the latest
+    arrival per id over all steps.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,15 +35,11 @@ class ReadingHistory:
         self.steps = StepTable(spark, f"{self.root}/steps", READINGS_SCHEMA)
 
     def merged_batches(self) -> DataFrame:
-        return self.steps.read().select("batch_id").distinct()
+        return self.steps.ledger("batch_id bigint")
 
     def merge(self, rows: DataFrame) -> bool:
         """Upsert ``rows`` (one or more load batches); returns False when nothing was new."""
-        incoming = _new_rows(rows.select(*READINGS_SCHEMA.fieldNames()), self.merged_batches())
-        step = _step_of(incoming)
-        if step is None:
-            return False
-        return self.steps.append(latest_version(incoming).select(*READINGS_SCHEMA.fieldNames()), step)
+        return self.steps.append_new(rows.select(*READINGS_SCHEMA.fieldNames()), "batch_id", latest_version)
 
     def current(self) -> DataFrame:
         return latest_version(self.steps.read().drop("step")).select(*READINGS_SCHEMA.fieldNames())
@@ -64,10 +50,10 @@ class ReadingHistory:
 
 
 class IncrementalBestBins:
-    """Per-sensor daily best bins kept current as batches arrive in ascending order.
+    """Per-sensor daily best bins kept current as batches arrive.
 
-    State: bin-score partials per (batch, sensor, date, bin), one step per
-    merge.  After each merge, only the (sensor, date) pairs holding the new
+    State: bin-score partials per (sensor, date, bin), one step per merge,
+    partitioned by date.  After each merge, only the (sensor, date) pairs holding the new
     partials are recomputed from the state and appended as a new version;
     the table is the latest version of every pair.  Steps whose pairs were
     not yet recomputed (a stop between the two writes) are picked up by the
@@ -76,7 +62,6 @@ class IncrementalBestBins:
 
     SCORES = T.StructType(
         [
-            T.StructField("batch_id", T.LongType()),
             T.StructField("sensor_id", T.LongType()),
             T.StructField("date", T.DateType()),
             T.StructField("bin", T.IntegerType()),
@@ -95,19 +80,15 @@ class IncrementalBestBins:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bin_seconds = bin_seconds
-        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES)
+        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES, partition_by=("date",))
         self.best = StepTable(spark, f"{self.root}/best", self.BEST)
 
     def applied_batches(self) -> DataFrame:
-        return self.scores.read().select("batch_id").distinct()
+        return self.scores.ledger("batch_id bigint")
 
     def merge(self, rows: DataFrame) -> bool:
         """Apply new load batches in ``rows``; returns False when nothing changed."""
-        incoming = _new_rows(rows, self.applied_batches())
-        step = _step_of(incoming)
-        if step is not None:
-            partials = bin_scores(incoming, ["batch_id", "sensor_id"], self.bin_seconds)
-            self.scores.append(partials, step)
+        self.scores.append_new(rows, "batch_id", lambda new: bin_scores(new, ["sensor_id"], self.bin_seconds))
         return self._refresh()
 
     def _refresh(self) -> bool:
@@ -116,8 +97,10 @@ class IncrementalBestBins:
         if last_scored is None or (last_best is not None and last_best >= last_scored):
             return False
         touched = self.scores.read(after=last_best).select("sensor_id", "date").distinct()
+        dates = [r["date"] for r in touched.select("date").distinct().collect()]
         totals = (
             self.scores.read()
+            .where(F.col("date").isin(dates))
             .join(touched, ["sensor_id", "date"], "left_semi")
             .groupBy("sensor_id", "date", "bin")
             .agg(F.sum("score").alias("score"))
@@ -127,7 +110,9 @@ class IncrementalBestBins:
     def compact(self) -> None:
         """Fold score partials and best-bin versions; only after a refresh, so no step is pending."""
         self._refresh()
-        self.scores.compact()
+        self.scores.compact(
+            lambda rows: rows.groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
+        )
         self.best.compact(
             lambda rows: rows.groupBy("sensor_id", "date").agg(F.max_by(BEST_BIN, "step").alias(BEST_BIN))
         )

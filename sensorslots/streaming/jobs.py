@@ -21,7 +21,6 @@ from sensorslots.functions import epoch_micros
 from sensorslots.operators.bins import BEST_BIN, bin_scores, top_bin
 from sensorslots.operators.lines import QUARANTINE_COLUMNS, VALID_COLUMNS, quarantined_lines, valid_lines, validate_lines
 from sensorslots.operators.readings import DEFAULT_BIN_SECONDS, SOUND, TIMESTAMP, check_bin_seconds, hour_col, sound_rows
-from sensorslots.operators.registry import broadcast_if_small
 from sensorslots.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA
 from sensorslots.streaming.steps import StepTable
 
@@ -57,6 +56,10 @@ def _drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
+#: Spark's disk-backed state store.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 class _StreamJob:
     """Shared start logic: foreachBatch into step tables, with a checkpoint under ``root``.
 
@@ -87,6 +90,8 @@ class _StreamJob:
             self.compact()
 
     def start(self, stream: DataFrame, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+        """Start the query with its state on local disk, so keys need not fit in executor memory."""
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -257,7 +262,7 @@ class LineIngestStream(_StreamJob):
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.readings.has_step(epoch) and self.quarantine.has_step(epoch):
             return
-        checked = validate_lines(batch.select(*[f.name for f in LINES_SCHEMA.fields])).persist()
+        checked = validate_lines(batch.select(*[f.name for f in LINES_SCHEMA.fields])).drop("payload").persist()
         try:
             self.readings.append(valid_lines(checked).select(*VALID_COLUMNS), epoch)
             self.quarantine.append(quarantined_lines(checked).select(*QUARANTINE_COLUMNS), epoch)
@@ -329,7 +334,7 @@ class WatermarkedBestBinStream(_StreamJob):
             .agg(F.max("_us").alias("batch_max"))
             .select("batch_id", (seen_before - F.lit(self.delay)).alias("watermark"))
         )
-        kept = rows.join(broadcast_if_small(marks), "batch_id").where(
+        kept = rows.join(marks, "batch_id").where(
             F.col("watermark").isNull() | (F.col("_us") >= F.col("watermark"))
         )
         self.scores.append(bin_scores(kept, ["sensor_id"], self.bin_seconds), epoch)

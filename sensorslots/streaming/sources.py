@@ -1,7 +1,8 @@
 """Streaming sources with declared schemas.
 
 File streams never infer a schema: the reading and line layouts are declared
-here, and ``pattern`` picks the files of one table inside a shared folder.
+here, and ``pattern`` picks one table's files inside a shared folder.  A match may
+also be a folder of part files, as Spark writes tables.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ def parquet_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New Parquet files of ``folder`` matching ``pattern``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """New Parquet files that match ``pattern`` in ``folder``, or lie in a folder that does, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "readings*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ A ``StepTable`` is a Parquet folder that grows one numbered step at a time (a
 streaming epoch, or a group of load batches).  Each attempt at a step writes
 a brand-new sub-folder ``step=<n>/attempt=<id>``; the step becomes visible
 only when a row naming that attempt is appended to the table's commit log.
-So a replayed step is skipped, a half-written attempt stays invisible, and no
+A step may come with a ledger: keys that it has dealt with, written beside its data
+under the same attempt, so one log row makes both visible.  So a replayed step is skipped, a half-written attempt stays invisible, and no
 file is ever rewritten or deleted.
 
 The commit log holds one short row per step.  A table reads it once and then
@@ -57,7 +58,9 @@ class StepTable:
         if self._committed is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._committed = {int(r["step"]): r["attempt"] for r in rows if not r["base"]}
             bases = sorted((int(r["step"]), r["attempt"]) for r in rows if r["base"])
@@ -72,7 +75,7 @@ class StepTable:
     def _write(self, df: DataFrame, folder: str) -> None:
         rows = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
-            rows = rows.repartition(*self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -91,6 +94,33 @@ class StepTable:
     def _folder(self, step: int, attempt: str) -> str:
         return f"{self.data_path}/step={step}/attempt={attempt}"
 
+    def next_step(self) -> int:
+        """The number of a step that arrives now."""
+        last = self.last_step()
+        return 0 if last is None else last + 1
+
+    def ledger(self, schema: str) -> DataFrame:
+        """The ledger rows of all committed steps; folding steps leaves them as they are."""
+        folders = [f"{self.root}/ledger/step={s}/attempt={a}" for s, a in sorted(self._commits().items())]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def append_new(self, rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write ``reduce`` of the rows whose ``key`` is in no ledger yet as the next step.
+
+        Returns False, and commits nothing, when there are none.
+        """
+        step, attempt = self.next_step(), uuid.uuid4().hex
+        schema = f"{key} {rows.schema[key].dataType.simpleString()}"
+        path = f"{self.root}/ledger/step={step}/attempt={attempt}"
+        rows.select(key).distinct().join(self.ledger(schema), key, "left_anti").write.parquet(path)
+        new = self.spark.read.schema(schema).parquet(path)
+        if new.isEmpty():
+            return False
+        self._write(reduce(rows.join(new, key, "left_semi")), self._folder(step, attempt))
+        self._log(step, attempt, False)
+        self._commits()[step] = attempt
+        return True
+
     def append(self, df: DataFrame, step: int) -> bool:
         """Write ``df`` as step ``step`` unless that step is already committed."""
         step = int(step)

@@ -262,3 +262,30 @@ def test_batch_ranges_cover_every_batch_once_in_order(spark):
     for batch_id in ids:
         assert sum(lo < batch_id <= hi for lo, hi in ranges) == 1
     assert batch_ranges(rows.where("batch_id < 0"), 3) == []
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, sf001, scratch):
+    folder = str(scratch / "tables")
+    rows = spark.read.parquet(f"{sf001}/readings.parquet")
+    rows.repartition(4).write.parquet(f"{folder}/readings.parquet")
+    from sensorslots.plans import streams
+
+    _same(streams.stream_sensor_last_seen(spark, folder), streams.stream_sensor_last_seen(spark, sf001))
+
+
+def test_late_and_superseded_batches(spark, scratch):
+    rows = _all(spark)
+    ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+    late = ids[1]
+    history = ReadingHistory(spark, str(scratch / "h"))
+    bins = IncrementalBestBins(spark, str(scratch / "i"))
+    for job in (history, bins):
+        job.merge(rows.where(F.col("batch_id") != late))
+        job.compact()
+        assert job.merge(rows.where(F.col("batch_id") == late))
+    _same(history.current(), quality.dedupe_readings(rows))
+    whole = IncrementalBestBins(spark, str(scratch / "w"))
+    whole.merge(rows)
+    _same(bins.table(), whole.table())
+    history.compact()
+    assert not any(history.merge(rows.where(F.col("batch_id") == b)) for b in ids)
