@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space as the tokenizer library knows it.
-SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
+SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
@@ -82,7 +82,10 @@ def encode_word(word: Column, ranks: RankLiterals) -> Column:
         return F.struct(starts.alias("starts"), near.alias("near"), F.array_min(near).alias("least"))
 
     def merged(held: Column) -> Column:
-        near, at = held["near"], (held["least"] % (1 << 32)).cast("int")
+        return let((held["least"] % (1 << 32)).cast("int"), lambda at: merged_at(held, at))
+
+    def merged_at(held: Column, at: Column) -> Column:
+        near = held["near"]
 
         def ranked(starts: Column) -> Column:
             return state(
@@ -176,10 +179,10 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, ids, decoded = (batch.column(i)[row].values for i in range(3))
             lists = docs.field("words")
             pieces = [text.encode("latin-1") for text in decoded.to_pylist()]
-            lengths = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+            lengths = np.concatenate([[0], np.cumsum([len(p) for p in pieces], dtype=np.int64)])
             blob = np.frombuffer(b"".join(pieces), np.uint8)
             numbers = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            counts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
+            counts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)])
             out = []
             for words in lists:
                 own = words.values.to_numpy(zero_copy_only=False)
