@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Characters hashed at once; a longer text is hashed alone.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 
 @cache
@@ -17,10 +18,16 @@ def _table(kind: str) -> np.ndarray:
     return np.fromiter((test(chr(c)) for c in range(0x110000)), bool, 0x110000)
 
 
-def batches(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+def values(column: pa.Array, rows: int = 256) -> Iterator:
+    """The values of an Arrow column, a few at a time as Python objects."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
+
+
+def batches(texts: list[str | None] | pa.Array) -> Iterator[tuple[int, list[str]]]:
     """(number of the first text, lower-cased texts) in pieces of about BATCH_CHARS."""
     first, held, size = 0, [], 0
-    for i, text in enumerate(texts):
+    for i, text in enumerate(values(texts) if isinstance(texts, pa.Array) else texts):
         text = (text or "").lower()
         if held and size + len(text) > BATCH_CHARS:
             yield first, held

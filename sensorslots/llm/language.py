@@ -135,7 +135,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     def predict(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for first, texts in batches(part.column(1).to_pylist()):
+            for first, texts in batches(part.column(1)):
                 lang, score = model.predict(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).slice(first, len(texts)), pa.array(lang), pa.array(score)], ["doc_id", "lang_pred", "score"]

@@ -115,7 +115,7 @@ def dart_signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, do
 
 def _signed(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches_in:
-        keys, texts = batch.column(0), batch.column(1).to_pylist()
+        keys, texts = batch.column(0), batch.column(1)
         for first, part in batches(texts):
             sets = distinct_runs(part)
             sizes = np.array([len(s) for s in sets])
@@ -143,7 +143,7 @@ def _signed(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _run_sets(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches_in:
-        for first, part in batches(batch.column(1).to_pylist()):
+        for first, part in batches(batch.column(1)):
             sets = distinct_runs(part)
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             runs = pa.array(np.concatenate(sets).view(np.int64))

@@ -26,7 +26,9 @@ SEQUENCE_TOKENS = 2048
 #: Each length's pieces are numbered in this many parts, so a length shared by very many stays spread.
 PARTS = 64
 #: Distinct words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+#: Documents tokenised before their pieces are handed on.
+BATCH_ROWS = 500
 #: Marks that often follow a word and are encoded apart from it.
 PUNCTUATION = ".,;:!?%$#*&|"
 #: Letters whose lower case and normal form are one letter each, whatever stands beside them.
@@ -91,7 +93,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, step = _encoder(definition), 4 * SEQUENCE_TOKENS
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, len(b), BATCH_ROWS)):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encoder.encode(text or "") + bytes(4)

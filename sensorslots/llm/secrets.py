@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorslots.llm.codepoints import values
+
 #: Kinds in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
@@ -140,7 +142,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets")
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        rows = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)] for t in texts.to_pylist()]
+        rows = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)] for t in values(texts)]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return docs.withColumn(into, F.arrow_udf(scan, f"array<{SPAN}>")(F.col(text_col)))
@@ -151,7 +153,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
 
     def clean(texts: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
+        for text in values(texts):
             parts, at = [], 0
             for _, start, end in secret_spans(text):
                 if end > at:

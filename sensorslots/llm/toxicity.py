@@ -152,7 +152,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The score (0 to 1) of each whole text; null counts as empty."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.score(part) for _, part in batches(texts.to_pylist())] or [np.zeros(0)]))
+        return pa.array(np.concatenate([model.score(part) for _, part in batches(texts)] or [np.zeros(0)]))
 
     return F.arrow_udf(score, "double")(text)
 
