@@ -15,7 +15,7 @@ from sensorslots.llm.near_dedup import drop_near_copies
 from sensorslots.llm.packing import pack_documents
 from sensorslots.llm.queries import table, tokenizer_file
 from sensorslots.llm.secrets import mask_secrets
-from sensorslots.llm.storage import saved
+from sensorslots.llm.storage import saved, text_batches
 from sensorslots.llm.toxicity import drop_toxic, fit_toxicity
 
 
@@ -31,17 +31,20 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies."""
+    text_batches(spark)
     return drop_near_copies(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask the secrets in all texts; every document stays."""
+    text_batches(spark)
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise all documents and pack them into sequences of 2048 tokens."""
+    text_batches(spark)
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         return pack_documents(docs, file.read())
 

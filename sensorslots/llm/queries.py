@@ -15,12 +15,14 @@ from sensorslots.llm.neighbours import nearest
 from sensorslots.llm.packing import pack_documents
 from sensorslots.llm.secrets import KINDS, find_secrets
 from sensorslots.llm.sharding import assign_shards
+from sensorslots.llm.storage import text_batches
 from sensorslots.llm.toxicity import fit_toxicity, toxicity
 
 SHARDS = 24
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    text_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -56,7 +58,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text read back from them."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encode_documents(table(spark, folder, "documents"), ranks).select(
+    docs = table(spark, folder, "documents")
+    text_batches(spark, 10_000)  # more documents share more words
+    return encode_documents(docs, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sensorslots.session import fresh_location
 
@@ -16,3 +16,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers this many rows at a time, since whole texts can be long.
+
+    This sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
