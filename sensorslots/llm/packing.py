@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 #: Each length's pieces are numbered in this many parts, so a length shared by very many stays spread.
 PARTS = 64
 #: Distinct words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Documents tokenised before their pieces are handed on.
 BATCH_ROWS = 500
 #: Marks that often follow a word and are encoded apart from it.
