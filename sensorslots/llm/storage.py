@@ -18,9 +18,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Hand Python workers this many rows at a time, since whole texts can be long.
+def text_batches(spark: SparkSession, rows: int = 1000, size: str = "4m") -> None:
+    """Hand Python workers at most this many rows and bytes at a time, since whole texts can be long.
 
-    This sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session.
+    This sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` and ``maxBytesPerBatch`` for the session.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
