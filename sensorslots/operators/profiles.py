@@ -121,8 +121,6 @@ def batch_summary(readings: DataFrame, by: Sequence[str] = (), span: str = SPAN_
     rows per series.  Rows with a null sound still count toward the span.
     ``span`` picks calendar days (default) or the day-of-year difference.
     """
-    if span not in (SPAN_CALENDAR, SPAN_DAY_OF_YEAR):
-        raise ValueError(f"span must be {SPAN_CALENDAR!r} or {SPAN_DAY_OF_YEAR!r}")
     per_hour = (
         dated(readings)
         .groupBy(*by, hour_col())
@@ -132,6 +130,13 @@ def batch_summary(readings: DataFrame, by: Sequence[str] = (), span: str = SPAN_
             F.max(TIMESTAMP).alias("last_timestamp"),
         )
     )
+    return summary_of_hours(per_hour, by, span)
+
+
+def summary_of_hours(per_hour: DataFrame, by: Sequence[str] = (), span: str = SPAN_CALENDAR) -> DataFrame:
+    """The batch summary from one row per series and hour: its mean sound, first and last reading time."""
+    if span not in (SPAN_CALENDAR, SPAN_DAY_OF_YEAR):
+        raise ValueError(f"span must be {SPAN_CALENDAR!r} or {SPAN_DAY_OF_YEAR!r}")
     spans = _spans(F.col("first_timestamp"), F.col("last_timestamp"))
     return (
         per_hour.groupBy(*by)
@@ -146,12 +151,3 @@ def batch_summary(readings: DataFrame, by: Sequence[str] = (), span: str = SPAN_
             spans["day_span"] if span == SPAN_CALENDAR else spans["day_of_year_span"],
         )
     )
-
-
-def temperature_columns() -> list[Column]:
-    t = F.col(TEMPERATURE)
-    return [
-        F.min(t).alias("min_temperature"),
-        F.max(t).alias("max_temperature"),
-        F.avg(t).alias("mean_temperature"),
-    ]

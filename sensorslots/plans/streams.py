@@ -19,6 +19,7 @@ from sensorslots.streaming.jobs import (
     DedupeStream,
     HourlyNoiseProfileStream,
     LineIngestStream,
+    QuietHourForecastStream,
     SensorLastSeenStream,
     WatermarkedBestBinStream,
 )
@@ -63,6 +64,13 @@ def stream_sensor_last_seen(spark: SparkSession, data_dir: str, root: str | None
     return job.result()
 
 
+def stream_quiet_hour_forecast_per_sensor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each sensor's quiet-hour forecast, kept current over the readings stream."""
+    job = QuietHourForecastStream(spark, root or fresh_location(spark, "quiet_hour_stream"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
+    return job.result()
+
+
 def stream_dedupe_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each reading id passed once, at its first arrival."""
     job = DedupeStream(spark, root or fresh_location(spark, "dedupe_stream"))

@@ -19,8 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorslots.functions import epoch_micros
 from sensorslots.operators.bins import BEST_BIN, bin_scores, top_bin
+from sensorslots.operators.forecast import future_slots
 from sensorslots.operators.lines import QUARANTINE_COLUMNS, VALID_COLUMNS, quarantined_lines, valid_lines, validate_lines
-from sensorslots.operators.readings import DEFAULT_BIN_SECONDS, SOUND, TIMESTAMP, check_bin_seconds, hour_col, sound_rows
+from sensorslots.operators.profiles import summary_of_hours
+from sensorslots.operators.readings import (
+    DEFAULT_BIN_SECONDS,
+    SOUND,
+    TIMESTAMP,
+    check_bin_seconds,
+    dated,
+    hour_col,
+    sound_rows,
+)
 from sensorslots.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA
 from sensorslots.streaming.steps import StepTable
 
@@ -134,6 +144,57 @@ class HourlyNoiseProfileStream(_StreamJob):
         )
 
 
+class QuietHourForecastStream(_StreamJob):
+    """Each sensor's quiet-hour forecast, renewed by every micro-batch that brings readings of it.
+
+    The state store holds a few numbers per (sensor, hour).  A micro-batch writes
+    the hours it changed, then one summary row for each of their sensors; the
+    forecast's days follow from a sensor's latest summary when it is read.
+    """
+
+    output_mode = "update"
+    HOURS = _schema(
+        ("sensor_id", T.LongType()),
+        ("hour", T.IntegerType()),
+        ("mean_noise", T.DoubleType()),
+        ("first_timestamp", T.TimestampNTZType()),
+        ("last_timestamp", T.TimestampNTZType()),
+    )
+    SUMMARIES = _schema(
+        ("sensor_id", T.LongType()),
+        ("best_hour", T.IntegerType()),
+        ("last_timestamp", T.TimestampNTZType()),
+        ("days_difference", T.IntegerType()),
+    )
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+        super().__init__(spark, root, compact_every)
+        self.hours = StepTable(spark, f"{self.root}/hours", self.HOURS)
+        self.summaries = StepTable(spark, f"{self.root}/summaries", self.SUMMARIES)
+
+    def compact(self) -> None:
+        self.hours.compact(lambda rows: latest_per_key(rows, ["sensor_id", "hour"]))
+        self.summaries.compact(lambda rows: latest_per_key(rows, ["sensor_id"]))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return dated(stream).groupBy("sensor_id", hour_col()).agg(
+            F.avg(SOUND).alias("mean_noise"),
+            F.min(TIMESTAMP).alias("first_timestamp"),
+            F.max(TIMESTAMP).alias("last_timestamp"),
+        )
+
+    def handle(self, batch: DataFrame, epoch: int) -> None:
+        if not self.hours.append(batch, epoch):
+            _drain(batch)
+        if not self.summaries.has_step(epoch):
+            touched = self.hours.read(after=epoch - 1, before=epoch + 1).select("sensor_id").distinct()
+            known = self.hours.read(before=epoch + 1).join(touched, "sensor_id", "left_semi")
+            self.summaries.append(summary_of_hours(latest_per_key(known, ["sensor_id", "hour"]), ["sensor_id"]), epoch)
+
+    def result(self) -> DataFrame:
+        return future_slots(_latest_per_key(self.summaries, ["sensor_id"]), ["sensor_id"])
+
+
 class SensorLastSeenStream(_StreamJob):
     """Per sensor: latest reading time, latest arrival and row count, upserted each micro-batch."""
 
@@ -279,17 +340,17 @@ class LineIngestStream(_StreamJob):
 class WatermarkedBestBinStream(_StreamJob):
     """Per-sensor daily best bins, dropping readings behind a per-load-batch watermark.
 
-    A load batch's watermark is the largest timestamp of all earlier load
-    batches minus ``delay_hours``; its rows stamped below it are dropped.
-    Because several load batches may share a micro-batch, the watermark is
-    computed per load batch from a running maximum rather than taken from
-    Spark's per-micro-batch event-time watermark, which would only advance
-    between micro-batches.  Kept rows add their bin scores to the state; a
-    date is emitted once the watermark passes its end, and no later row can
-    change it since such rows are already behind the watermark.
+    A load batch's watermark is the largest timestamp of all load batches with
+    smaller ids minus ``delay_hours``; its rows stamped below it are dropped.
+    The largest timestamp of every load batch is kept, so it does not matter
+    whether several load batches share a micro-batch or one is spread over
+    several.  Spark's own event-time watermark would only advance between
+    micro-batches.  Kept rows add their bin scores to the state.  A date is
+    emitted once the watermark of the newest load batch passes its end; as
+    load batches arrive in the order of their ids, no later row can change it.
     """
 
-    MARKS = _schema(("max_micros", T.LongType()))
+    MARKS = _schema(("batch_id", T.LongType()), ("max_micros", T.LongType()))
     SCORES = _schema(("sensor_id", T.LongType()), ("date", T.DateType()), ("bin", T.IntegerType()), ("score", T.DoubleType()))
     EMITTED = _schema(("sensor_id", T.LongType()), ("date", T.DateType()), (BEST_BIN, T.IntegerType()))
 
@@ -313,38 +374,29 @@ class WatermarkedBestBinStream(_StreamJob):
             lambda rows: rows.groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
         )
         self.emitted.compact()
+        self.marks.compact(lambda rows: rows.groupBy("batch_id").agg(F.max("max_micros").alias("max_micros")))
 
-    def _prior_max(self, epoch: int) -> int | None:
-        """Largest timestamp of all earlier micro-batches; each mark already holds the running maximum."""
-        earlier = [step for step in self.marks.steps() if step < epoch]
-        if not earlier:
-            return None
-        row = self.marks.read(after=earlier[-1] - 1, before=earlier[-1] + 1).agg(F.max("max_micros").alias("m")).first()
-        return None if row is None else row["m"]
+    def _watermarks(self, before: int) -> DataFrame:
+        """(batch_id, watermark) of all load batches seen before a micro-batch; the first has none."""
+        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        latest = self.marks.read(before=before).groupBy("batch_id").agg(F.max("max_micros").alias("latest"))
+        return latest.select("batch_id", (F.max("latest").over(earlier) - F.lit(self.delay)).alias("watermark"))
+
+    def _closed_until(self, before: int) -> dt.date | None:
+        """The latest date closed by the load batches seen before a micro-batch."""
+        newest = self._watermarks(before).agg(F.max_by("watermark", "batch_id").alias("w")).first()["w"]
+        return None if newest is None else self._last_closed_day(newest)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        prior = self._prior_max(epoch)
         rows = batch.where(F.col(TIMESTAMP).isNotNull()).withColumn("_us", epoch_micros(TIMESTAMP))
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen_before = F.max("batch_max").over(earlier)
-        if prior is not None:
-            seen_before = F.greatest(seen_before, F.lit(prior))
-        marks = (
-            rows.groupBy("batch_id")
-            .agg(F.max("_us").alias("batch_max"))
-            .select("batch_id", (seen_before - F.lit(self.delay)).alias("watermark"))
-        )
-        kept = rows.join(marks, "batch_id").where(
+        self.marks.append(rows.groupBy("batch_id").agg(F.max("_us").alias("max_micros")), epoch)
+        kept = rows.join(self._watermarks(epoch + 1), "batch_id").where(
             F.col("watermark").isNull() | (F.col("_us") >= F.col("watermark"))
         )
         self.scores.append(bin_scores(kept, ["sensor_id"], self.bin_seconds), epoch)
-        batch_max = rows.agg(F.max("_us").alias("m")).first()["m"]
-        known = [v for v in (prior, batch_max) if v is not None]
-        latest = max(known) if known else None
-        self.marks.append(self.spark.createDataFrame([(latest,)], self.MARKS), epoch)
-        if latest is not None:
-            before = None if prior is None else self._last_closed_day(prior - self.delay)
-            self._emit_closed(before, self._last_closed_day(latest - self.delay), epoch)
+        until = self._closed_until(epoch + 1)
+        if until is not None:
+            self._emit_closed(self._closed_until(epoch), until, epoch)
 
     @staticmethod
     def _last_closed_day(watermark: int) -> dt.date:

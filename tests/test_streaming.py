@@ -16,10 +16,12 @@ from sensorslots.streaming.jobs import (
     DedupeStream,
     HourlyNoiseProfileStream,
     LineIngestStream,
+    QuietHourForecastStream,
     SensorLastSeenStream,
     WatermarkedBestBinStream,
 )
 from sensorslots.streaming.sources import READINGS_SCHEMA, lines_stream, readings_stream
+from sensorslots.operators.forecast import quiet_hour_forecast
 from sensorslots.operators.profiles import hourly_profile
 
 
@@ -289,3 +291,35 @@ def test_late_and_superseded_batches(spark, scratch):
     _same(bins.table(), whole.table())
     history.compact()
     assert not any(history.merge(rows.where(F.col("batch_id") == b)) for b in ids)
+
+
+def test_quiet_hour_forecast_follows_the_stream(spark, scratch):
+    landing, root = str(scratch / "in"), str(scratch / "q")
+    os.makedirs(landing)
+    _write_batches(spark, landing, BATCHES[:3])
+    job = QuietHourForecastStream(spark, root)
+    job.run(readings_stream(spark, landing, "readings-*", 1))
+    # Sensor 10 spans days 1 to 5 and is quietest at 3 and 6 o'clock: (30 + 31) / 2 against 30.
+    slots = [r["timestamp"] for r in job.result().where("sensor_id = 10").orderBy("timestamp").collect()]
+    assert slots == [dt.datetime(2024, 10, day, 6) for day in (6, 7, 8, 9)]
+    _write_batches(spark, landing, BATCHES[3:])
+    job = QuietHourForecastStream(spark, root, compact_every=2)
+    job.run(readings_stream(spark, landing, "readings-*", 1))
+    assert _sorted(job.result()) == _sorted(quiet_hour_forecast(_all(spark), ["sensor_id"]))
+    job.checkpoint = str(scratch / "q-replay")
+    job.run(readings_stream(spark, landing, "readings-*", 1))
+    assert _sorted(job.result()) == _sorted(quiet_hour_forecast(_all(spark), ["sensor_id"]))
+
+
+def test_a_load_batch_spread_over_micro_batches_keeps_its_rows(spark, scratch):
+    landing = str(scratch / "in")
+    os.makedirs(landing)
+    # The second file belongs to the first one's load batch and is four days older.
+    _write_batches(spark, landing, [_rows(1, 9, [(1, 10, 3, 20.0, 30.0, 1)])])
+    os.rename(f"{landing}/readings-0001.parquet", f"{landing}/readings-0000.parquet")
+    os.utime(f"{landing}/readings-0000.parquet", (1_600_000_000, 1_600_000_000))
+    _write_batches(spark, landing, [_rows(1, 5, [(2, 10, 4, 20.0, 30.0, 1)]), _rows(2, 5, [(3, 10, 5, 20.0, 99.0, 2)])])
+    job = WatermarkedBestBinStream(spark, str(scratch / "w"), delay_hours=48)
+    job.run(readings_stream(spark, landing, "readings-*", 1))
+    assert _sorted(job.result()) == [(10, dt.date(2024, 10, 5), 16), (10, dt.date(2024, 10, 9), 12)]
+    assert _sorted(job.emitted_rows()) == [(10, dt.date(2024, 10, 5), 16)]
