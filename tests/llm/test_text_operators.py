@@ -104,6 +104,8 @@ def test_secrets_are_confirmed_by_structure(spark):
     text = "é PassWord: 'hunter22' token=abc AKIA" + "A1" * 8 + " " + "0f" * 12
     assert [(k, text[a:b][:8]) for k, a, b in secret_spans(text)] == [("assign", "PassWord"), ("access", "AKIAA1A1"), ("hex", "0f0f0f0f")]
     assert secret_spans(None) == secret_spans("") == []
+    long = "x" * 2_000_000  # one unbroken run must not be read again from each of its characters
+    assert [(k, a) for k, a, _ in secret_spans(f"{long} {signed}")] == [("signed_token", len(long) + 1)]
     masked = mask_secrets(docs(spark, [(1, text), (2, None), (3, "clean")])).orderBy("doc_id").collect()
     assert [r["text"] for r in masked] == ["é [secret]' token=abc [secret] [secret]", None, "clean"]
 
