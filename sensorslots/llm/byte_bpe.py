@@ -67,9 +67,10 @@ class RankLiterals:
 def encode_word(word: Column, ranks: RankLiterals) -> Column:
     """Ids (array of int) of a word given as ISO-8859-1 text of its bytes.
 
-    The fold holds where the pieces begin and, for each piece but the last, the
-    rank of its union with the next.  A merge removes one beginning and looks up
-    the two unions that it changes.
+    The fold holds where the pieces begin and, for each piece, the rank of its
+    union with the next.  A merge takes one beginning out and looks up the two
+    unions that it changes; all else is copied by whole-array functions, since a
+    lambda is interpreted for every element.
     """
     never = F.lit(2**63 - 1)
     size = F.length(word)
@@ -79,29 +80,30 @@ def encode_word(word: Column, ranks: RankLiterals) -> Column:
         return F.coalesce(F.shiftleft(ranks.rank(F.substring(word, begin, end - begin)).cast("long"), 32) + begin, never)
 
     def state(starts: Column, near: Column) -> Column:
-        return F.struct(starts.alias("starts"), near.alias("near"), F.array_min(near).alias("least"))
+        return let(near, lambda n: F.struct(starts.alias("starts"), n.alias("near"), F.array_min(n).alias("least")))
 
     def merged(held: Column) -> Column:
-        return let((held["least"] % (1 << 32)).cast("int"), lambda at: merged_at(held, at))
+        return let(F.array_position(held["near"], held["least"]).cast("int"), lambda at: merged_at(held, at))
 
     def merged_at(held: Column, at: Column) -> Column:
-        near = held["near"]
-
-        def ranked(starts: Column) -> Column:
-            return state(
-                starts,
-                F.transform(
-                    F.slice(near, F.lit(1), F.size(near) - 1),
-                    lambda old, i: F.when(F.get(starts, i + 1) < at, old)
-                    .when(F.get(starts, i) <= at, union(F.get(starts, i), F.get(starts, i + 2)))
-                    .otherwise(F.get(near, i + 1)),
-                ),
-            )
-
-        return let(F.filter(held["starts"], lambda _, i: (i == 0) | (F.get(held["starts"], i - 1) != at)), ranked)
+        starts, near = held["starts"], held["near"]
+
+        def begin(after: int) -> Column:
+            """Where the piece so many places after the merged one begins; null past the end."""
+            return F.get(starts, at - 1 + after)
+
+        before = F.when(at > 1, F.concat(F.slice(near, F.lit(1), at - 2), F.array(union(begin(-1), begin(2)))))
+        return state(
+            F.array_remove(starts, begin(1)),
+            F.concat(
+                before.otherwise(F.slice(near, F.lit(1), F.lit(0))),
+                F.array(union(begin(0), begin(3))),
+                F.slice(near, at + 2, size),
+            ),
+        )
 
     every = F.sequence(F.lit(1), size + 1)
-    pairs = F.transform(F.slice(every, F.lit(1), size - 1), lambda i: union(i, i + 2))
+    pairs = F.transform(F.slice(every, F.lit(1), size), lambda i: F.when(i < size, union(i, i + 2)).otherwise(never))
     return F.aggregate(
         every,
         state(every, pairs),
