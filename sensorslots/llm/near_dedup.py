@@ -4,7 +4,9 @@ Darts are thrown at the region of every element of a document: its weight times
 a range of ranks.  The dart of lowest rank at each coordinate makes the
 signature, so two documents agree at a coordinate as often as their weighted
 sets overlap.  Documents that agree on a whole band are compared exactly on
-their sets of word runs, and linked documents form one class.
+their sets of word runs, and linked documents form one class.  Where a band
+holds too many documents to compare them all, those that share none of their
+rarest runs are left out, since they cannot overlap enough.
 """
 
 from __future__ import annotations
@@ -236,59 +238,45 @@ def _with_signatures(rows: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between documents that share a band and overlap enough.
+    """Links (a, b) that join all documents that share a band and overlap enough.
 
     Documents are compared with the most central ones of each shared band: those
     that share the most bands with the most others.  Bands whose documents are
     then still in several classes are searched again with the next ones, until
-    none is left over or a search finds no new link.
+    none is left over or a search finds no new link.  Documents of the bands left
+    over then are compared with all others that share a rare run with them.
     """
     central = members.groupBy("node").agg(F.sum(F.log2("n")).alias("weight"))
     members = saved(members.join(central, "node"), "band-members")
-    sets = None
+    nodes = members.select("node").distinct()
+    ids = F.broadcast(nodes) if nodes.count() <= BROADCAST_ROWS else nodes
+    sets = saved(
+        texts.join(ids, F.col("key") == F.col("node"), "left_semi").mapInArrow(_run_sets, "key long, set array<long>")
+        .dropDuplicates(["key"]),
+        "run-sets",
+    )
     found: list[DataFrame] = []
     tried = 0
-    open_bands = members
+    open_bands = members.withColumn("class", F.col("node"))
     while True:
         order = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
         top = (
             open_bands.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= tried + LEADERS)
             .where(F.col("place") > tried)
-            .select("band", F.col("node").alias("b"), F.col("weight").alias("w"), *(["class"] if found else []))
+            .select("band", F.col("node").alias("b"), F.col("weight").alias("w"), F.col("class").alias("other"))
         )
-        if found:
-            top = top.withColumnRenamed("class", "other")
         pairs = open_bands.join(top, "band").where(
-            (F.col("node") != F.col("b"))
+            (F.col("class") != F.col("other"))
             & ((F.col("weight") < F.col("w")) | ((F.col("weight") == F.col("w")) & (F.col("node") > F.col("b"))))
         )
-        if found:
-            pairs = pairs.where(F.col("class") != F.col("other"))
-        pairs = saved(pairs.select(F.col("node").alias("a"), "b").distinct(), "pairs")
-        if sets is None:
-            nodes = members.select("node").distinct()
-            few = nodes.count() <= BROADCAST_ROWS
-            ids = F.broadcast(nodes) if few else nodes
-            sets = saved(
-                texts.join(ids, F.col("key") == F.col("node"), "left_semi").mapInArrow(_run_sets, "key long, set array<long>")
-                .dropDuplicates(["key"]),
-                "run-sets",
-            )
-        near = saved(
-            pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b")
-            .mapInArrow(_overlap, "a long, b long, near boolean")
-            .where("near")
-            .select("a", "b"),
-            "near",
-        )
+        near = _near(pairs.select(F.col("node").alias("a"), "b"), sets)
         found.append(near)
         links = reduce(DataFrame.union, found)
-        if near.isEmpty():
-            return links
         tried += LEADERS
+        if near.isEmpty():
+            rest = open_bands.where(F.col("n") > tried).select("node", "class").distinct()
+            return links if rest.isEmpty() else links.union(_near(_sharing_rare_runs(rest, sets), sets))
         classes = connected(links)
         state = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
         split = state.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count(F.lit(1)).alias("m"))
@@ -299,6 +287,54 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
             return links
 
 
+def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets of runs overlap enough."""
+    pairs = saved(pairs.distinct(), "pairs")
+    return saved(
+        pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+        .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
+        .select("a", "b", "set_a", "set_b")
+        .mapInArrow(_overlap, "a long, b long, near boolean")
+        .where("near")
+        .select("a", "b"),
+        "near",
+    )
+
+
+def _sharing_rare_runs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, class) in different classes, with every pair that overlaps enough.
+
+    Each set is put in one order, rarest runs first.  Sets that overlap enough
+    share so many runs that the first shared one has few places before it: at
+    most the size less the needed overlap, in either set.  In the smaller set
+    those places are about half as many as in the larger, so what all documents
+    of a template have in common seldom brings two of them together.
+    """
+    needed = SIMILARITY / (1 + SIMILARITY)
+    runs = sets.join(nodes, F.col("key") == F.col("node")).select(
+        "node", "class", F.size("set").alias("size"), F.explode("set").alias("run")
+    )
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    own = Window.partitionBy("node")
+    alone = F.col("size") - F.count(F.lit(1)).over(own)
+    place = alone + F.row_number().over(own.orderBy("docs", "run")) - 1
+    first = saved(
+        runs.join(common, "run")
+        .withColumn("place", place)
+        .where(F.col("place") <= (1 - SIMILARITY) * F.col("size") + 1e-6)
+        .select("run", "node", "class", "size", "place"),
+        "rare-runs",
+    )
+    a, b = first.alias("a"), first.where(F.col("place") <= (1 - 2 * needed) * F.col("size") + 1e-6).alias("b")
+    overlap = needed * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return a.join(b, F.col("a.run") == F.col("b.run")).where(
+        (F.col("a.class") != F.col("b.class"))
+        & ((F.col("a.size") > F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.node") > F.col("b.node"))))
+        & (F.col("a.place") <= F.col("a.size") - overlap)
+        & (F.col("b.place") <= F.col("b.size") - overlap)
+    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one document of each class, with all their columns."""
     gone = near_copies(docs, id_col, text_col).where("not kept").select("key").distinct()

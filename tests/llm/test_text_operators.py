@@ -66,6 +66,22 @@ def test_near_copies_join_chains_and_leave_others(spark):
     assert near_copies(docs(spark, [])).count() == 0
 
 
+def test_near_copies_in_a_large_template_group_equal_brute_force(spark):
+    form = words(4, 400)
+    rows = [(i, " ".join(form + words(100 + i, 50))) for i in range(80)]
+    for i in range(10):  # only these overlap enough, each with one other
+        rows[40 + i] = (40 + i, " ".join(form + words(500 + i // 2, 4) + words(600 + i, 46)))
+    sets = {i: set(zip(*(text.split()[k:] for k in range(5)), strict=False)) for i, text in rows}
+    label = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = {i: new if c == old else c for i, c in label.items()}
+    assert len(set(label.values())) == 75
+    assert {r["doc_id"]: r["class_id"] for r in near_copies(docs(spark, rows)).collect()} == label
+
+
 def test_dart_signatures_agree_as_often_as_weighted_sets_overlap():
     elements = np.arange(60, dtype=np.uint64)
     a, b = np.where(elements < 40, 1.5, 0.5), np.where(elements < 40, 1.0, 2.0)
