@@ -37,8 +37,10 @@ LONG_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 #: Parts begin where their run of characters does and give none back, so a long run is read once.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,}+)\.([A-Za-z0-9_-]{2,}+)\.([A-Za-z0-9_-]{16,})")
 
+#: Line ends, also written out as in quoted strings, and the backslashes that quoting puts before slashes.
+BREAK = re.compile(r"\s+|\\+(?:[nrt]|(?=[/\s]))")
 #: Keys written over several lines between their usual marks.
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]+-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]+-----")
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]+-----((?:[A-Za-z0-9+/=\s]++|\\++[nrt/\s])++)-----END [A-Z ]+-----")
 
 SPAN = "struct<kind:string,start:int,end:int>"
 
@@ -113,9 +115,12 @@ def _confirmed(run: str) -> Iterator[tuple[str, int, int]]:
         for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)):
             if test(data):
                 yield kind, *m.span()
-    for m in SIGNED.finditer(run):
+    at = 0
+    while m := SIGNED.search(run, at):
+        at = m.end(1)  # the token may begin with the next part
         if is_signed_token(m[1], m[2]):
             yield "signed_token", *m.span()
+            at = m.end()
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -130,7 +135,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
             spans += _confirmed(part)
         found += [(kind, run.start() + a, run.start() + b) for kind, a, b in spans]
     for m in ARMOURED.finditer(text):
-        data = _unbase64("".join(m[1].split()))
+        data = _unbase64(BREAK.sub("", m[1]))
         found += [(kind, *m.span()) for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)) if test(data)]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

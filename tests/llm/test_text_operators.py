@@ -126,6 +126,28 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert [r["text"] for r in masked] == ["é [secret]' token=abc [secret] [secret]", None, "clean"]
 
 
+def test_secrets_inside_quoted_strings_and_dotted_names():
+    # All credentials here are made up for the test.
+    numbers = b"\x02\x01\x00" + b"\x02\x78" + b"\xff\xef" * 60
+    key = base64.b64encode(b"\x30\x7d" + numbers).decode()
+    lines = "\n".join(["-----BEGIN PRIVATE KEY-----", *(key[i : i + 64] for i in range(0, len(key), 64)), "-----END PRIVATE KEY-----", ""])
+    assert "/" in key
+    for written in (lines, lines.replace("\n", "\r\n"), lines.replace("\n", "\\\n")):
+        for quoted in (written, json.dumps(written), json.dumps(json.dumps(written)), json.dumps(written).replace("/", "\\/")):
+            text = f"key = {quoted};"
+            end = text.index("-----END PRIVATE KEY-----") + 25
+            assert secret_spans(text) == [("der_key", text.index("-----BEGIN"), end)]
+
+    def part(value):
+        return base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
+
+    signed = f"{part({'alg': 'HS256'})}.{part({'sub': 'somebody'})}.{'s' * 20}"
+    for before in ("authtoken.", "settings.authtoken.", "some.settings.authtoken."):
+        assert secret_spans(before + signed) == [("signed_token", len(before), len(before + signed))]
+    many = "longername." * 200_000  # each part is read a few times only
+    assert secret_spans(many + signed) == [("signed_token", len(many), len(many + signed))]
+
+
 def test_toxicity_knows_unseen_forms_of_learned_words(spark):
     # Harmless syllables stand in for insults.
     rng = random.Random(5)
