@@ -198,8 +198,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Two texts are linked when their sets of five-word runs overlap by 0.8 or more
     (shared runs over all runs); a class holds all texts joined by links, and
     its document with the smallest id stays.  A text without words, or null, is
-    alone in its class.  ``key`` is a hash of id and text: rows that repeat both
-    are one document, and all of them carry its values.
+    alone in its class.  ``key`` is a hash of id and text; of rows that repeat
+    both, one stays at most.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
@@ -219,14 +219,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     classes = connected(links)
     of_set = sets.join(classes, "node", "left").select("same", "runs", F.coalesce("class", "node").alias("class"))
     named = signed.join(of_set, ["same", "runs"], "left").select(
-        "doc_id", "key", F.coalesce("class", "key").alias("class")
+        "doc_id", "key", F.coalesce("class", "key").alias("class"), F.monotonically_increasing_id().alias("row")
     )
     named = saved(named, "named")
     best = named.groupBy("class").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "key")).alias("best"), F.count(F.lit(1)).alias("class_size")
+        F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "key", "row")).alias("best"), F.count(F.lit(1)).alias("class_size")
     )
     return named.join(best, "class").select(
-        "doc_id", "key", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("key") == F.col("best.key")).alias("kept")
+        "doc_id", "key", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("best.row")).alias("kept")
     )
 
 
@@ -337,6 +337,14 @@ def _sharing_rare_runs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one document of each class, with all their columns."""
-    gone = near_copies(docs, id_col, text_col).where("not kept").select("key").distinct()
-    ids = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
-    return docs.join(ids, F.xxhash64(docs[id_col], docs[text_col]) == ids["key"], "left_anti")
+    keys = near_copies(docs, id_col, text_col).groupBy("key").agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows"))
+    keys = saved(keys.where("not stays or rows > 1"), "gone-or-repeated")
+    ids = F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    key = F.xxhash64(docs[id_col], docs[text_col])
+    once = docs.join(ids, key == ids["key"], "left_anti")
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return once
+    number = "_".join(["key", *docs.columns])  # no column of docs has this name
+    again = docs.withColumn(number, key).join(repeated, F.col(f"`{number}`") == repeated["key"], "left_semi")
+    return once.union(again.dropDuplicates([number]).drop(number))

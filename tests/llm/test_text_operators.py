@@ -66,6 +66,15 @@ def test_near_copies_join_chains_and_leave_others(spark):
     assert near_copies(docs(spark, [])).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    text, other = " ".join(words(8, 50)), " ".join(words(9, 50))
+    rows = docs(spark, [(1, text), (1, text), (2, text), (3, other), (4, None), (4, None), (5, "")])
+    got = Counter((r["doc_id"], r["class_size"], r["kept"]) for r in near_copies(rows).collect())
+    assert got == Counter([(1, 3, True), (1, 3, False), (2, 3, False), (3, 1, True), (4, 2, True), (4, 2, False), (5, 1, True)])
+    left = drop_near_copies(rows)
+    assert left.columns == rows.columns and sorted(r["doc_id"] for r in left.collect()) == [1, 3, 4, 5]
+
+
 def test_near_copies_in_a_large_template_group_equal_brute_force(spark):
     form = words(4, 400)
     rows = [(i, " ".join(form + words(100 + i, 50))) for i in range(80)]
