@@ -10,6 +10,7 @@ Those are ranked by their exact cosine.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,11 +96,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the k nearest other vectors of each query.
 
     Nearness is the cosine in double precision, ties go to the smaller id.
-    Vectors that are null, zero, of another length than most, or that hold a null
-    or a number that is not finite take no part.  Every other row is indexed.
+    Vectors that are null, zero, or that hold a null or a number that is not
+    finite take no part.  Every other row is indexed.  Vectors of different
+    lengths have no cosine, so each is compared with those of its own length.
     Index and queries are searched in blocks of bounded size.
     """
-    spark = vectors.sparkSession
     value = F.col(vector_col).cast("array<double>")
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("v"), is_query.alias("asks")).where(
         F.col("id").isNotNull()
@@ -107,17 +108,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
         & F.exists("v", lambda x: x != 0)
     )
     sizes = usable.groupBy(F.size("v").alias("n")).agg(F.count(F.lit(1)).alias("rows"), F.count_if("asks").alias("asks")).collect()
-    schema = "query_id long, vec_id long, score double"
-    if not sizes:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    most = max(sizes, key=lambda r: (r["rows"], r["n"]))
-    usable = usable.where(F.size("v") == most["n"])
+    found = [_found(usable.where(F.size("v") == r["n"]), r["n"], r["rows"], r["asks"], k) for r in sizes if r["asks"]]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return reduce(DataFrame.union, found).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _found(usable: DataFrame, length: int, rows: int, asks: int, k: int) -> DataFrame:
+    """(query_id, vec_id, score) of the k nearest in each block, for ``rows`` vectors (id, v, asks) of one length."""
+    spark = usable.sparkSession
     places = 1 << 20
-    few = F.pmod(F.xxhash64("id", F.lit("learn")), F.lit(places)) < int(places * min(1, SAMPLE / most["rows"])) + 1
-    sample = np.array([r["v"] for r in usable.where(few).select("v").collect()]).reshape(-1, most["n"])
+    few = F.pmod(F.xxhash64("id", F.lit("learn")), F.lit(places)) < int(places * min(1, SAMPLE / rows)) + 1
+    sample = np.array([r["v"] for r in usable.where(few).select("v").collect()]).reshape(-1, length)
     rotations = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-most["rows"] // INDEX_ROWS))
-    query_blocks = -(-max(most["asks"], 1) // QUERY_ROWS)
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // INDEX_ROWS))
+    query_blocks = -(-asks // QUERY_ROWS)
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -135,6 +141,5 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     index = usable.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(query_blocks).alias("part"))
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(query_blocks)).cast("int")
     queries = usable.where("asks").select("id", "v", part.alias("part"), every(blocks).alias("block"))
-    found = index.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    schema = "query_id long, vec_id long, score double"
+    return index.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(search, schema)

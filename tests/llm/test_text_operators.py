@@ -202,6 +202,19 @@ def test_nearest_against_brute_force(spark):
     assert nearest(table.where("vec_id >= 5000"), F.lit(True)).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_own_length(spark):
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.normal(size=8 if i < 60 else 5) for i in range(90)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest(table, F.col("vec_id") % 30 == 0, k=1).collect()}
+
+    def closest(query):
+        others = [i for i, v in vectors.items() if i != query and len(v) == len(vectors[query])]
+        return max(others, key=lambda i: vectors[i] @ vectors[query] / np.linalg.norm(vectors[i]))
+
+    assert got == {(query, 1): closest(query) for query in (0, 30, 60)}
+
+
 TEXTS = [(1, "Hello  world's naïve 12345 — 漢字\n\n x"), (2, None), (3, ""), (4, "a" * 300), (5, " \t<|endoftext|> "), (5, "again")]
 
 
