@@ -47,10 +47,14 @@ def window_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class ToxicityModel:
-    """What each n-gram adds to the log odds: its embedding times the softmax weights."""
+    """What each n-gram adds to the log odds: its embedding times the softmax weights.
+
+    ``fitted`` is false when the labels showed no difference between the classes.
+    """
 
     odds: np.ndarray
     bias: float
+    fitted: bool = True
 
     def score(self, texts: list[str]) -> np.ndarray:
         window, bucket, offsets = window_ngrams(texts)
@@ -114,7 +118,9 @@ def fit_subword_softmax(texts: list[str], toxic: np.ndarray, steps: int = 60, se
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on about PER_LABEL rows of each class of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Null labels and texts are not used.  Without both classes every text scores 0.5.
+    Null labels and texts are not used, nor are texts longer than MAX_CHARS.  Without
+    both classes nothing can be learned: every text then takes the score of the one
+    class known, and 0 where there is none.
     """
     known = labels.select(F.col("doc_id").alias("key"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = balanced_sample(known, F.col("key"), "toxic", PER_LABEL)
@@ -127,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .sort_values("key")
     )
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0)
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if rows["toxic"].any() else -30.0, fitted=False)
     texts, toxic = list(rows["text"]), rows["toxic"].to_numpy()
     check = np.arange(len(texts)) % 5 == 0
     model = fit_subword_softmax([t for t, c in zip(texts, check, strict=True) if not c], toxic[~check])
@@ -158,5 +164,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are more likely harmless than toxic, with all their columns."""
+    """The rows of ``docs`` that are more likely harmless than toxic, with all their columns.
+
+    A null text counts as empty, and repeated rows are judged alike.  A model that could
+    not be fitted, for want of labels of both classes, drops nothing.
+    """
+    if not model.fitted:
+        return docs
     return docs.where(toxicity(F.col(text_col), model) < 0.5)

@@ -277,3 +277,11 @@ def test_best_two_fit_uses_every_piece_once(seed):
 
 def test_tokenizer_folder_is_given():
     assert os.path.isfile(tokenizer_file("word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize("toxic", [[], [0] * 6, [1] * 6])
+def test_no_document_is_dropped_without_both_classes(spark, toxic):
+    rows = docs(spark, [(i, f"some text {i}") for i in range(6)] + [(6, None), (7, "")])
+    model = fit_toxicity(rows, spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
+    assert drop_toxic(rows, model).count() == 8
+    assert set(model.score(["some text", ""]) > 0.5) == {bool(sum(toxic))}
