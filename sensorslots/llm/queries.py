@@ -13,6 +13,7 @@ from sensorslots.llm.language import fit_languages, identify_languages
 from sensorslots.llm.near_dedup import near_copies
 from sensorslots.llm.neighbours import nearest
 from sensorslots.llm.packing import pack_documents
+from sensorslots.llm.repeats import repeated_words
 from sensorslots.llm.secrets import KINDS, find_secrets
 from sensorslots.llm.sharding import assign_shards
 from sensorslots.llm.storage import text_batches
@@ -107,3 +108,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         packed = pack_documents(table(spark, folder, "documents"), file.read(), keep_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the words left."""
+    found = repeated_words(table(spark, folder, "documents"))
+    return found.select("document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
