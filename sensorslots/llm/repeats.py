@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ MOST_WINDOWS = 32
 CELLS, FREQUENT = 1 << 20, 2
 #: Packed strings that a share of 1 / HOT of all strings equal are joined without a shuffle; there are HOT at most.
 HOT = 4096
+#: Passes over the buckets; only one pass's packed strings, about three times its share of the text, are on disk at a time.
+PASSES = 4
 #: Bytes of text hashed at once, and bytes of packed strings whose windows are counted at once.
 TEXT_BYTES, COUNT_BYTES = 1 << 20, 1 << 21
 
@@ -185,13 +188,17 @@ def repeated_words(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     texts = rows.select("row", F.col(f"document.`{text_col}`").alias("text"))
     frequent = _frequent_runs(texts.select("text"), window, run)
 
-    def stretches(batches: Iterator[pa.RecordBatch], strings_only: bool) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch], turn: int | None = None) -> Iterator[pa.RecordBatch]:
+        """The packed strings of one pass with their buckets, or the places of all strings."""
         for batch in batches:
             for first, part in grouped(values(batch.column(1))):
                 words = Words(part)
                 text, start, _, minimum, begin, end = packed_stretches(words, window, run, frequent)
+                if turn is not None:
+                    mine = minimum % PASSES == turn
+                    minimum, begin, end = minimum[mine], begin[mine], end[mine]
                 packed = [words.bytes[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                if strings_only:
+                if turn is not None:
                     # Copies inside one batch travel once, with their number.
                     bucket = dict(zip(packed, minimum.view(np.int64).tolist(), strict=True))
                     number = Counter(packed)
@@ -226,16 +233,15 @@ def repeated_words(docs: DataFrame, text_col: str = "text", window: int = WINDOW
         columns = [pa.array(held.keys(), pa.binary()).filter(found), pa.array(mask).filter(found), pa.array(held.values(), pa.int64()).filter(found)]
         return pa.RecordBatch.from_arrays(columns, ["packed", "mask", "n"])
 
-    buckets = (
-        texts.mapInArrow(lambda b: stretches(b, True), "bucket long, packed binary, n long")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(count_buckets, "packed binary, mask long, n long")
-    )
-    repeats = saved(buckets.select(F.unhex(F.md5("packed")).alias("key"), "mask", "n"), "repeated-stretches")
+    def counted(turn: int) -> DataFrame:
+        strings = texts.mapInArrow(lambda b: stretches(b, turn), "bucket long, packed binary, n long")
+        buckets = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count_buckets, "packed binary, mask long, n long")
+        return saved(buckets.select(F.unhex(F.md5("packed")).alias("key"), "mask", "n"), "repeated-stretches", free_disk=True)
+
+    repeats = reduce(DataFrame.unionByName, [counted(turn) for turn in range(PASSES)])
     total = repeats.agg(F.sum("n")).first()[0] or 0
     is_hot = F.col("n") > F.lit(total / HOT)
-    places = texts.mapInArrow(lambda b: stretches(b, False), "row long, start int, packed binary").select("row", "start", F.unhex(F.md5("packed")).alias("key"))
+    places = texts.mapInArrow(stretches, "row long, start int, packed binary").select("row", "start", F.unhex(F.md5("packed")).alias("key"))
     # Strings with very many copies find their masks without a shuffle; their rows then carry a key that no other has.
     hot = repeats.where(is_hot).select("key", F.col("mask").alias("hot_mask"))
     spread = F.when(F.col("hot_mask").isNull(), F.col("key")).otherwise(F.encode(F.concat_ws(":", "row", "start"), "UTF-8"))
