@@ -30,7 +30,9 @@ RUN_WORDS = 5
 #: Windows in one packed string, at most; a 64-bit mask says which of them repeat.
 MOST_WINDOWS = 32
 #: Cells of the sketch that tells frequent runs; a cell is frequent at this many times the mean.
-CELLS, FREQUENT = 1 << 20, 2
+CELLS, FREQUENT = 1 << 20, 4
+#: Runs that a task must have seen in a cell to report it.
+REPORTED = 8
 #: Packed strings that a share of 1 / HOT of all strings equal are joined without a shuffle; there are HOT at most.
 HOT = 4096
 #: Passes over the buckets; only one pass's packed strings, about three times its share of the text, are on disk at a time.
@@ -153,7 +155,7 @@ def _frequent_runs(texts: DataFrame, window: int, run: int) -> np.ndarray:
             for _, part in grouped(values(batch.column(0))):
                 hashes = Words(part).run_hashes(run)
                 cells += np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-        high = np.flatnonzero(cells > FREQUENT * cells.mean())
+        high = np.flatnonzero(cells > max(REPORTED, FREQUENT * cells.mean()))
         # Cell -1 carries the number of all runs.
         cell, n = np.append(high, -1), np.append(cells[high], cells.sum())
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
