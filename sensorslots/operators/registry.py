@@ -8,14 +8,26 @@ pre-aggregated before they meet the registry wherever the result allows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorslots.functions import strip_unicode_space
+from sensorslots.functions import slot_timestamp, strip_unicode_space
 from sensorslots.operators.bins import bin_scores, daily_best_bin, top_bin
 from sensorslots.operators.profiles import argmin_key
 from sensorslots.operators.quality import latest_version
-from sensorslots.operators.readings import SOUND, TEMPERATURE, TIMESTAMP, hour_col, legacy_as_readings, sound_rows
+from sensorslots.operators.readings import (
+    SOUND,
+    TEMPERATURE,
+    TIMESTAMP,
+    bin_col,
+    date_col,
+    dated,
+    hour_col,
+    legacy_as_readings,
+    sound_rows,
+)
 
 def normalized_code(c: str = "sensor_code") -> F.Column:
     """A typed device code without surrounding white space, upper-cased."""
@@ -177,3 +189,53 @@ def site_quiet_hour(readings: DataFrame, sensors: DataFrame) -> DataFrame:
             F.min("mean_noise").alias("mean_noise"),
         )
     )
+
+
+def legacy_calibration(legacy: DataFrame, readings: DataFrame, sensors: DataFrame, bin_seconds: int = 900) -> DataFrame:
+    """Per sensor, how far its legacy exports lie above its current readings of the same quarter hour.
+
+    Both sources are reduced to one mean a sensor, date and bin before they are paired.
+    Bins that both sources have a value in count alike, however many rows they hold.
+    """
+    measures = {TEMPERATURE: "temperature", SOUND: "sound"}
+
+    def binned(rows: DataFrame, suffix: str) -> DataFrame:
+        means = [F.avg(m).alias(f"{name}_{suffix}") for m, name in measures.items()]
+        return dated(rows).groupBy("sensor_id", date_col(), bin_col(bin_seconds)).agg(*means)
+
+    old = legacy_as_readings(resolve_legacy_sensor_codes(legacy, sensors), keep=("sensor_id",)).where(F.col("sensor_id").isNotNull())
+    pairs = binned(old, "old").join(binned(readings, "new"), ["sensor_id", "date", "bin"])
+    gaps = pairs.select("sensor_id", *[(F.col(f"{n}_old") - F.col(f"{n}_new")).alias(n) for n in measures.values()])
+    found = [e for n in measures.values() for e in (F.count(n).alias(f"{n}_slots"), F.avg(n).alias(f"{n}_offset"))]
+    return gaps.groupBy("sensor_id").agg(*found).where("temperature_slots + sound_slots > 0")
+
+
+def window_plan(current: DataFrame, legacy: DataFrame, lines: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each sensor's quietest hour for the day after its latest reading, from all three sources together.
+
+    ``current`` are readings by sensor id, of which the latest version counts; ``legacy``
+    exports and valid gateway ``lines`` name their sensor by its code.  Rows outside their
+    sensor's service are left out.  ``current_rows``, ``legacy_rows`` and ``line_rows``
+    tell how many rows each source gave; sensors without a sound value have no row.
+
+    Each source is shuffled only as far as it must be, then all are reduced to 24 rows a sensor.
+    """
+    needed = ["sensor_id", TIMESTAMP, TEMPERATURE, SOUND]
+    versions = latest_version(current.select("reading_id", "received_at", *needed))
+    old = legacy_as_readings(resolve_legacy_sensor_codes(legacy, sensors), keep=("sensor_id",))
+    parts = {
+        "current_rows": in_service_readings(versions, sensors),
+        "legacy_rows": old.where("sensor_id is not null"),
+        "line_rows": resolve_sensor_codes(lines, sensors).where("sensor_id is not null"),
+    }
+    rows = reduce(DataFrame.unionByName, [df.select(*needed, F.lit(name).alias("source")) for name, df in parts.items()])
+    hours = dated(rows).groupBy("sensor_id", hour_col()).agg(
+        F.avg(SOUND).alias("mean_noise"), F.max(TIMESTAMP).alias("latest"), *[F.count_if(F.col("source") == name).alias(name) for name in parts]
+    )
+    best = hours.groupBy("sensor_id").agg(
+        *[F.sum(name).alias(name) for name in parts],
+        F.min_by("hour", argmin_key("mean_noise", "hour")).alias("hour"),
+        F.max("latest").alias("latest"),
+    )
+    next_slot = slot_timestamp(F.date_add(F.to_date("latest"), 1), "hour")
+    return best.where("hour is not null").select("sensor_id", *parts, next_slot.alias("next_slot"))

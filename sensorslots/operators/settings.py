@@ -2,13 +2,14 @@
 
 A setting names a predictor (``mean`` = quiet-hour forecast, ``markovian`` =
 daily best bin), a bin width and an optional sensor.  All valid settings run
-in one job: one grouping-sets aggregate reduces the readings per sensor and
-pooled over all sensors, and those partials meet the settings through an
-equi-join on (pooled, sensor), so no raw row is replicated per setting.
+in one job: the readings are reduced per sensor and pooled over all sensors, and
+those partial results meet the settings, so no raw row is repeated per setting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
         "sensor_id",
         "bin_seconds",
         "data_age_influence",
+        "input_table",
+        "output_path",
         predictor.alias("predictor"),
         problem.alias("problem"),
     )
@@ -95,22 +98,28 @@ def _with_runs(scopes: DataFrame, runs: DataFrame) -> DataFrame:
 def daily_best_bin_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Each valid markovian setting's daily best bin, with its own width and scope.
 
-    Scores are summed per (scope, date, second of day) first; every width's
-    bin of a second is exact integer division, so each setting re-bins those
-    partials instead of the readings.
+    A reading is scored once for each bin width that its sensor's settings use, and once
+    for each width used over all sensors; both are few, so scores are summed per bin
+    before they are shuffled, and settings that share a width share the sums.
     """
     runs = runnable_settings(settings, sensors, MARKOVIAN)
-    rows = scored_rows(readings).select(
-        "sensor_id", date_col(), second_of_day(TIMESTAMP).alias("second"), gap_col()
+    pooled = sorted(r[0] for r in runs.where("pooled = 1").select("bin_seconds").distinct().collect())
+    own = runs.where("pooled = 0").groupBy(F.col("scope").alias("sensor_id")).agg(F.collect_set("bin_seconds").alias("widths"))
+    rows = scored_rows(readings).select("sensor_id", date_col(), second_of_day(TIMESTAMP).alias("second"), gap_col())
+    nowhere = F.lit(None).cast("bigint")
+    uses = F.concat(
+        F.transform(F.coalesce("widths", F.array().cast("array<int>")), lambda w: F.struct(F.col("sensor_id").alias("scope"), w.alias("width"))),
+        F.array(*[F.struct(nowhere.alias("scope"), F.lit(w).alias("width")) for w in pooled]).cast("array<struct<scope:bigint,width:int>>"),
     )
-    scopes = _per_scope(rows, ["date", "second"], F.sum("squared_gap").alias("score"))
     scores = (
-        _with_runs(scopes, runs)
-        .select("setting_id", "date", time_bin(F.col("second"), F.col("bin_seconds")).alias("bin"), "score")
-        .groupBy("setting_id", "date", "bin")
-        .agg(F.sum("score").alias("score"))
+        rows.join(own, "sensor_id", "left")
+        .select("date", "second", "squared_gap", F.explode(uses).alias("use"))
+        .groupBy("use.scope", "use.width", "date", time_bin(F.col("second"), F.col("use.width")).alias("bin"))
+        .agg(F.sum("squared_gap").alias("score"))
     )
-    return top_bin(scores, ["setting_id"], BEST_BIN)
+    best = top_bin(scores, ["scope", "width"], BEST_BIN)
+    same = best["scope"].eqNullSafe(runs["scope"]) & (best["width"] == runs["bin_seconds"])
+    return best.join(runs, same).select("setting_id", "date", BEST_BIN)
 
 
 def quiet_hour_forecast_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
@@ -156,3 +165,30 @@ def markovian_next_bin_by_setting(settings: DataFrame, sensors: DataFrame, readi
     ages = runnable_settings(settings, sensors, MARKOVIAN).where(F.col("data_age_influence") >= 1)
     with_age = daily.join(ages.select("setting_id", "data_age_influence"), "setting_id")
     return next_day_best_bin(with_age, ["setting_id"], "data_age_influence")
+
+
+def slots_by_setting(settings: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """(setting_id, timestamp) of all slots that the valid settings predict from ``readings``.
+
+    For ``mean`` these are the quiet hours of the coming days, for ``markovian`` the
+    starts of the best bins of the days read.
+    """
+    best = daily_best_bin_by_setting(settings, sensors, readings).join(settings.select("setting_id", "bin_seconds"), "setting_id")
+    start = F.timestamp_add("SECOND", F.col(BEST_BIN) * F.col("bin_seconds"), F.col("date").cast("timestamp_ntz"))
+    return quiet_hour_forecast_by_setting(settings, sensors, readings).unionByName(best.select("setting_id", start.alias("timestamp")))
+
+
+def run_outcomes(settings: DataFrame, sensors: DataFrame, sources: Sequence[str], slots: DataFrame) -> DataFrame:
+    """One row per setting: whether it ran, how many ``slots`` it found, the latest, and why it did not run."""
+    found = slots.groupBy("setting_id").agg(F.count(F.lit(1)).alias("slots"), F.max("timestamp").alias("last_slot"))
+    unknown = F.when(~F.coalesce(F.col("input_table").isin(*sources), F.lit(False)), F.lit("unknown_source"))
+    checked = _checked_settings(settings, sensors).withColumn("reason", F.coalesce("problem", unknown))
+    done = F.col("reason").isNull()
+    return checked.join(found, "setting_id", "left").select(
+        "setting_id",
+        done.alias("done"),
+        F.when(done, F.coalesce("slots", F.lit(0))).alias("slots"),
+        F.when(done, F.col("last_slot")).alias("last_slot"),
+        "reason",
+        "output_path",
+    )

@@ -13,11 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorslots.operators.bins import BEST_BIN
 from sensorslots.operators.profiles import argmax_key
+from sensorslots.operators.readings import DEFAULT_BIN_SECONDS, bin_col, date_col, gap_col
 
 
 def _require_series(by: Sequence[str]) -> list[str]:
@@ -154,3 +157,110 @@ def best_bin_horizon(
         F.date_add("last_date", F.col("pos") + 1).alias("date"),
         F.col("bin").cast("int").alias("bin"),
     )
+
+
+def tune_look_back(daily: DataFrame, look_backs: DataFrame, bin_name: str = BEST_BIN) -> DataFrame:
+    """Per sensor and look-back length, how often next-day predictions would have been right.
+
+    ``look_backs`` holds the lengths to try, in days, in ``data_age_influence``; those that
+    are null or not positive are left out.  Every transition is predicted from those
+    in the days before it, as ``next_day_best_bin`` would have.  ``chosen`` marks the
+    sensor's length with most hits, ties to the shortest.
+
+    One pass serves all lengths: a window gathers the earlier transitions from the same
+    bin within the longest look-back, and each length reads its own part of them.
+    """
+    lengths = sorted(r[0] for r in look_backs.where("data_age_influence > 0").select("data_age_influence").distinct().collect())
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    moves = with_next_day(daily, ["sensor_id"], bin_name).where("to_bin is not null").select("sensor_id", "from_bin", "to_bin", day.alias("day"))
+    recent = Window.partitionBy("sensor_id", "from_bin").orderBy("day").rangeBetween(-max(lengths, default=1), -1)
+    gathered = moves.withColumn("earlier", F.collect_list(F.struct("day", "to_bin")).over(recent))
+    trials = gathered.withColumn("data_age_influence", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")))
+    seen = F.transform(
+        F.filter("earlier", lambda e: e["day"] >= F.col("day") - F.col("data_age_influence")), lambda e: e["to_bin"]
+    )
+    votes = F.transform(F.array_distinct("seen"), lambda b: F.struct(F.size(F.filter("seen", lambda s: s == b)).alias("n"), (-b).alias("bin")))
+    predicted = F.coalesce(-F.array_max(votes)["bin"], "from_bin")
+    per_length = (
+        trials.withColumn("seen", seen)
+        .groupBy("sensor_id", "data_age_influence")
+        .agg(F.count(F.lit(1)).alias("trials"), F.count_if(predicted == F.col("to_bin")).alias("hits"))
+    )
+    best = Window.partitionBy("sensor_id").orderBy(F.desc("hits"), "data_age_influence")
+    return per_length.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+def long_run_shares(daily: DataFrame, bin_name: str = BEST_BIN) -> DataFrame:
+    """Per sensor and bin ever best, its share of the days observed and its share in the long run.
+
+    A day's best bin is followed by the next date's or, where that has none, by any bin as
+    often as it was observed.  The long-run share is the part of days that an endless
+    chain of such steps spends in a bin.  Every chain can reach the end of the sensor's
+    dates and from there any bin, so the shares are unique.
+
+    Steps are counted by Spark; a sensor's counts, one row for each pair of bins, are then
+    solved as one small system of equations.
+    """
+    steps = with_next_day(daily, ["sensor_id"], bin_name).groupBy("sensor_id", "from_bin", "to_bin").agg(F.count(F.lit(1)).alias("n"))
+
+    def solve(counts: pd.DataFrame) -> pd.DataFrame:
+        bins, start = np.unique(counts["from_bin"], return_inverse=True)
+        n = counts["n"].to_numpy(float)
+        observed = np.bincount(start, n) / n.sum()
+        known = counts["to_bin"].notna().to_numpy()
+        chance = np.zeros((len(bins), len(bins)))
+        np.add.at(chance, (start[known], np.searchsorted(bins, counts["to_bin"][known])), n[known])
+        chance += np.outer(np.bincount(start[~known], n[~known], len(bins)), observed)
+        chance /= chance.sum(axis=1, keepdims=True)
+        # shares @ chance = shares, and the shares sum to 1.
+        equations = np.vstack([chance.T - np.eye(len(bins)), np.ones(len(bins))])
+        shares = np.linalg.lstsq(equations, np.append(np.zeros(len(bins)), 1.0), rcond=None)[0]
+        return pd.DataFrame({"sensor_id": counts["sensor_id"].iloc[0], "bin": bins, "observed_share": observed, "long_run_share": shares})
+
+    return steps.groupBy("sensor_id").applyInPandas(solve, "sensor_id long, bin int, observed_share double, long_run_share double")
+
+
+def best_bin_revisions(readings: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Every change of a sensor's daily best bin as load batches arrived, with the batch that caused it.
+
+    After a batch, the latest arrival of every reading id so far counts, once.  Best bins
+    are chosen by scores rounded to four decimals.  ``old_bin`` and ``new_bin`` are null
+    where there was or is none; ``after_day`` tells changes made after the date itself.
+
+    A new version of a reading adds its score to its bin and takes that of the version
+    before from its own.  Only these changes are grouped, summed per batch and bin, so a
+    task holds one sensor's day.
+    """
+    arrivals = readings.groupBy("reading_id", "batch_id").agg(
+        F.max("received_at").alias("received_at"),
+        F.max_by(F.struct("sensor_id", date_col(), bin_col(bin_seconds), gap_col()), "received_at").alias("reading"),
+    )
+    order = Window.partitionBy("reading_id").orderBy("batch_id")
+    newest = F.max("received_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    versions = arrivals.withColumn("newest", newest).where("newest is null or received_at > newest")
+    versions = versions.withColumn("before", F.lag("reading").over(order))
+    step = F.explode(F.array(F.struct("reading", F.lit(1).alias("sign")), F.struct(F.col("before").alias("reading"), F.lit(-1).alias("sign")))).alias("step")
+    changes = (
+        versions.select("batch_id", step)
+        .select("batch_id", "step.sign", "step.reading.*")
+        .where("date is not null and squared_gap is not null")
+        .groupBy("sensor_id", "date", "batch_id", "bin")
+        .agg(F.sum("sign").alias("rows"), F.sum(F.col("sign") * F.col("squared_gap")).alias("score"))
+    )
+
+    def revisions(day: pd.DataFrame) -> pd.DataFrame:
+        batches, step = np.unique(day["batch_id"], return_inverse=True)
+        bins, place = np.unique(day["bin"], return_inverse=True)
+        rows, score = np.zeros((2, len(batches), len(bins)))
+        rows[step, place], score[step, place] = day["rows"], day["score"]
+        score = np.where(np.cumsum(rows, axis=0) > 0, np.round(np.cumsum(score, axis=0), 4), -1.0)
+        best = np.where(score.max(axis=1) >= 0, bins[score.argmax(axis=1)], -1)
+        old = np.concatenate([[-1], best[:-1]])
+        new = best != old
+        out = pd.DataFrame({"sensor_id": day["sensor_id"].iloc[0], "date": day["date"].iloc[0], "batch_id": batches[new]})
+        for name, values in (("old_bin", old[new]), ("new_bin", best[new])):
+            out[name] = pd.Series(values, dtype="Int32").where(values >= 0)
+        return out
+
+    found = changes.groupBy("sensor_id", "date").applyInPandas(revisions, "sensor_id long, date date, batch_id long, old_bin int, new_bin int")
+    return found.withColumn("after_day", F.floor(F.col("batch_id") / 100) > F.date_format("date", "yyyyMMdd").cast("long"))

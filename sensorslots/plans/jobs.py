@@ -8,10 +8,25 @@ also take the target; without one they create a fresh location.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorslots.operators import bins, forecast, history, profiles, quality, registry, settings, transitions
+from sensorslots.operators import (
+    bins,
+    forecast,
+    history,
+    learned,
+    neighbours,
+    noise,
+    profiles,
+    quality,
+    registry,
+    series,
+    settings,
+    transitions,
+)
 from sensorslots.operators.lines import quarantined_lines, valid_lines, validate_lines
 from sensorslots.operators.readings import (
     READINGS_TABLE_COLUMNS,
@@ -241,6 +256,54 @@ def best_bin_horizon_forecast(spark: SparkSession, data_dir: str, horizon: int =
     return transitions.best_bin_horizon(daily, SENSOR, horizon)
 
 
+def tune_data_age_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, which saved look-back length would have predicted its best bins most often."""
+    daily = bins.daily_best_bin(_readings(spark, data_dir), by=SENSOR)
+    return transitions.tune_look_back(daily, read_table(spark, data_dir, "run_settings"))
+
+
+def best_bin_long_run_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, each best bin's share of the observed days and of the long run."""
+    return transitions.long_run_shares(bins.daily_best_bin(_readings(spark, data_dir), by=SENSOR))
+
+
+def best_bin_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sensor's daily best bin changed as late and corrected readings arrived."""
+    return transitions.best_bin_revisions(_readings(spark, data_dir))
+
+
+def regular_sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's readings in service as an even 15-minute series with its gaps filled."""
+    return series.regular_series(registry.in_service_readings(_readings(spark, data_dir), _sensors(spark, data_dir)))
+
+
+def noise_episodes_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a sensor heard clearly more noise than usual for the hour."""
+    return noise.noise_episodes(_readings(spark, data_dir))
+
+
+def noise_level_shift_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each sensor's noise level shifted most, over its readings in service."""
+    return noise.noise_level_shift(registry.in_service_readings(_readings(spark, data_dir), _sensors(spark, data_dir)))
+
+
+def learned_noise_forecast(spark: SparkSession, data_dir: str, root: str | None = None, days: int = 7) -> DataFrame:
+    """The last ``days`` forecast hour by hour by a model of all earlier readings, beside what was measured.
+
+    ``root`` receives the saved ``model`` and ``errors``, the forecast's mean error beside
+    that of the hourly mean.
+    """
+    root = root or fresh_location(spark, "noise_forecast")
+    readings = _readings(spark, data_dir)
+    last = profiles.last_timestamp(readings).first()[0] or dt.datetime(1970, 1, 1)
+    first = last.date() - dt.timedelta(days=days - 1)
+    learned.fit_noise_model(readings, first, f"{root}/model")
+    found = learned.forecast_noise(spark, f"{root}/model", learned.hourly_noise(readings).where(F.col("date") >= F.lit(first)))
+    found = parquet_sink(found, f"{root}/forecast")
+    parquet_sink(learned.forecast_errors(found), f"{root}/errors")
+    return found.select("sensor_id", "date", "hour", "actual_noise", "predicted_noise")
+
+
 # Data quality.
 
 
@@ -326,6 +389,16 @@ def site_quiet_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.site_quiet_hour(_readings(spark, data_dir), _sensors(spark, data_dir))
 
 
+def latest_floor_neighbour_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading beside the latest earlier one from another sensor on its floor."""
+    return neighbours.latest_neighbour_reading(_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
+def legacy_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how far legacy exports lie above current readings of the same quarter hour."""
+    return registry.legacy_calibration(_legacy(spark, data_dir), _readings(spark, data_dir), _sensors(spark, data_dir))
+
+
 # Saved run settings.
 
 
@@ -427,3 +500,23 @@ def parse_reading_lines(
     finally:
         checked.unpersist()
     return saved
+
+
+def window_plan_from_all_sources(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    database: str | None = None,
+    lines_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Each sensor's quietest hour for its next day from readings, legacy exports and gateway lines, saved as a new table.
+
+    Lines delivered again are read once.  Invalid ones go to a quarantine folder.
+    """
+    lines = read_table(spark, data_dir, "reading_lines")
+    once = lines.groupBy("source_file", "line_no", "payload").agg(F.min("line_id").alias("line_id"), F.min("received_at").alias("received_at"))
+    checked = parquet_sink(validate_lines(once).drop("payload"), lines_path or fresh_location(spark, "checked_lines"))
+    parquet_sink(quarantined_lines(checked), quarantine_path or fresh_location(spark, "line_quarantine"))
+    plan = registry.window_plan(_readings(spark, data_dir), _legacy(spark, data_dir), valid_lines(checked), _sensors(spark, data_dir))
+    return table_sink(plan, table or fresh_table_name("window_plan"), database)

@@ -21,6 +21,7 @@ from sensorslots.streaming.jobs import (
     LineIngestStream,
     QuietHourForecastStream,
     SensorLastSeenStream,
+    SensorOutageStream,
     WatermarkedBestBinStream,
 )
 from sensorslots.streaming.sources import lines_stream, readings_stream
@@ -92,6 +93,13 @@ def stream_line_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     return job.result()
 
 
+def stream_sensor_outages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Silences of more than a day, reported while they last and closed when the sensor reports again."""
+    job = SensorOutageStream(spark, root or fresh_location(spark, "outage_stream"))
+    job.run(readings_stream(spark, data_dir, "readings.parquet*"))
+    return job.result()
+
+
 def merge_batches_into_history(
     spark: SparkSession, data_dir: str, root: str | None = None, steps: int = 8
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from sensorslots.sources.tables import (
     catalog_scan,
+    folder_exists,
     jdbc_scan,
     parquet_sink,
     qualified_name,
@@ -12,6 +13,7 @@ from sensorslots.sources.tables import (
 
 __all__ = [
     "catalog_scan",
+    "folder_exists",
     "jdbc_scan",
     "parquet_sink",
     "qualified_name",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -123,3 +124,14 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = df.sparkSession
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in any store that Spark reads."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

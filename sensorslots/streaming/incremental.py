@@ -1,8 +1,9 @@
 """Incremental jobs driven by load batches.
 
 Readings arrive in load batches (``batch_id``).  Both jobs accept any set of
-rows in any order: a ledger names the batches applied, so a batch can be
-re-run, a late one still counts, and a stopped run resumes where it stood.
+rows in any order.  A table names the batches applied and is written last, so a batch can be
+re-run, a late one still counts, and a stopped run applies again what it had not
+finished, which changes nothing.
 
 * ``ReadingHistory`` upserts batches into a history keyed by reading id.
 * ``IncrementalBestBins`` keeps per-sensor daily best bins current,
@@ -11,112 +12,96 @@ re-run, a late one still counts, and a stopped run resumes where it stood.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorslots.operators.bins import BEST_BIN, bin_scores, top_bin
 from sensorslots.operators.quality import latest_version
+from sensorslots.streaming.outputs import append, columns, latest, read
 from sensorslots.streaming.sources import READINGS_SCHEMA
-from sensorslots.streaming.steps import StepTable
 
 
-class ReadingHistory:
-    """A history of readings keyed by reading id; later arrivals replace older versions.
+class _BatchJob:
+    """Applies each load batch once."""
 
-    Each merge appends the new batches, reduced to their latest version per id,
-    as one step, and their ids to the ledger.  The current history is the latest
-    arrival per id over all steps.
-    """
+    BATCHES = columns(batch_id=T.LongType())
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.steps = StepTable(spark, f"{self.root}/steps", READINGS_SCHEMA)
 
     def merged_batches(self) -> DataFrame:
-        return self.steps.ledger("batch_id bigint")
+        return read(self.spark, f"{self.root}/batches", self.BATCHES).distinct()
+
+    def _merge(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> bool:
+        """Hand the rows of batches not merged yet to ``apply``; returns False when there are none."""
+        new = rows.select("batch_id").distinct().join(self.merged_batches(), "batch_id", "left_anti").persist()
+        try:
+            if new.isEmpty():
+                return False
+            apply(rows.join(new, "batch_id", "left_semi"))
+            append(new, f"{self.root}/batches")
+            return True
+        finally:
+            new.unpersist()
+
+
+class ReadingHistory(_BatchJob):
+    """A history of readings keyed by reading id; later arrivals replace older versions.
+
+    Each merge appends the new batches, reduced to their latest version per id.
+    The current history is the latest arrival per id, so rows appended twice do no harm.
+    """
 
     def merge(self, rows: DataFrame) -> bool:
         """Upsert ``rows`` (one or more load batches); returns False when nothing was new."""
-        return self.steps.append_new(rows.select(*READINGS_SCHEMA.fieldNames()), "batch_id", latest_version)
+        whole = rows.select(*READINGS_SCHEMA.fieldNames())
+        return self._merge(whole, lambda new: append(latest_version(new).select(*whole.columns), f"{self.root}/history"))
 
     def current(self) -> DataFrame:
-        return latest_version(self.steps.read().drop("step")).select(*READINGS_SCHEMA.fieldNames())
-
-    def compact(self) -> bool:
-        """Fold the merged steps into one base holding every id's current version."""
-        return self.steps.compact(lambda rows: latest_version(rows.drop("step")))
+        return latest_version(read(self.spark, f"{self.root}/history", READINGS_SCHEMA)).select(*READINGS_SCHEMA.fieldNames())
 
 
-class IncrementalBestBins:
+class IncrementalBestBins(_BatchJob):
     """Per-sensor daily best bins kept current as batches arrive.
 
-    State: bin-score partials per (sensor, date, bin), one step per merge,
-    partitioned by date.  After each merge, only the (sensor, date) pairs holding the new
-    partials are recomputed from the state and appended as a new version;
-    the table is the latest version of every pair.  Steps whose pairs were
-    not yet recomputed (a stop between the two writes) are picked up by the
-    next merge.
+    State: bin scores per (batch, sensor, date, bin), in order of date so that
+    reading a few dates skips most row groups.  After each merge, only the (sensor,
+    date) pairs of the new batches are recomputed and appended as a new version; the
+    table is the latest version of every pair.
     """
 
-    SCORES = T.StructType(
-        [
-            T.StructField("sensor_id", T.LongType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("bin", T.IntegerType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-    BEST = T.StructType(
-        [
-            T.StructField("sensor_id", T.LongType()),
-            T.StructField("date", T.DateType()),
-            T.StructField(BEST_BIN, T.IntegerType()),
-        ]
-    )
+    SCORES = columns(batch_id=T.LongType(), sensor_id=T.LongType(), date=T.DateType(), bin=T.IntegerType(), score=T.DoubleType())
+    BEST = columns(sensor_id=T.LongType(), date=T.DateType(), **{BEST_BIN: T.IntegerType()}, version=T.LongType())
 
     def __init__(self, spark: SparkSession, root: str, bin_seconds: int = 900):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.bin_seconds = bin_seconds
-        self.scores = StepTable(spark, f"{self.root}/scores", self.SCORES, partition_by=("date",))
-        self.best = StepTable(spark, f"{self.root}/best", self.BEST)
-
-    def applied_batches(self) -> DataFrame:
-        return self.scores.ledger("batch_id bigint")
 
     def merge(self, rows: DataFrame) -> bool:
         """Apply new load batches in ``rows``; returns False when nothing changed."""
-        self.scores.append_new(rows, "batch_id", lambda new: bin_scores(new, ["sensor_id"], self.bin_seconds))
-        return self._refresh()
-
-    def _refresh(self) -> bool:
-        last_scored = self.scores.last_step()
-        last_best = self.best.last_step()
-        if last_scored is None or (last_best is not None and last_best >= last_scored):
-            return False
-        touched = self.scores.read(after=last_best).select("sensor_id", "date").distinct()
-        dates = [r["date"] for r in touched.select("date").distinct().collect()]
-        totals = (
-            self.scores.read()
-            .where(F.col("date").isin(dates))
-            .join(touched, ["sensor_id", "date"], "left_semi")
-            .groupBy("sensor_id", "date", "bin")
-            .agg(F.sum("score").alias("score"))
-        )
-        return self.best.append(top_bin(totals, ["sensor_id"]), last_scored)
-
-    def compact(self) -> None:
-        """Fold score partials and best-bin versions; only after a refresh, so no step is pending."""
-        self._refresh()
-        self.scores.compact(
-            lambda rows: rows.groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
-        )
-        self.best.compact(
-            lambda rows: rows.groupBy("sensor_id", "date").agg(F.max_by(BEST_BIN, "step").alias(BEST_BIN))
-        )
+        return self._merge(rows, self._apply)
+
+    def _apply(self, new: DataFrame) -> None:
+        append(bin_scores(new, ["batch_id", "sensor_id"], self.bin_seconds).sortWithinPartitions("date"), f"{self.root}/scores")
+        scores = read(self.spark, f"{self.root}/scores", self.SCORES)
+        touched = scores.join(new.select("batch_id").distinct(), "batch_id", "left_semi").select("sensor_id", "date").distinct().persist()
+        try:
+            dates = [r["date"] for r in touched.select("date").distinct().collect()]
+            once = scores.where(F.col("date").isin(dates)).join(touched, ["sensor_id", "date"], "left_semi").groupBy(
+                "batch_id", "sensor_id", "date", "bin"
+            )
+            totals = once.agg(F.max("score").alias("score")).groupBy("sensor_id", "date", "bin").agg(F.sum("score").alias("score"))
+            version = self._best().agg(F.max("version")).first()[0] or 0
+            append(top_bin(totals, ["sensor_id"]), f"{self.root}/best", version=version + 1)
+        finally:
+            touched.unpersist()
+
+    def _best(self) -> DataFrame:
+        return read(self.spark, f"{self.root}/best", self.BEST)
 
     def table(self) -> DataFrame:
-        latest = self.best.read().groupBy("sensor_id", "date").agg(F.max_by(BEST_BIN, "step").alias(BEST_BIN))
-        return latest.select("sensor_id", "date", BEST_BIN)
+        return latest(self._best(), ["sensor_id", "date"], "version")

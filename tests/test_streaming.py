@@ -18,6 +18,7 @@ from sensorslots.streaming.jobs import (
     LineIngestStream,
     QuietHourForecastStream,
     SensorLastSeenStream,
+    SensorOutageStream,
     WatermarkedBestBinStream,
 )
 from sensorslots.streaming.sources import READINGS_SCHEMA, lines_stream, readings_stream
@@ -181,46 +182,6 @@ def test_line_ingest_exactly_once(spark, scratch, sf001):
     _same(job.quarantined(), quarantined_lines(checked))
 
 
-def test_compaction_keeps_every_result(spark, scratch):
-    landing = str(scratch / "in")
-    os.makedirs(landing)
-    _write_batches(spark, landing, BATCHES)
-    rows = _all(spark)
-
-    def stream():
-        return readings_stream(spark, landing, "readings-*", max_files_per_trigger=1)
-
-    dedupe = DedupeStream(spark, str(scratch / "d"), compact_every=2)
-    dedupe.run(stream())
-    _same(dedupe.result(), quality.first_version(rows))
-    assert dedupe.table._base is not None
-
-    profile = HourlyNoiseProfileStream(spark, str(scratch / "p"), compact_every=2)
-    profile.run(stream())
-    assert _sorted(profile.result()) == _sorted(hourly_profile(rows, by=["sensor_id"]))
-
-    plain = WatermarkedBestBinStream(spark, str(scratch / "w0"), delay_hours=48)
-    plain.run(stream())
-    folded = WatermarkedBestBinStream(spark, str(scratch / "w2"), delay_hours=48, compact_every=2)
-    folded.run(stream())
-    assert _sorted(folded.result()) == _sorted(plain.result())
-    assert _sorted(folded.emitted_rows()) == _sorted(plain.emitted_rows())
-
-    history = ReadingHistory(spark, str(scratch / "h"))
-    incremental = IncrementalBestBins(spark, str(scratch / "i"))
-    for batch_id in range(1, 6):
-        history.merge(rows.where(F.col("batch_id") == batch_id))
-        incremental.merge(rows.where(F.col("batch_id") == batch_id))
-        if batch_id == 3:
-            history.compact()
-            incremental.compact()
-    _same(history.current(), quality.dedupe_readings(rows))
-    assert _sorted(incremental.table()) == _sorted(bins.daily_best_bin(rows, by=["sensor_id"]))
-    reopened = ReadingHistory(spark, str(scratch / "h"))
-    assert reopened.merge(rows) is False
-    _same(reopened.current(), quality.dedupe_readings(rows))
-
-
 def test_dedupe_handles_a_new_id_arriving_at_the_previous_batch_instant(spark, scratch):
     landing = str(scratch / "in")
     os.makedirs(landing)
@@ -283,13 +244,11 @@ def test_late_and_superseded_batches(spark, scratch):
     bins = IncrementalBestBins(spark, str(scratch / "i"))
     for job in (history, bins):
         job.merge(rows.where(F.col("batch_id") != late))
-        job.compact()
         assert job.merge(rows.where(F.col("batch_id") == late))
     _same(history.current(), quality.dedupe_readings(rows))
     whole = IncrementalBestBins(spark, str(scratch / "w"))
     whole.merge(rows)
     _same(bins.table(), whole.table())
-    history.compact()
     assert not any(history.merge(rows.where(F.col("batch_id") == b)) for b in ids)
 
 
@@ -303,7 +262,7 @@ def test_quiet_hour_forecast_follows_the_stream(spark, scratch):
     slots = [r["timestamp"] for r in job.result().where("sensor_id = 10").orderBy("timestamp").collect()]
     assert slots == [dt.datetime(2024, 10, day, 6) for day in (6, 7, 8, 9)]
     _write_batches(spark, landing, BATCHES[3:])
-    job = QuietHourForecastStream(spark, root, compact_every=2)
+    job = QuietHourForecastStream(spark, root)
     job.run(readings_stream(spark, landing, "readings-*", 1))
     assert _sorted(job.result()) == _sorted(quiet_hour_forecast(_all(spark), ["sensor_id"]))
     job.checkpoint = str(scratch / "q-replay")
@@ -323,3 +282,47 @@ def test_a_load_batch_spread_over_micro_batches_keeps_its_rows(spark, scratch):
     job.run(readings_stream(spark, landing, "readings-*", 1))
     assert _sorted(job.result()) == [(10, dt.date(2024, 10, 5), 16), (10, dt.date(2024, 10, 9), 12)]
     assert _sorted(job.emitted_rows()) == [(10, dt.date(2024, 10, 5), 16)]
+
+
+def _arrivals(batch_id, *arrivals):
+    """One reading for each (sensor, hour of arrival)."""
+    return [row for sensor, hour in arrivals for row in _rows(batch_id, 1, [(hour * 100 + sensor, sensor, 3, 1.0, 1.0, hour)])]
+
+
+def test_outages_are_reported_while_they_last_and_once_across_restarts(spark, scratch):
+    landing, root = str(scratch / "in"), str(scratch / "o")
+    os.makedirs(landing)
+    start = dt.datetime(2024, 10, 1)
+
+    def run_with(*batches):
+        _write_batches(spark, landing, batches)
+        job = SensorOutageStream(spark, root)
+        job.run(readings_stream(spark, landing, "readings-*", 1))
+        hours = lambda t: t and (t - start).total_seconds() / 3600
+        return [sorted((r[0], hours(r[1]), hours(r[2]) or 0) for r in df.collect()) for df in (job.result(), job.reports())]
+
+    # Sensor 1 is silent for exactly a day, which is none; sensor 2 has been silent for 25 hours at the end.
+    found, reports = run_with(_arrivals(1, (1, 0), (2, 0), (1, 0), (3, 1)), _arrivals(2, (1, 24), (3, 24), (3, 25)))
+    assert found == reports == [(2, 0, 0)]
+    # Running again without new arrivals repeats nothing.
+    assert run_with()[1] == [(2, 0, 0)]
+    # Sensor 2 reports again, and has a second silence inside one micro-batch; sensor 1 stays silent.
+    found, reports = run_with(_arrivals(3, (3, 48), (2, 30), (2, 60), (3, 60)))
+    assert found == [(1, 24, 0), (2, 0, 30), (2, 30, 60)]
+    assert reports == [(1, 24, 0), (2, 0, 0), (2, 0, 30), (2, 30, 60)]
+    assert run_with()[1] == reports
+
+
+def test_a_stopped_merge_can_run_again(spark, scratch):
+    rows = _all(spark)
+    for job in (ReadingHistory(spark, str(scratch / "h")), IncrementalBestBins(spark, str(scratch / "i"))):
+        job.merge(rows.where("batch_id <= 2"))
+        # The next merge stops before it notes its batches, then runs again with one more.
+        noted = job.merged_batches().collect()
+        job.merge(rows.where("batch_id <= 4"))
+        job.merged_batches = lambda noted=noted: spark.createDataFrame(noted, "batch_id long")
+        assert job.merge(rows)
+        if isinstance(job, ReadingHistory):
+            _same(job.current(), quality.dedupe_readings(rows))
+        else:
+            assert _sorted(job.table()) == _sorted(bins.daily_best_bin(rows, by=["sensor_id"]))
