@@ -2,8 +2,8 @@
 
 Assignments, access-key ids and long hexadecimal strings are found by their
 form.  Long base64 or hexadecimal runs are also decoded, and are reported when
-the bytes parse as a key encoding (nested tag-length-value fields that fill
-their parents exactly, or length-prefixed key fields) or as a signed token
+the bytes parse as a private key (nested tag-length-value fields that fill
+their parents exactly, or the header of an SSH key) or as a signed token
 whose header names an algorithm.
 """
 
@@ -66,25 +66,33 @@ def fills_nested_lengths(data: bytes, depth: int = 0) -> bool:
     return fields > 0
 
 
+def _field_end(data: bytes, at: int) -> int:
+    """Where the field at ``at`` ends; its lengths are known to be right."""
+    size = data[at + 1]
+    if not size & 0x80:
+        return at + 2 + size
+    head = at + 2 + (size & 0x7F)
+    return head + int.from_bytes(data[at + 2 : head], "big")
+
+
 def is_der_key(data: bytes) -> bool:
-    """One sequence over all bytes, holding a whole number or a sequence first, as keys do."""
-    return len(data) >= 40 and data[0] == 0x30 and fills_nested_lengths(data) and (
-        data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0)] in (0x02, 0x30)
-    )
+    """One sequence over all bytes, laid out as a private key.
+
+    Plain keys begin with a version number, 0 or 1.  Encrypted ones hold an algorithm and
+    then a string of bytes.  Public keys and certificates do neither.
+    """
+    if len(data) < 40 or data[0] != 0x30 or not fills_nested_lengths(data) or _field_end(data, 0) != len(data):
+        return False
+    first = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
+    if data[first] == 0x30:
+        second = _field_end(data, first)
+        return second < len(data) and data[second] == 0x04
+    return data[first : first + 2] == b"\x02\x01" and data[first + 2] <= 1
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Length-prefixed fields, the first of which names a key type, or the private-key header."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, first = 0, b""
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if not size or at + 4 + size > len(data):
-            return False
-        first = first or data[at + 4 : at + 4 + size]
-        at += 4 + size
-    return at == len(data) and first.startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    """The header of private keys; public ones begin with the length of their type's name."""
+    return data.startswith(b"openssh-key-v1\0")
 
 
 def _unbase64(text: str) -> bytes:
@@ -155,7 +163,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets")
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; overlapping finds are masked once."""
+    """``docs`` with every secret in the text replaced by ``mask``; overlapping finds are masked once.
+
+    Null and empty texts stay as they are, and so do all rows and other columns.
+    """
 
     def clean(texts: pa.Array) -> pa.Array:
         out = []

@@ -285,3 +285,35 @@ def test_no_document_is_dropped_without_both_classes(spark, toxic):
     model = fit_toxicity(rows, spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
     assert drop_toxic(rows, model).count() == 8
     assert set(model.score(["some text", ""]) > 0.5) == {bool(sum(toxic))}
+
+
+def test_private_keys_are_secrets_and_public_ones_are_not():
+    # All keys here are made up for the test; only their layout is real.
+    def field(tag, *parts):
+        body = b"".join(parts)
+        size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
+        return bytes([tag]) + size + body
+
+    def number(value):
+        return field(2, value.to_bytes(value.bit_length() // 8 + 1, "big"))
+
+    big, algorithm = number(3**300), field(0x30, field(6, b"\x2a\x86\x48"), field(5))
+    private = {
+        "rsa": field(0x30, number(0), big, number(65537), big),
+        "wrapped": field(0x30, number(0), algorithm, field(4, b"k" * 40)),
+        "curve": field(0x30, number(1), field(4, b"k" * 40)),
+        "encrypted": field(0x30, algorithm, field(4, b"k" * 40)),
+        "ssh": b"openssh-key-v1\0" + b"k" * 60,
+    }
+    name = b"ssh-ed25519"
+    public = {
+        "rsa": field(0x30, big, number(65537)),
+        "wrapped": field(0x30, algorithm, field(3, b"\0" + b"k" * 40)),
+        "certificate": field(0x30, field(0x30, number(5), algorithm), algorithm, field(3, b"\0" + b"k" * 40)),
+        "ssh": len(name).to_bytes(4, "big") + name + (32).to_bytes(4, "big") + b"k" * 32,
+    }
+    for data in private.values():
+        assert [k for k, *_ in secret_spans("key " + base64.b64encode(data).decode())] in (["der_key"], ["ssh_key"])
+    for data in public.values():
+        text = base64.b64encode(data).decode()
+        assert secret_spans(f"key {text}") == secret_spans(f"-----BEGIN PUBLIC KEY-----\n{text}\n-----END PUBLIC KEY-----") == []
