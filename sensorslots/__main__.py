@@ -2,8 +2,7 @@
 
     python -m sensorslots JOB DATA_FOLDER [--output FOLDER] [--show N] [--ui]
 
-JOB is a function of ``sensorslots.plans.jobs`` or ``sensorslots.plans.streams``
-taking (spark, data folder).  With ``--output`` the result is written to a
+JOB is a function of ``sensorslots.plans`` taking (spark, data folder).  With ``--output`` the result is written to a
 new Parquet folder; otherwise the first rows are printed.
 """
 
@@ -14,14 +13,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sensorslots.plans import jobs, streams
+from sensorslots.plans import jobs, saved_runs, streams
 from sensorslots.sources import parquet_sink
 
 
 def available_jobs() -> dict:
     """Jobs runnable as (spark, data folder), by name."""
     found = {}
-    for module in (jobs, streams):
+    for module in (jobs, saved_runs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:

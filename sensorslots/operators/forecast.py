@@ -61,8 +61,10 @@ def quiet_hour_forecast(readings: DataFrame, by: Sequence[str] = (), span: str =
     """The quietest hour of day on each of the next ``span`` days, per series.
 
     An input without columns (an empty batch from an upstream that lost its
-    schema) gives an empty forecast with the normal schema.
+    schema) gives an empty forecast with the normal schema; keys in ``by``, whose
+    types are then unknown, are BIGINT.
     """
     if not readings.columns:
-        return readings.sparkSession.createDataFrame([], "timestamp TIMESTAMP_NTZ")
+        keys = [f"`{key}` BIGINT" for key in by]
+        return readings.sparkSession.createDataFrame([], ", ".join([*keys, "timestamp TIMESTAMP_NTZ"]))
     return future_slots(batch_summary(readings, by, span), by)

@@ -82,11 +82,12 @@ def jdbc_scan(
     return reader.load()
 
 
-def read_input(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+def read_input(spark: SparkSession, options: dict[str, str], **jdbc) -> DataFrame:
     """Open the source an options map names.
 
     ``connection_url`` selects JDBC; otherwise ``input_database`` and
-    ``input_table`` name a catalog table.  Both names are required.
+    ``input_table`` name a catalog table.  Both names are required.  ``jdbc`` holds
+    further arguments of ``jdbc_scan``: driver properties, and the bounds that let it read in parallel.
     """
     table = options.get("input_table")
     database = options.get("input_database")
@@ -94,7 +95,7 @@ def read_input(spark: SparkSession, options: dict[str, str]) -> DataFrame:
         raise ValueError("options must name both input_database and input_table")
     url = options.get("connection_url")
     if url:
-        return jdbc_scan(spark, url, table, database)
+        return jdbc_scan(spark, url, table, database, **jdbc)
     return catalog_scan(spark, table, database)
 
 
