@@ -24,7 +24,7 @@ MEAN = "mean"
 MARKOVIAN = "markovian"
 
 
-def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
+def _checked_settings(settings: DataFrame, sensors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     known = sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True))
     predictor = F.lower(F.trim(F.col("predictor_type")))
     problem = (
@@ -40,8 +40,7 @@ def _checked_settings(settings: DataFrame, sensors: DataFrame) -> DataFrame:
         "sensor_id",
         "bin_seconds",
         "data_age_influence",
-        "input_table",
-        "output_path",
+        *keep,
         predictor.alias("predictor"),
         problem.alias("problem"),
     )
@@ -182,7 +181,7 @@ def run_outcomes(settings: DataFrame, sensors: DataFrame, sources: Sequence[str]
     """One row per setting: whether it ran, how many ``slots`` it found, the latest, and why it did not run."""
     found = slots.groupBy("setting_id").agg(F.count(F.lit(1)).alias("slots"), F.max("timestamp").alias("last_slot"))
     unknown = F.when(~F.coalesce(F.col("input_table").isin(*sources), F.lit(False)), F.lit("unknown_source"))
-    checked = _checked_settings(settings, sensors).withColumn("reason", F.coalesce("problem", unknown))
+    checked = _checked_settings(settings, sensors, ["input_table", "output_path"]).withColumn("reason", F.coalesce("problem", unknown))
     done = F.col("reason").isNull()
     return checked.join(found, "setting_id", "left").select(
         "setting_id",
