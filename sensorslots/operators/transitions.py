@@ -11,10 +11,11 @@ instead of being joined back, so the readings are scanned a single time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,8 +229,8 @@ def best_bin_revisions(readings: DataFrame, bin_seconds: int = DEFAULT_BIN_SECON
     where there was or is none; ``after_day`` tells changes made after the date itself.
 
     A new version of a reading adds its score to its bin and takes that of the version
-    before from its own.  Only these changes are grouped, summed per batch and bin, so a
-    task holds one sensor's day.
+    before from its own.  These changes, summed per batch and bin, are read in order; at
+    any time a task holds the bins of one sensor's day.
     """
     arrivals = readings.groupBy("reading_id", "batch_id").agg(
         F.max("received_at").alias("received_at"),
@@ -244,23 +245,31 @@ def best_bin_revisions(readings: DataFrame, bin_seconds: int = DEFAULT_BIN_SECON
         versions.select("batch_id", step)
         .select("batch_id", "step.sign", "step.reading.*")
         .where("date is not null and squared_gap is not null")
+        .repartition("sensor_id", "date")
         .groupBy("sensor_id", "date", "batch_id", "bin")
         .agg(F.sum("sign").alias("rows"), F.sum(F.col("sign") * F.col("squared_gap")).alias("score"))
+        .groupBy("sensor_id", "date", "batch_id")
+        .agg(F.collect_list(F.struct("bin", "rows", "score")).alias("changes"))
+        .sortWithinPartitions("sensor_id", "date", "batch_id")
     )
-
-    def revisions(day: pd.DataFrame) -> pd.DataFrame:
-        batches, step = np.unique(day["batch_id"], return_inverse=True)
-        bins, place = np.unique(day["bin"], return_inverse=True)
-        rows, score = np.zeros((2, len(batches), len(bins)))
-        rows[step, place], score[step, place] = day["rows"], day["score"]
-        score = np.where(np.cumsum(rows, axis=0) > 0, np.round(np.cumsum(score, axis=0), 4), -1.0)
-        best = np.where(score.max(axis=1) >= 0, bins[score.argmax(axis=1)], -1)
-        old = np.concatenate([[-1], best[:-1]])
-        new = best != old
-        out = pd.DataFrame({"sensor_id": day["sensor_id"].iloc[0], "date": day["date"].iloc[0], "batch_id": batches[new]})
-        for name, values in (("old_bin", old[new]), ("new_bin", best[new])):
-            out[name] = pd.Series(values, dtype="Int32").where(values >= 0)
-        return out
-
-    found = changes.groupBy("sensor_id", "date").applyInPandas(revisions, "sensor_id long, date date, batch_id long, old_bin int, new_bin int")
+    schema = pa.schema([("sensor_id", pa.int64()), ("date", pa.date32()), ("batch_id", pa.int64()), ("old_bin", pa.int32()), ("new_bin", pa.int32())])
+
+    def revisions(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        day, bins, best = None, {}, None
+        for part in parts:
+            found = []
+            for row in part.to_pylist():
+                if (row["sensor_id"], row["date"]) != day:
+                    day, bins, best = (row["sensor_id"], row["date"]), {}, None
+                for change in row["changes"]:
+                    rows, score = bins.pop(change["bin"], (0, 0.0))
+                    if rows + change["rows"]:
+                        bins[change["bin"]] = (rows + change["rows"], score + change["score"])
+                new = max(bins, key=lambda b: (round(bins[b][1], 4), -b), default=None)
+                if new != best:
+                    found.append({"sensor_id": day[0], "date": day[1], "batch_id": row["batch_id"], "old_bin": best, "new_bin": new})
+                    best = new
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    found = changes.mapInArrow(revisions, "sensor_id long, date date, batch_id long, old_bin int, new_bin int")
     return found.withColumn("after_day", F.floor(F.col("batch_id") / 100) > F.date_format("date", "yyyyMMdd").cast("long"))
