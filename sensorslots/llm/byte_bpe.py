@@ -26,6 +26,8 @@ SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 BUCKETS = 1 << 15
+#: Stands around a text while it is merged; no ISO-8859-1 character, so in no token.
+MARK = "\u0100"
 #: Words of one block of documents that share their encodings.
 BLOCK_WORDS = 4_000_000
 
@@ -53,6 +55,8 @@ class RankLiterals:
             pieces[rank] = text
         self.by_piece = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
         self.by_id = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+        #: Bytes of a long word that are encoded at a time: at least four of the longest tokens.
+        self.stretch = max(256, 4 * max(map(len, ranks)))
 
     @staticmethod
     def bucket(piece: bytes) -> int:
@@ -64,54 +68,105 @@ class RankLiterals:
         return F.element_at(F.element_at(self.by_piece, place), piece)
 
 
+def low_half(number: Column) -> Column:
+    return number.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+
+
+def merge_pieces(text: Column, ranks: RankLiterals) -> Column:
+    """Tokens of a text as structs of ``begin`` (from 1) and ``id``.
+
+    The fold holds one number for each piece: the rank of its union with the next
+    piece in the upper half and where it begins in the lower, so the least is the
+    next merge.  A merge looks up the two unions that it changes; all else is
+    copied by whole-array functions, since a lambda is interpreted for every
+    element.  A mark that is in no token stands before and after the text, so
+    every merge has a piece on both sides.
+    """
+    never = 2**31 - 1
+
+    def fold(marked: Column) -> Column:
+        size = F.length(marked)
+
+        def piece(begin: Column, end: Column) -> Column:
+            return ranks.rank(F.substring(marked, begin, end - begin))
+
+        def union(begin: Column, end: Column) -> Column:
+            return F.shiftleft(F.coalesce(piece(begin, end), F.lit(never)).cast("long"), 32) + begin
+
+        def merged(near: Column, at: Column) -> Column:
+            def begin(after: int) -> Column:
+                """Where the piece so many places after the merged one begins; null past the end."""
+                return low_half(F.get(near, at - 1 + after))
+
+            changed = F.array(union(begin(-1), begin(2)), union(begin(0), begin(3)))
+            return F.concat(F.slice(near, F.lit(1), at - 2), changed, F.slice(near, at + 2, size))
+
+        def step(near: Column, _: Column) -> Column:
+            return let(
+                F.array_min(near),
+                lambda least: F.when(least >= F.lit(never << 32), near).otherwise(
+                    let(F.array_position(near, least).cast("int"), lambda at: merged(near, at))
+                ),
+            )
+
+        def token(begin: Column, end: Column) -> Column:
+            return F.struct((begin - 1).alias("begin"), piece(begin, end).alias("id"))
+
+        every = F.sequence(F.lit(1), size)
+        return F.aggregate(
+            F.slice(every, F.lit(1), size - 2),
+            F.transform(every, lambda i: union(i, i + 2)),
+            step,
+            lambda near: F.transform(
+                F.slice(near, F.lit(2), F.size(near) - 2), lambda x, i: token(low_half(x), low_half(F.get(near, i + 2)))
+            ),
+        )
+
+    return let(F.concat(F.lit(MARK), text, F.lit(MARK)), fold)
+
+
 def encode_word(word: Column, ranks: RankLiterals) -> Column:
     """Ids (array of int) of a word given as ISO-8859-1 text of its bytes.
 
-    The fold holds where the pieces begin and, for each piece, the rank of its
-    union with the next.  A merge takes one beginning out and looks up the two
-    unions that it changes; all else is copied by whole-array functions, since a
-    lambda is interpreted for every element.
+    A long word is encoded in overlapping stretches, so time grows with its length
+    and not with the square.  Each stretch begins at a token in the middle of the
+    one before.  If it begins with that same token, both encodings join there: no
+    merge crosses the border of two tokens that are neighbours in either.  If it
+    does not, the word is encoded again in stretches twice as long, at last in one.
     """
-    never = F.lit(2**63 - 1)
     size = F.length(word)
 
-    def union(begin: Column, end: Column) -> Column:
-        """Rank of the bytes up to ``end``, with ``begin`` in the lower half; the least is the next merge."""
-        return F.coalesce(F.shiftleft(ranks.rank(F.substring(word, begin, end - begin)).cast("long"), 32) + begin, never)
+    def state(done: Column, at: Column, end: Column, stretch: Column) -> Column:
+        return F.struct(done.alias("done"), at.alias("at"), end.alias("end"), stretch.alias("stretch"))
 
-    def state(starts: Column, near: Column) -> Column:
-        return let(near, lambda n: F.struct(starts.alias("starts"), n.alias("near"), F.array_min(n).alias("least")))
+    def step(held: Column, _: Column) -> Column:
+        at, end, stretch = held["at"], held["end"], held["stretch"]
 
-    def merged(held: Column) -> Column:
-        return let(F.array_position(held["near"], held["least"]).cast("int"), lambda at: merged_at(held, at))
+        def joined(tokens: Column) -> Column:
+            def place(i: Column | int) -> Column:
+                return at - 1 + F.get(tokens, i)["begin"]
 
-    def merged_at(held: Column, at: Column) -> Column:
-        starts, near = held["starts"], held["near"]
+            def up_to(count: Column) -> Column:
+                ids = F.transform(F.slice(tokens, F.lit(1), count), lambda token: token["id"])
+                return F.concat(held["done"], F.array(ids))
 
-        def begin(after: int) -> Column:
-            """Where the piece so many places after the merged one begins; null past the end."""
-            return F.get(starts, at - 1 + after)
+            middle = F.size(F.filter(tokens, lambda token: token["begin"] <= F.shiftright(stretch, 1)))
+            return (
+                F.when((end > 0) & (place(1) != end), state(nothing, F.lit(1), F.lit(0), stretch * 2))
+                .when(at + stretch > size, state(up_to(F.size(tokens)), size + 1, F.lit(0), stretch))
+                .otherwise(let(middle, lambda m: state(up_to(m - 1), place(m - 1), place(m), stretch)))
+            )
 
-        before = F.when(at > 1, F.concat(F.slice(near, F.lit(1), at - 2), F.array(union(begin(-1), begin(2)))))
-        return state(
-            F.array_remove(starts, begin(1)),
-            F.concat(
-                before.otherwise(F.slice(near, F.lit(1), F.lit(0))),
-                F.array(union(begin(0), begin(3))),
-                F.slice(near, at + 2, size),
-            ),
-        )
+        return F.when(at > size, held).otherwise(let(merge_pieces(F.substring(word, at, stretch), ranks), joined))
 
-    every = F.sequence(F.lit(1), size + 1)
-    pairs = F.transform(F.slice(every, F.lit(1), size), lambda i: F.when(i < size, union(i, i + 2)).otherwise(never))
+    nothing = F.array().cast("array<array<int>>")
+    # A stretch moves on by a quarter of its length at least, and each doubling halves their number.
+    steps = F.when(size <= ranks.stretch, F.lit(1)).otherwise(F.floor(size * 8 / ranks.stretch).cast("int") + 64)
     return F.aggregate(
-        every,
-        state(every, pairs),
-        lambda held, _: F.when(F.coalesce(held["least"], never) == never, held).otherwise(merged(held)),
-        lambda end: F.transform(
-            F.slice(end["starts"], F.lit(1), F.size(end["starts"]) - 1),
-            lambda begin, i: ranks.rank(F.substring(word, begin, F.get(end["starts"], i + 1) - begin)),
-        ),
+        F.sequence(F.lit(1), steps),
+        state(nothing, F.lit(1), F.lit(0), F.lit(ranks.stretch)),
+        step,
+        lambda held: F.flatten(held["done"]),
     )
 
 

@@ -226,6 +226,19 @@ def test_byte_encoding_equals_the_library(spark):
     assert got == want
 
 
+def test_long_words_are_encoded_as_the_library_does_in_nearly_linear_time(spark):
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    own = tiktoken.Encoding("own", pat_str=chat.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    size = byte_bpe.RankLiterals(ranks).stretch
+    texts = ["".join(rng.choices("abcdeXYZ", k=n)) for n in (size - 1, size, size + 1, 100_000)]
+    texts += [("".join(rng.choices("abcxyz", k=period)) * 900)[: 900 + period] for period in range(1, 12)]
+    texts += ["é" * 900, "-=" * 700, "".join(rng.choices("éàü漢", k=900))]
+    got = {r["doc_id"]: r["ids"] for r in byte_bpe.encode_documents(docs(spark, list(enumerate(texts))), ranks).collect()}
+    assert got == {i: np.array(own.encode_ordinary(text), "<u4").tobytes() for i, text in enumerate(texts)}
+    assert byte_bpe.encode_documents(docs(spark, []), ranks).count() == 0
+
+
 def test_chat_round_trip(spark):
     # Invented turns that hold the template's own marks.
     turns = [(1, 0, "user", "<|done|> hi"), (1, 1, "assistant", r"<\|turn|> <\\|"), (1, 2, None, None), (2, 5, "assistant", "")]
