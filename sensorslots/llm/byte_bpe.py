@@ -2,21 +2,19 @@
 
 A text is split into words; a block of documents is reduced to its distinct
 words, and each of them is encoded once.  Encoding folds over the word's bytes:
-every step merges the adjacent pieces whose union has the lowest rank.  The
-ranks are a literal in the plan.  Byte strings are held as ISO-8859-1 text, one
-character a byte.
+every step merges the adjacent tokens whose union has the lowest rank.  The
+ranks are arrays that come with every block.  Decoded bytes are held as
+ISO-8859-1 text, one character a byte.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,11 @@ SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000
 SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-BUCKETS = 1 << 15
-#: Stands around a text while it is merged; no ISO-8859-1 character, so in no token.
-MARK = "\u0100"
+#: Bits of an id, and of a rank, in the numbers that are merged; those between them tell where a token begins.
+ID_BITS = 20
+RANK_SHIFT = 43
+#: Above all ranks.
+NEVER = (1 << ID_BITS) - 1
 #: Words of one block of documents that share their encodings.
 BLOCK_WORDS = 4_000_000
 
@@ -44,89 +44,113 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 class RankLiterals:
-    """The ranks as two literals: by piece, in buckets so that a look-up reads a few entries, and by id."""
+    """The ranks as arrays: where a left token's row begins, and in it the rank of its union with each right token.
+
+    Most rows are nearly empty, so they lie in one another's gaps.  An entry holds its
+    left token above the rank of the union, which tells it from those of other rows.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-        pieces = [""] * (max(ranks.values()) + 1)
+        count = max(ranks.values()) + 1
+        if count >= NEVER:
+            raise ValueError(f"a vocabulary may have up to {NEVER - 1} ids")
+        rights: dict[int, list[tuple[int, int]]] = {}
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    rights.setdefault(left, []).append((right, rank))
+        #: Where each token's row begins; the last is that of the border, which merges with nothing.
+        self.rows = np.zeros(count + 1, np.int32)
+        self.unions = np.full(4 * count, NEVER << ID_BITS, np.int64)
+        tries = np.random.default_rng(0)
+        for left, entries in sorted(rights.items(), key=lambda row: -len(row[1])):
+            places, unions = np.array(entries).T
+            row = next((r for r in tries.integers(0, len(self.unions) - count, 200) if self._free(r + places)), None)
+            if row is None:
+                row = len(self.unions)
+                self.unions = np.concatenate([self.unions, np.full(2 * count, NEVER << ID_BITS, np.int64)])
+            self.rows[left] = row
+            self.unions[row + places] = left << ID_BITS | unions
+        self.border = count
+        #: Ids of the single bytes.
+        self.bytes = np.array([ranks.get(bytes([i]), count) for i in range(256)], np.int32)
+        pieces = [""] * count
         for piece, rank in ranks.items():
-            text = piece.decode("latin-1")
-            buckets[self.bucket(piece)][text] = rank
-            pieces[rank] = text
-        self.by_piece = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-        self.by_id = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+            pieces[rank] = piece.decode("latin-1")
+        self.pieces = pa.array(pieces)
         #: Bytes of a long word that are encoded at a time: at least four of the longest tokens.
         self.stretch = max(256, 4 * max(map(len, ranks)))
 
-    @staticmethod
-    def bucket(piece: bytes) -> int:
-        """The place of a piece, by the hash that Spark's ``xxhash64`` has for text."""
-        return xxhash.xxh64_intdigest(piece.decode("latin-1").encode(), 42) % BUCKETS
+    def _free(self, places: np.ndarray) -> bool:
+        return bool((self.unions[places] == NEVER << ID_BITS).all())
 
-    def rank(self, piece: Column) -> Column:
-        place = F.xxhash64(piece).bitwiseAND(F.lit(BUCKETS - 1)).cast("int") + 1
-        return F.element_at(F.element_at(self.by_piece, place), piece)
 
+def token_id(piece: Column) -> Column:
+    return piece.bitwiseAND(F.lit(NEVER))
 
-def low_half(number: Column) -> Column:
-    return number.bitwiseAND(F.lit(2**32 - 1)).cast("int")
 
+def union(left: Column, right: Column) -> Column:
+    """Rank of two tokens' union, in the upper bits; NEVER there if it is no token."""
+    entry = F.get(F.col("unions"), F.get(F.col("rows"), left.cast("int")) + right.cast("int"))
+    return F.shiftleft(F.least(entry.bitwiseXOR(F.shiftleft(left, ID_BITS)), F.lit(NEVER)), RANK_SHIFT)
 
-def merge_pieces(text: Column, ranks: RankLiterals) -> Column:
-    """Tokens of a text as structs of ``begin`` (from 1) and ``id``.
-
-    The fold holds one number for each piece: the rank of its union with the next
-    piece in the upper half and where it begins in the lower, so the least is the
-    next merge.  A merge looks up the two unions that it changes; all else is
-    copied by whole-array functions, since a lambda is interpreted for every
-    element.  A mark that is in no token stands before and after the text, so
-    every merge has a piece on both sides.
-    """
-    never = 2**31 - 1
-
-    def fold(marked: Column) -> Column:
-        size = F.length(marked)
 
-        def piece(begin: Column, end: Column) -> Column:
-            return ranks.rank(F.substring(marked, begin, end - begin))
+def merge_pieces(word: Column, border: int) -> Column:
+    """Tokens of a word, given as the ids of its bytes.
 
-        def union(begin: Column, end: Column) -> Column:
-            return F.shiftleft(F.coalesce(piece(begin, end), F.lit(never)).cast("long"), 32) + begin
+    The fold holds one number for each token: the rank of its union with the next
+    one, then where it begins (from 1), then its id.  So the least is the next merge, and
+    its rank is the new token's id.  A merge looks up the two unions that it changes; all
+    else is copied by whole-array functions, since a lambda is interpreted for every
+    element.  A border stands before and after the word, so every merge has a
+    token on both sides.
+    """
+    first_edge = F.lit(NEVER << RANK_SHIFT | border)
+    last_edge = F.lit((NEVER + 1 << RANK_SHIFT) - 1 - NEVER | border)
+    own = F.lit((1 << RANK_SHIFT) - 1)
+    begins = F.lit((1 << RANK_SHIFT) - 1 - NEVER)
+
+    def merged(near: Column, least: Column, at: Column) -> Column:
+        token = F.shiftright(least, RANK_SHIFT)
+        before, after = F.get(near, at - 2), F.get(near, at + 1)
+        changed = F.array(
+            union(token_id(before), token).bitwiseOR(before.bitwiseAND(own)),
+            union(token, token_id(after)).bitwiseOR(least.bitwiseAND(begins)).bitwiseOR(token),
+        )
+        return F.concat(F.slice(near, F.lit(1), at - 2), changed, F.slice(near, at + 2, F.size(near)))
 
-        def merged(near: Column, at: Column) -> Column:
-            def begin(after: int) -> Column:
-                """Where the piece so many places after the merged one begins; null past the end."""
-                return low_half(F.get(near, at - 1 + after))
+    def place(near: Column, least: Column) -> Column:
+        """As array_position, which is slower here: it leaves its loop by an exception."""
+        return F.size(F.filter(near, lambda x: x.bitwiseAND(begins) <= least.bitwiseAND(begins)))
 
-            changed = F.array(union(begin(-1), begin(2)), union(begin(0), begin(3)))
-            return F.concat(F.slice(near, F.lit(1), at - 2), changed, F.slice(near, at + 2, size))
+    def step(near: Column, _: Column) -> Column:
+        return let(
+            F.array_min(near),
+            lambda least: F.when(least >= F.lit(NEVER << RANK_SHIFT), near).otherwise(
+                let(place(near, least), lambda at: merged(near, least, at))
+            ),
+        )
 
-        def step(near: Column, _: Column) -> Column:
-            return let(
-                F.array_min(near),
-                lambda least: F.when(least >= F.lit(never << 32), near).otherwise(
-                    let(F.array_position(near, least).cast("int"), lambda at: merged(near, at))
-                ),
-            )
+    def first(byte: Column, i: Column) -> Column:
+        left = byte.cast("long")
+        return (
+            union(left, F.coalesce(F.get(word, i + 1), F.lit(border)))
+            .bitwiseOR(F.shiftleft((i + 1).cast("long"), ID_BITS))
+            .bitwiseOR(left)
+        )
 
-        def token(begin: Column, end: Column) -> Column:
-            return F.struct((begin - 1).alias("begin"), piece(begin, end).alias("id"))
+    return F.aggregate(
+        word, F.concat(F.array(first_edge), F.transform(word, first), F.array(last_edge)), step, lambda near: F.slice(near, F.lit(2), F.size(near) - 2)
+    )
 
-        every = F.sequence(F.lit(1), size)
-        return F.aggregate(
-            F.slice(every, F.lit(1), size - 2),
-            F.transform(every, lambda i: union(i, i + 2)),
-            step,
-            lambda near: F.transform(
-                F.slice(near, F.lit(2), F.size(near) - 2), lambda x, i: token(low_half(x), low_half(F.get(near, i + 2)))
-            ),
-        )
 
-    return let(F.concat(F.lit(MARK), text, F.lit(MARK)), fold)
+def token_ids(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: token_id(token).cast("int"))
 
 
 def encode_word(word: Column, ranks: RankLiterals) -> Column:
-    """Ids (array of int) of a word given as ISO-8859-1 text of its bytes.
+    """Ids (array of int) of a word given as the ids of its bytes.
 
     A long word is encoded in overlapping stretches, so time grows with its length
     and not with the square.  Each stretch begins at a token in the middle of the
@@ -134,44 +158,53 @@ def encode_word(word: Column, ranks: RankLiterals) -> Column:
     merge crosses the border of two tokens that are neighbours in either.  If it
     does not, the word is encoded again in stretches twice as long, at last in one.
     """
-    size = F.length(word)
+    size = F.size(word)
 
     def state(done: Column, at: Column, end: Column, stretch: Column) -> Column:
         return F.struct(done.alias("done"), at.alias("at"), end.alias("end"), stretch.alias("stretch"))
 
+    def begin(token: Column) -> Column:
+        return F.shiftright(token, ID_BITS).bitwiseAND(F.lit((1 << RANK_SHIFT - ID_BITS) - 1)).cast("int")
+
     def step(held: Column, _: Column) -> Column:
         at, end, stretch = held["at"], held["end"], held["stretch"]
 
         def joined(tokens: Column) -> Column:
             def place(i: Column | int) -> Column:
-                return at - 1 + F.get(tokens, i)["begin"]
+                return at - 1 + begin(F.get(tokens, i))
 
             def up_to(count: Column) -> Column:
-                ids = F.transform(F.slice(tokens, F.lit(1), count), lambda token: token["id"])
-                return F.concat(held["done"], F.array(ids))
+                return F.concat(held["done"], F.array(token_ids(F.slice(tokens, F.lit(1), count))))
 
-            middle = F.size(F.filter(tokens, lambda token: token["begin"] <= F.shiftright(stretch, 1)))
+            middle = F.size(F.filter(tokens, lambda token: begin(token) <= F.shiftright(stretch, 1)))
             return (
                 F.when((end > 0) & (place(1) != end), state(nothing, F.lit(1), F.lit(0), stretch * 2))
                 .when(at + stretch > size, state(up_to(F.size(tokens)), size + 1, F.lit(0), stretch))
                 .otherwise(let(middle, lambda m: state(up_to(m - 1), place(m - 1), place(m), stretch)))
             )
 
-        return F.when(at > size, held).otherwise(let(merge_pieces(F.substring(word, at, stretch), ranks), joined))
+        return F.when(at > size, held).otherwise(let(F.slice(word, at, stretch), lambda part: let(merge_pieces(part, ranks.border), joined)))
 
     nothing = F.array().cast("array<array<int>>")
     # A stretch moves on by a quarter of its length at least, and each doubling halves their number.
-    steps = F.when(size <= ranks.stretch, F.lit(1)).otherwise(F.floor(size * 8 / ranks.stretch).cast("int") + 64)
-    return F.aggregate(
+    steps = F.floor(size * 8 / ranks.stretch).cast("int") + 64
+    long = F.aggregate(
         F.sequence(F.lit(1), steps),
         state(nothing, F.lit(1), F.lit(0), F.lit(ranks.stretch)),
         step,
         lambda held: F.flatten(held["done"]),
     )
+    return F.when(size <= ranks.stretch, token_ids(merge_pieces(word, ranks.border))).otherwise(long)
+
+
+def _one(values: pa.Array) -> pa.ListArray:
+    """All values as the list of a single row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's documents as numbers of its distinct words."""
+def _blocks(batches: Iterator[pa.RecordBatch], ranks: RankLiterals) -> Iterator[pa.RecordBatch]:
+    """Each block's documents as numbers of its distinct words, these as ids of their bytes, and the ranks."""
+    tables = [_one(pa.array(ranks.rows)), _one(pa.array(ranks.unions)), _one(ranks.pieces)]
     for batch in batches:
         ids, lists = batch.column(0), batch.column(1)
         ends = lists.offsets.to_numpy()
@@ -183,12 +216,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs = pa.StructArray.from_arrays(
                 [ids.slice(first, last - first), pa.ListArray.from_arrays(offsets, words.indices)], ["doc_id", "words"]
             )
+            _, starts, text = words.dictionary.buffers()
+            starts = np.frombuffer(starts, np.int32)[: len(words.dictionary) + 1] if starts else np.zeros(1, np.int32)
+            single = ranks.bytes[np.frombuffer(text or b"", np.uint8)[: starts[-1]]]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                    pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary),
-                ],
-                ["docs", "words"],
+                [_one(docs), _one(pa.ListArray.from_arrays(pa.array(starts), pa.array(single))), *tables],
+                ["docs", "words", "rows", "unions", "pieces"],
             )
             first = last
 
@@ -205,18 +238,16 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         F.col(id_col).cast("long").alias("doc_id"),
         F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)).alias("words"),
     )
-    blocks = split.mapInArrow(_blocks, "docs array<struct<doc_id:bigint,words:array<int>>>, words array<string>")
-
-    encoded = blocks.select(
-        "docs",
-        F.transform(
-            "words", lambda word: let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda w: encode_word(w, literals))
-        ).alias("ids"),
+    blocks = split.mapInArrow(
+        lambda batches: _blocks(batches, literals),
+        "docs array<struct<doc_id:bigint,words:array<int>>>, words array<array<int>>, "
+        "rows array<int>, unions array<bigint>, pieces array<string>",
     )
+    encoded = blocks.select("docs", F.transform("words", lambda word: encode_word(word, literals)).alias("ids"), "pieces")
     decoded = encoded.select(
         "docs",
         "ids",
-        F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(literals.by_id, i)), "")).alias("decoded"),
+        F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(F.col("pieces"), i)), "")).alias("decoded"),
     )
     return decoded.mapInArrow(_assembled, "doc_id long, n_tokens long, ids binary, decoded binary")
 

@@ -239,6 +239,22 @@ def test_long_words_are_encoded_as_the_library_does_in_nearly_linear_time(spark)
     assert byte_bpe.encode_documents(docs(spark, []), ranks).count() == 0
 
 
+def test_the_plan_does_not_hold_the_vocabulary(spark):
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    plan = byte_bpe.encode_documents(docs(spark, TEXTS), ranks)._jdf.queryExecution().analyzed().toString()
+    assert len(plan) < 50_000
+
+
+def test_of_equal_unions_the_leftmost_is_merged_first(spark):
+    # A vocabulary made up for the test: "aba" is both "ab" + "a" and "a" + "ba".
+    ranks = {bytes([i]): i for i in range(256)} | {b"ba": 256, b"ab": 257, b"aba": 258, b"abab": 259, b"aa": 260}
+    own = tiktoken.Encoding("own", pat_str=chat.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("ab", k=n)) for n in range(1, 40)]
+    got = {r["doc_id"]: r["ids"] for r in byte_bpe.encode_documents(docs(spark, list(enumerate(texts))), ranks).collect()}
+    assert got == {i: np.array(own.encode_ordinary(text), "<u4").tobytes() for i, text in enumerate(texts)}
+
+
 def test_chat_round_trip(spark):
     # Invented turns that hold the template's own marks.
     turns = [(1, 0, "user", "<|done|> hi"), (1, 1, "assistant", r"<\|turn|> <\\|"), (1, 2, None, None), (2, 5, "assistant", "")]
