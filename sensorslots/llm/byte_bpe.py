@@ -28,8 +28,11 @@ ID_BITS = 20
 RANK_SHIFT = 43
 #: Above all ranks.
 NEVER = (1 << ID_BITS) - 1
-#: Words of one block of documents that share their encodings.
-BLOCK_WORDS = 4_000_000
+#: A block of documents shares its words' encodings.  It ends at so many bytes of words, or of distinct words.
+BLOCK_BYTES = 64_000_000
+DISTINCT_BYTES = 12_000_000
+#: Words that are numbered, or put together again, at a time.
+RUN_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -202,28 +205,51 @@ def _one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _runs(lists: pa.ListArray, most: int) -> Iterator[slice]:
+    """Neighbouring lists that have at most so many elements together, or a single longer one."""
+    ends = lists.offsets.to_numpy()
+    first = 0
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
+        yield slice(first, last)
+        first = last
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], ranks: RankLiterals) -> Iterator[pa.RecordBatch]:
-    """Each block's documents as numbers of its distinct words, these as ids of their bytes, and the ranks."""
+    """Each block's documents as numbers of its distinct words, these as ids of their bytes, and the ranks.
+
+    A block takes in many batches, since each of its distinct words is encoded once.
+    """
     tables = [_one(pa.array(ranks.rows)), _one(pa.array(ranks.unions)), _one(ranks.pieces)]
+
+    def block(docs: list[pa.StructArray], words: pa.StringArray) -> pa.RecordBatch:
+        _, starts, text = words.buffers()
+        starts = np.frombuffer(starts, np.int32)[: len(words) + 1] if len(words) else np.zeros(1, np.int32)
+        single = ranks.bytes[np.frombuffer(text or b"", np.uint8)[: starts[-1]]]
+        return pa.RecordBatch.from_arrays(
+            [_one(pa.concat_arrays(docs)), _one(pa.ListArray.from_arrays(pa.array(starts), pa.array(single))), *tables],
+            ["docs", "words", "rows", "unions", "pieces"],
+        )
+
+    none = pa.array([], pa.string())
+    docs, size, known = [], 0, none
     for batch in batches:
-        ids, lists = batch.column(0), batch.column(1)
-        ends = lists.offsets.to_numpy()
-        first = 0
-        while first < len(ids):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_WORDS, side="right")) - 1)
-            words = pc.dictionary_encode(lists.values.slice(ends[first], ends[last] - ends[first]))
-            offsets = pa.array(ends[first : last + 1] - ends[first])
-            docs = pa.StructArray.from_arrays(
-                [ids.slice(first, last - first), pa.ListArray.from_arrays(offsets, words.indices)], ["doc_id", "words"]
-            )
-            _, starts, text = words.dictionary.buffers()
-            starts = np.frombuffer(starts, np.int32)[: len(words.dictionary) + 1] if starts else np.zeros(1, np.int32)
-            single = ranks.bytes[np.frombuffer(text or b"", np.uint8)[: starts[-1]]]
-            yield pa.RecordBatch.from_arrays(
-                [_one(docs), _one(pa.ListArray.from_arrays(pa.array(starts), pa.array(single))), *tables],
-                ["docs", "words", "rows", "unions", "pieces"],
-            )
-            first = last
+        for run in _runs(batch.column(1), RUN_WORDS):
+            ids, lists = batch.column(0)[run], batch.column(1)[run]
+            words = lists.flatten()
+            own = pc.dictionary_encode(words)
+            # Words that are known keep their numbers, since they come first.
+            joint = pc.dictionary_encode(pa.concat_arrays([known, own.dictionary]))
+            numbers = joint.indices[len(known) :].take(own.indices)
+            known = joint.dictionary
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            docs.append(pa.StructArray.from_arrays([ids, pa.ListArray.from_arrays(offsets, numbers)], ["doc_id", "words"]))
+            size += words.nbytes
+            if size >= BLOCK_BYTES or known.nbytes >= DISTINCT_BYTES:
+                yield block(docs, known)
+                docs, size, known = [], 0, none
+    if docs:
+        yield block(docs, known)
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,32 +278,27 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     return decoded.mapInArrow(_assembled, "doc_id long, n_tokens long, ids binary, decoded binary")
 
 
-def _gathered(offsets: np.ndarray, values: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The values of the given words in a row."""
-    size = (offsets[1:] - offsets[:-1])[words]
-    ends = np.concatenate([[0], np.cumsum(size)])
-    place = np.arange(ends[-1]) + np.repeat(offsets[:-1][words] - ends[:-1], size)
-    return values[place]
-
-
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's ids and decoded bytes from those of its words."""
     for batch in batches:
         for row in range(len(batch)):
             docs, ids, decoded = (batch.column(i)[row].values for i in range(3))
-            lists = docs.field("words")
-            pieces = [text.encode("latin-1") for text in decoded.to_pylist()]
-            lengths = np.concatenate([[0], np.cumsum([len(p) for p in pieces], dtype=np.int64)])
-            blob = np.frombuffer(b"".join(pieces), np.uint8)
             numbers = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            counts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            out = []
-            for words in lists:
-                own = words.values.to_numpy(zero_copy_only=False)
-                tokens = _gathered(counts, numbers, own)
-                out.append((len(tokens), tokens.tobytes(), _gathered(lengths, blob, own).tobytes()))
-            n, tokens, texts = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [docs.field("doc_id"), pa.array(n, pa.int64()), pa.array(tokens, pa.binary()), pa.array(texts, pa.binary())],
-                ["doc_id", "n_tokens", "ids", "decoded"],
-            )
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]) * 4
+            tokens = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(numbers)])
+            texts = pa.array([text.encode("latin-1") for text in decoded.to_pylist()], pa.binary())
+            doc_ids, lists = docs.field("doc_id"), docs.field("words")
+            for run in _runs(lists, RUN_WORDS):
+                own = _joined(tokens, lists[run])
+                size = pc.cast(pc.divide(pc.binary_length(own), 4), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids[run], size, own, _joined(texts, lists[run])], ["doc_id", "n_tokens", "ids", "decoded"]
+                )
+
+
+def _joined(values: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    """For each list of places, the values there joined: they already lie side by side once they are taken."""
+    _, ends, data = values.take(lists.flatten()).buffers()
+    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    ends = np.frombuffer(ends, np.int32)[bounds] if bounds[-1] else np.zeros(len(bounds), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -239,6 +240,32 @@ def test_long_words_are_encoded_as_the_library_does_in_nearly_linear_time(spark)
     assert byte_bpe.encode_documents(docs(spark, []), ranks).count() == 0
 
 
+def test_batches_share_the_encodings_of_their_words(monkeypatch):
+    ranks = byte_bpe.RankLiterals({bytes([i]): i for i in range(256)})
+    texts = [["a", " bc"], [], [" bc", "é", " bc"], ["a"], [" d", "a"]]
+    batches = [pa.record_batch([pa.array([i, i + 1]), pa.array(texts[i : i + 2], pa.list_(pa.string()))], ["doc_id", "words"]) for i in (0, 2)]
+    batches.append(pa.record_batch([pa.array([9, 4]), pa.array([["x"], texts[4]])], ["doc_id", "words"])[1:])
+
+    def read(blocks):
+        """Distinct words of each block, and all documents put together from single bytes."""
+        words = [[bytes(word) for word in block["words"][0].as_py()] for block in blocks]
+        encoded = [
+            pa.record_batch([block["docs"], block["words"], pa.array([[word.decode("latin-1") for word in own]])], ["docs", "ids", "decoded"])
+            for block, own in zip(blocks, words, strict=True)
+        ]
+        return words, [row for part in byte_bpe._assembled(iter(encoded)) for row in part.to_pylist()]
+
+    want = [(i, "".join(text).encode()) for i, text in enumerate(texts)]
+    words, rows = read(list(byte_bpe._blocks(iter(batches), ranks)))
+    assert words == [[b"a", b" bc", "é".encode(), b" d"]]
+    assert [(r["doc_id"], r["decoded"]) for r in rows] == want
+    assert all(r["ids"] == np.array(list(r["decoded"]), "<u4").tobytes() and r["n_tokens"] == len(r["decoded"]) for r in rows)
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(byte_bpe, "RUN_WORDS", 1)
+    words, rows = read(list(byte_bpe._blocks(iter(batches), ranks)))
+    assert len(words) > 3 and [(r["doc_id"], r["decoded"]) for r in rows] == want
+
+
 def test_the_plan_does_not_hold_the_vocabulary(spark):
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     plan = byte_bpe.encode_documents(docs(spark, TEXTS), ranks)._jdf.queryExecution().analyzed().toString()
