@@ -3,7 +3,7 @@
 A text is split into words; a block of documents is reduced to its distinct
 words, and each of them is encoded once.  Encoding folds over the word's bytes:
 every step merges the adjacent tokens whose union has the lowest rank.  The
-ranks are arrays that come with every block.  Decoded bytes are held as
+ranks are arrays that come with every block.  Decoded bytes are joined as
 ISO-8859-1 text, one character a byte.
 """
 
@@ -28,11 +28,12 @@ ID_BITS = 20
 RANK_SHIFT = 43
 #: Above all ranks.
 NEVER = (1 << ID_BITS) - 1
+BEGINS = (1 << RANK_SHIFT) - 1 - NEVER
 #: A block of documents shares its words' encodings.  It ends at so many bytes of words, or of distinct words.
 BLOCK_BYTES = 64_000_000
 DISTINCT_BYTES = 12_000_000
 #: Words that are numbered, or put together again, at a time.
-RUN_WORDS = 1_000_000
+RUN_WORDS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -85,6 +86,15 @@ class RankLiterals:
         #: Bytes of a long word that are encoded at a time: at least four of the longest tokens.
         self.stretch = max(256, 4 * max(map(len, ranks)))
 
+    def begun(self, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The bytes of words that begin at ``starts``, each as a number that ``merge_pieces`` takes."""
+        left = self.bytes[text].astype(np.int64)
+        right = np.append(left[1:], self.border)
+        right[starts[1:][starts[1:] > 0] - 1] = self.border
+        ranks = np.minimum(self.unions[self.rows[left] + right] ^ left << ID_BITS, NEVER)
+        places = np.arange(1, len(text) + 1) - np.repeat(starts[:-1], np.diff(starts))
+        return ranks << RANK_SHIFT | (places << ID_BITS & BEGINS) | left
+
     def _free(self, places: np.ndarray) -> bool:
         return bool((self.unions[places] == NEVER << ID_BITS).all())
 
@@ -100,7 +110,7 @@ def union(left: Column, right: Column) -> Column:
 
 
 def merge_pieces(word: Column, border: int) -> Column:
-    """Tokens of a word, given as the ids of its bytes.
+    """Tokens of a word, given as its bytes.
 
     The fold holds one number for each token: the rank of its union with the next
     one, then where it begins (from 1), then its id.  So the least is the next merge, and
@@ -112,7 +122,7 @@ def merge_pieces(word: Column, border: int) -> Column:
     first_edge = F.lit(NEVER << RANK_SHIFT | border)
     last_edge = F.lit((NEVER + 1 << RANK_SHIFT) - 1 - NEVER | border)
     own = F.lit((1 << RANK_SHIFT) - 1)
-    begins = F.lit((1 << RANK_SHIFT) - 1 - NEVER)
+    begins = F.lit(BEGINS)
 
     def merged(near: Column, least: Column, at: Column) -> Column:
         token = F.shiftright(least, RANK_SHIFT)
@@ -135,16 +145,8 @@ def merge_pieces(word: Column, border: int) -> Column:
             ),
         )
 
-    def first(byte: Column, i: Column) -> Column:
-        left = byte.cast("long")
-        return (
-            union(left, F.coalesce(F.get(word, i + 1), F.lit(border)))
-            .bitwiseOR(F.shiftleft((i + 1).cast("long"), ID_BITS))
-            .bitwiseOR(left)
-        )
-
     return F.aggregate(
-        word, F.concat(F.array(first_edge), F.transform(word, first), F.array(last_edge)), step, lambda near: F.slice(near, F.lit(2), F.size(near) - 2)
+        word, F.concat(F.array(first_edge), word, F.array(last_edge)), step, lambda near: F.slice(near, F.lit(2), F.size(near) - 2)
     )
 
 
@@ -153,7 +155,7 @@ def token_ids(tokens: Column) -> Column:
 
 
 def encode_word(word: Column, ranks: RankLiterals) -> Column:
-    """Ids (array of int) of a word given as the ids of its bytes.
+    """Ids (array of int) of a word given as its bytes, in the numbers of ``merge_pieces``.
 
     A long word is encoded in overlapping stretches, so time grows with its length
     and not with the square.  Each stretch begins at a token in the middle of the
@@ -167,7 +169,7 @@ def encode_word(word: Column, ranks: RankLiterals) -> Column:
         return F.struct(done.alias("done"), at.alias("at"), end.alias("end"), stretch.alias("stretch"))
 
     def begin(token: Column) -> Column:
-        return F.shiftright(token, ID_BITS).bitwiseAND(F.lit((1 << RANK_SHIFT - ID_BITS) - 1)).cast("int")
+        return F.shiftright(token.bitwiseAND(F.lit(BEGINS)), ID_BITS).cast("int")
 
     def step(held: Column, _: Column) -> Column:
         at, end, stretch = held["at"], held["end"], held["stretch"]
@@ -186,7 +188,13 @@ def encode_word(word: Column, ranks: RankLiterals) -> Column:
                 .otherwise(let(middle, lambda m: state(up_to(m - 1), place(m - 1), place(m), stretch)))
             )
 
-        return F.when(at > size, held).otherwise(let(F.slice(word, at, stretch), lambda part: let(merge_pieces(part, ranks.border), joined)))
+        def placed(byte: Column, i: Column) -> Column:
+            """A byte as in a word of its own stretch, whose last byte has no union with the next one."""
+            own = byte.bitwiseAND(F.lit(-1 - BEGINS)).bitwiseOR(F.shiftleft((i + 1).cast("long"), ID_BITS))
+            return F.when(i + 1 < stretch, own).otherwise(own.bitwiseOR(F.lit(NEVER << RANK_SHIFT)))
+
+        part = F.transform(F.slice(word, at, stretch), placed)
+        return F.when(at > size, held).otherwise(let(part, lambda part: let(merge_pieces(part, ranks.border), joined)))
 
     nothing = F.array().cast("array<array<int>>")
     # A stretch moves on by a quarter of its length at least, and each doubling halves their number.
@@ -216,7 +224,7 @@ def _runs(lists: pa.ListArray, most: int) -> Iterator[slice]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], ranks: RankLiterals) -> Iterator[pa.RecordBatch]:
-    """Each block's documents as numbers of its distinct words, these as ids of their bytes, and the ranks.
+    """Each block's documents as numbers of its distinct words, these as their bytes, and the ranks.
 
     A block takes in many batches, since each of its distinct words is encoded once.
     """
@@ -225,7 +233,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], ranks: RankLiterals) -> Iterator[
     def block(docs: list[pa.StructArray], words: pa.StringArray) -> pa.RecordBatch:
         _, starts, text = words.buffers()
         starts = np.frombuffer(starts, np.int32)[: len(words) + 1] if len(words) else np.zeros(1, np.int32)
-        single = ranks.bytes[np.frombuffer(text or b"", np.uint8)[: starts[-1]]]
+        single = ranks.begun(starts, np.frombuffer(text or b"", np.uint8)[: starts[-1]])
         return pa.RecordBatch.from_arrays(
             [_one(pa.concat_arrays(docs)), _one(pa.ListArray.from_arrays(pa.array(starts), pa.array(single))), *tables],
             ["docs", "words", "rows", "unions", "pieces"],
@@ -246,8 +254,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], ranks: RankLiterals) -> Iterator[
             docs.append(pa.StructArray.from_arrays([ids, pa.ListArray.from_arrays(offsets, numbers)], ["doc_id", "words"]))
             size += words.nbytes
             if size >= BLOCK_BYTES or known.nbytes >= DISTINCT_BYTES:
-                yield block(docs, known)
-                docs, size, known = [], 0, none
+                full, docs, size, known = block(docs, known), [], 0, none
+                yield full
     if docs:
         yield block(docs, known)
 
@@ -266,14 +274,16 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     )
     blocks = split.mapInArrow(
         lambda batches: _blocks(batches, literals),
-        "docs array<struct<doc_id:bigint,words:array<int>>>, words array<array<int>>, "
+        "docs array<struct<doc_id:bigint,words:array<int>>>, words array<array<bigint>>, "
         "rows array<int>, unions array<bigint>, pieces array<string>",
     )
     encoded = blocks.select("docs", F.transform("words", lambda word: encode_word(word, literals)).alias("ids"), "pieces")
     decoded = encoded.select(
         "docs",
         "ids",
-        F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(F.col("pieces"), i)), "")).alias("decoded"),
+        F.transform(
+            "ids", lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(F.col("pieces"), i)), ""), "ISO-8859-1")
+        ).alias("decoded"),
     )
     return decoded.mapInArrow(_assembled, "doc_id long, n_tokens long, ids binary, decoded binary")
 
@@ -286,13 +296,12 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]) * 4
             tokens = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(numbers)])
-            texts = pa.array([text.encode("latin-1") for text in decoded.to_pylist()], pa.binary())
             doc_ids, lists = docs.field("doc_id"), docs.field("words")
             for run in _runs(lists, RUN_WORDS):
                 own = _joined(tokens, lists[run])
                 size = pc.cast(pc.divide(pc.binary_length(own), 4), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids[run], size, own, _joined(texts, lists[run])], ["doc_id", "n_tokens", "ids", "decoded"]
+                    [doc_ids[run], size, own, _joined(decoded, lists[run])], ["doc_id", "n_tokens", "ids", "decoded"]
                 )
 
 

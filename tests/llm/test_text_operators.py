@@ -248,9 +248,9 @@ def test_batches_share_the_encodings_of_their_words(monkeypatch):
 
     def read(blocks):
         """Distinct words of each block, and all documents put together from single bytes."""
-        words = [[bytes(word) for word in block["words"][0].as_py()] for block in blocks]
+        words = [[bytes(byte & byte_bpe.NEVER for byte in word) for word in block["words"][0].as_py()] for block in blocks]
         encoded = [
-            pa.record_batch([block["docs"], block["words"], pa.array([[word.decode("latin-1") for word in own]])], ["docs", "ids", "decoded"])
+            pa.record_batch([block["docs"], pa.array([[list(word) for word in own]]), pa.array([own], pa.list_(pa.binary()))], ["docs", "ids", "decoded"])
             for block, own in zip(blocks, words, strict=True)
         ]
         return words, [row for part in byte_bpe._assembled(iter(encoded)) for row in part.to_pylist()]
