Shuffle each reading once in latest_floor_neighbour_reading

Symptom: latest_floor_neighbour_reading moved about fourteen times its input through shuffles.
Evidence: On 2.69 million readings (0.06 GB) it wrote and read 871 MB of shuffle data each; the per-moment state was built twice, regrouped by three sets of keys and joined back to all readings by time.
Fix: Send each reading once to its floor's day and find the neighbour there with two windows; rows that stand for earlier days come from each sensor's last reading of a date, and readings without a floor or a time are not shuffled.
Effect: at 1 GB of input CPU 1255 -> 469 s, shuffle 9.18 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 303 -> 302 MB; at 6 GB of input CPU 5742 -> 1753 s, shuffle 55.94 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 9.61 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 471 -> 403 MB; with hot keys, at 1 GB of input CPU 1241 -> 534 s, shuffle 9.17 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 303 -> 302 MB.

@@ -5,28 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorslots.functions import calendar_date
+from sensorslots.functions import calendar_date, epoch_micros
 from sensorslots.operators.readings import SOUND, TEMPERATURE, TIMESTAMP
 from sensorslots.operators.registry import normalized_site
 
+FLOOR = ("site", "floor")
 COPIED = ("reading_id", "sensor_id", TIMESTAMP, TEMPERATURE, SOUND)
+#: Of two readings the later one is greater in the first of these columns in which they differ.
+ARRIVAL = (TIMESTAMP, "received_at", "reading_id", "sensor_id", TEMPERATURE, SOUND)
 
 
 def _other_sensor(a: Column, b: Column) -> Column:
     return a["sensor_id"] != b["sensor_id"]
 
 
-def _with_second(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """``rows`` with ``second``: the latest row so far that is from another sensor than ``first``.
+def _known_before(readings: DataFrame, place: DataFrame) -> DataFrame:
+    """Per floor and date, the latest reading of all earlier dates and the latest of another sensor, as rows of that date.
 
-    ``rows`` hold the latest row at each step (``first``) and the latest of another
-    sensor at that step, if any (``second``).  Where a step has one sensor only, the
-    step before supplies the other: its own latest row, or what it had found itself.
+    Only each sensor's last reading of a date can be either, so the readings are reduced to those first.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
-    before = F.lag("first").over(w)
+    last = readings.groupBy("sensor_id", calendar_date(TIMESTAMP).alias("date")).agg(F.max(F.struct(*ARRIVAL)).alias("row"))
+    days = (
+        last.join(place, "sensor_id")
+        .groupBy(*FLOOR, "date")
+        .agg(F.sort_array(F.collect_list("row"), asc=False).alias("rows"))
+        .select(*FLOOR, "date", F.get("rows", F.lit(0)).alias("first"), F.get("rows", F.lit(1)).alias("second"))
+    )
+    by_date = Window.partitionBy(*FLOOR).orderBy("date")
+    before = F.lag("first").over(by_date)
+    # A date with one sensor only takes the other from the date before: its latest reading, or what that had found itself.
     found = F.coalesce("second", F.when(_other_sensor(before, F.col("first")), before))
-    return rows.withColumn("second", found).withColumn("second", F.last("second", ignorenulls=True).over(w))
+    days = days.withColumn("second", found).withColumn("second", F.last("second", ignorenulls=True).over(by_date))
+    known = F.array(F.lag("first").over(by_date), F.lag("second").over(by_date))
+    rows = days.select(*FLOOR, "date", known.alias("known")).select(*FLOOR, "date", F.explode("known").alias("row"))
+    return rows.where("row is not null").select(*FLOOR, "date", "row.*")
 
 
 def latest_neighbour_reading(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -38,32 +50,29 @@ def latest_neighbour_reading(readings: DataFrame, sensors: DataFrame) -> DataFra
 
     No readings are paired: knowing the latest row, and the latest one of a different sensor,
     at every moment is enough for all sensors of a floor.  Both are carried along within a
-    day and then from day to day, so no task holds more than one floor's day.
+    day and then from day to day, so no task holds more than one floor's day.  Each reading
+    is shuffled once, to its floor's day; those without a floor or a time stay where they are.
     """
     place = sensors.where(F.col("floor").isNotNull()).select("sensor_id", normalized_site().alias("site"), "floor")
-    placed = readings.join(place, "sensor_id", "left").withColumn("date", calendar_date(TIMESTAMP))
-    floor = ["site", "floor"]
-    newest = F.max(F.struct("received_at", *COPIED)).alias("row")
-    moments = (
-        placed.where("site is not null and timestamp is not null")
-        .groupBy(*floor, "date", TIMESTAMP, "sensor_id")
-        .agg(newest)
-        .groupBy(*floor, "date", TIMESTAMP)
-        .agg(F.sort_array(F.collect_list("row"), asc=False).alias("rows"))
-        .select(*floor, "date", TIMESTAMP, F.get("rows", F.lit(0)).alias("first"), F.get("rows", F.lit(1)).alias("second"))
-    )
-    within = _with_second(moments, [*floor, "date"], TIMESTAMP)
-    days = within.groupBy(*floor, "date").agg(F.max_by("first", TIMESTAMP).alias("first"), F.max_by("second", TIMESTAMP).alias("second"))
-    day, moment = Window.partitionBy(*floor).orderBy("date"), Window.partitionBy(*floor, "date").orderBy(TIMESTAMP)
-    carried = _with_second(days, floor, "date").select(
-        *floor, "date", F.lag("first").over(day).alias("third"), F.lag("second").over(day).alias("fourth")
-    )
-    known = within.select(*floor, "date", TIMESTAMP, F.lag("first").over(moment).alias("first"), F.lag("second").over(moment).alias("second"))
-    known = known.join(carried, [*floor, "date"])
+    placed = readings.select(*ARRIVAL).join(place, "sensor_id", "left").withColumn("date", calendar_date(TIMESTAMP))
+    has_floor_and_time = F.col("site").isNotNull() & F.col(TIMESTAMP).isNotNull()
+
+    day = ["date", *FLOOR]
+    in_order = Window.partitionBy(*day).orderBy("micros", *ARRIVAL[1:])
+    earlier = Window.partitionBy(*day).orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    row, previous = F.struct(*ARRIVAL), F.struct(*[F.lag(c).over(in_order).alias(c) for c in ARRIVAL])
     own = F.struct("sensor_id")
-    choice = F.coalesce(*[F.when(_other_sensor(F.col(c), own), F.col(c)) for c in ("first", "second", "third", "fourth")])
-    return (
-        placed.join(known, [*floor, "date", TIMESTAMP], "left")
-        .withColumn("neighbour", choice)
-        .select(*COPIED, *[F.col(f"neighbour.{c}").alias(f"neighbour_{c}") for c in COPIED])
+    paired = (
+        placed.where(has_floor_and_time)
+        .unionByName(_known_before(readings.where(F.col(TIMESTAMP).isNotNull()), place))
+        .repartition(*day)  # before the columns below are added, so that they are not shuffled
+        .withColumn("micros", epoch_micros(TIMESTAMP))
+        .withColumn("previous", previous)
+        .withColumn("other", F.when(_other_sensor(F.col("previous"), own), F.col("previous")))
+        # The latest row that another sensor's row follows is the latest one not from the sensor of ``first``.
+        .select("date", *COPIED, F.max(row).over(earlier).alias("first"), F.max("other").over(earlier).alias("second"))
+        .where(F.col("date") == calendar_date(TIMESTAMP))  # without the rows of earlier dates
+        .withColumn("neighbour", F.when(_other_sensor(F.col("first"), own), F.col("first")).otherwise(F.col("second")))
     )
+    copied = [F.col(f"neighbour.{c}").alias(f"neighbour_{c}") for c in COPIED]
+    return paired.select(*COPIED, *copied).unionByName(placed.where(~has_floor_and_time).select(*COPIED), allowMissingColumns=True)

@@ -118,6 +118,20 @@ def test_latest_neighbour_on_the_same_floor(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_neighbours_of_odd_rows(spark):
+    # Sensor 2 is listed on two floors, sensor 3 has no site, sensor 9 is in no list.
+    places = [(1, "hall", 1), (2, "hall", 1), (2, "hall", 2), (3, None, 1), (4, "hall", 2)]
+    sensors = spark.createDataFrame([(s, "c", site, floor, ts("2020-01-01"), None) for s, site, floor in places], SENSORS)
+    at, later, next_day = "2024-10-01 10:00", "2024-10-01 11:00", "2024-10-03 09:00"
+    rows = [(1, 1, at, None, 1.0, 1, 5), (2, 1, at, None, 1.0, 1, 5), (3, 2, at, None, 1.0, 1, 5), (4, 1, later, None, 1.0, 1, 0), (5, 2, next_day, None, 1.0, 1, 0)]
+    rows += [(6, 3, later, None, 1.0, 1, 0), (7, 9, later, None, 1.0, 1, 0), (8, 1, None, None, 1.0, 1, 0), (9, 4, next_day, None, 1.0, 1, 0), (9, 4, next_day, None, 1.0, 1, 0)]
+    table = _arrivals(spark, rows)
+    got = sorted((r.reading_id, r.neighbour_reading_id or 0) for r in neighbours.latest_neighbour_reading(table, sensors).collect())
+    assert got == [(1, 0), (2, 0), (3, 0), (3, 0), (4, 3), (5, 0), (5, 4), (6, 0), (7, 0), (8, 0), (9, 3), (9, 3)]
+    assert neighbours.latest_neighbour_reading(table.limit(0), sensors).count() == 0
+    assert neighbours.latest_neighbour_reading(table, sensors.limit(0)).where("neighbour_reading_id is null").count() == len(rows)
+
+
 def test_calibration_counts_shared_quarter_hours_alike(spark):
     sensors = spark.createDataFrame([(1, "WS-1", "a", 1, ts("2024-01-01"), None), (2, "WS-2", "a", 1, ts("2024-01-01"), None)], SENSORS)
     current = sensor_readings(spark, [(1, "2024-10-01 10:00", 10.0, 40.0), (1, "2024-10-01 10:14", 20.0, None), (1, "2024-10-01 11:00", 5.0, float("nan")), (2, "2024-10-01 10:00", 1.0, 1.0)])

@@ -46,3 +46,10 @@ def test_forecast_reads_two_columns_and_pushes_the_null_filter(spark, sf001):
     assert "ReadSchema: struct<timestamp:timestamp_ntz,sound_value:double>" in plan
     assert "PushedFilters: [IsNotNull(timestamp)]" in plan
     assert "Join" not in plan
+
+
+def test_floor_neighbours_shuffle_each_reading_once(spark, sf001):
+    plan = _plan(jobs.latest_floor_neighbour_reading(spark, sf001))
+    # All other shuffles hold one row for each sensor's or floor's date at most.
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert not re.search(r"hashpartitioning\([^)]*timestamp", plan), plan
