Visit each distance once in the code index of nearest_vectors

Symptom: nearest_vectors spent 2289 CPU seconds a GB, nearly all of it in Python, and its cost grew as the input to the power 1.39.
Evidence: A profile of the search showed that every wider step looked up all nearer substrings again, compared all codes found so far again through a byte table, built its lookups in Python lists and sorted every candidate to keep five.
Fix: Let a step look up only substrings at its own distance and compare only codes not met before, count differing bits with numpy's built-in, and sort only the best candidates. Candidates and results stay the same.
Effect: at 0.6 GB of input CPU 710 -> 292 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 15180 -> 3830 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 1096 -> 254 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 575 -> 254 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -25,8 +25,9 @@ INDEX_ROWS, QUERY_ROWS = 250_000, 50_000
 #: A search ends when enough codes lie this many bits inside the probed radius.
 MARGIN_BITS = 16
 
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1)
-_NEAR = [[np.flatnonzero(_BITS[np.arange(256) ^ v] <= r) for v in range(256)] for r in range(9)]
+_BYTES = np.arange(256)
+#: By a number of bits: for every byte, the bytes that differ from it in just so many.
+_APART = [_BYTES[:, None] ^ _BYTES[np.bitwise_count(_BYTES) == bits] for bits in range(9)]
 
 
 def learn_rotations(vectors: np.ndarray, count: int = ROTATIONS, steps: int = 15, seed: int = 3) -> np.ndarray:
@@ -53,36 +54,43 @@ class CodeIndex:
     def __post_init__(self) -> None:
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.codes = self.encode(self.vectors)
-        self.order = np.argsort(self.codes, axis=0, kind="stable").T
-        self.starts = np.array([np.searchsorted(np.sort(c), np.arange(257)) for c in self.codes.T])
+        self.order = np.argsort(self.codes, axis=0, kind="stable").T.ravel()
+        starts = np.array([np.searchsorted(np.sort(c), np.arange(257)) for c in self.codes.T])
+        self.starts = starts + len(self.ids) * np.arange(len(starts))[:, None]
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         return np.packbits(vectors @ self.rotations > 0, axis=1)
 
-    def within(self, code: np.ndarray, step: int) -> np.ndarray:
-        """Rows with a substring at most ``step`` bits away: all codes in a radius of (step + 1) x substrings - 1."""
-        part, value = np.concatenate(
-            [np.stack([np.full(len(v), s), v]) for s, v in enumerate(_NEAR[step][x] for x in code)], axis=1
-        )
-        begin = self.starts[part, value]
-        size = self.starts[part, value + 1] - begin
-        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begin, size)
-        seen = np.zeros(len(self.ids), bool)
-        seen[self.order[np.repeat(part, size), place]] = True
-        return np.flatnonzero(seen)
+    def at_distance(self, code: np.ndarray, step: int) -> np.ndarray:
+        """Which rows have a substring exactly ``step`` bits away.
+
+        Steps from 0 on find all codes in a radius of (step + 1) x substrings - 1.
+        """
+        part, value = np.arange(len(code))[:, None], _APART[step][code]
+        begin = self.starts[part, value].ravel()
+        size = self.starts[part, value + 1].ravel() - begin
+        place = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        found = np.zeros(len(self.ids), bool)
+        found[self.order.take(place)] = True
+        return found
 
     def search(self, own: int, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the k nearest vectors found, without the one whose id is ``own``."""
         code = self.encode(vector[None])[0]
+        missed = self.ids != own
+        bits = np.full(len(self.ids), 9 * len(code))  # outside every radius
         for step in range(9):
-            rows = self.within(code, step)
-            rows = rows[self.ids[rows] != own]
-            bits = _BITS[self.codes[rows] ^ code].sum(axis=1)
+            rows = np.flatnonzero(self.at_distance(code, step) & missed)
+            missed[rows] = False
+            bits[rows] = np.bitwise_count(self.codes.take(rows, axis=0) ^ code).sum(axis=1)
             radius = (step + 1) * len(code) - 1
-            if (bits <= radius - MARGIN_BITS).sum() >= k or step == 8:
+            if (bits <= radius - MARGIN_BITS).sum() >= k:
                 break
-        rows = rows[bits <= radius]
-        score = (self.vectors[rows] @ vector) / (self.norms[rows] * np.linalg.norm(vector))
+        rows = np.flatnonzero(bits <= radius)
+        score = (self.vectors.take(rows, axis=0) @ vector) / (self.norms[rows] * np.linalg.norm(vector))
+        if len(rows) > k:  # only the best, with all that equal the last of them, need sorting
+            best = ~(-score > np.partition(-score, k - 1)[k - 1])
+            rows, score = rows[best], score[best]
         best = np.lexsort((self.ids[rows], -score))[:k]
         return self.ids[rows][best], score[best]
 

@@ -20,7 +20,7 @@ from sensorslots.llm import byte_bpe, chat, packing
 from sensorslots.llm.exact_dedup import drop_exact_copies, exact_copies
 from sensorslots.llm.language import fit_languages, identify_languages
 from sensorslots.llm.near_dedup import dart_signatures, drop_near_copies, near_copies
-from sensorslots.llm.neighbours import nearest
+from sensorslots.llm.neighbours import MARGIN_BITS, CodeIndex, learn_rotations, nearest
 from sensorslots.llm.queries import tokenizer_file
 from sensorslots.llm.secrets import mask_secrets, secret_spans
 from sensorslots.llm.sharding import assign_shards
@@ -216,6 +216,30 @@ def test_vectors_are_compared_with_those_of_their_own_length(spark):
     assert got == {(query, 1): closest(query) for query in (0, 30, 60)}
 
 
+@pytest.mark.parametrize("length", [5, 32])
+def test_a_code_index_ranks_all_codes_in_the_radius(length):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(400, length))
+    vectors[50:60] = vectors[0]
+    ids = rng.permutation(400)
+    ids[7] = ids[8]
+    index = CodeIndex(ids, vectors, learn_rotations(vectors[:0]))
+    codes = index.encode(vectors)
+    for own, vector in [*zip(ids[:12], vectors, strict=False), (-1, rng.normal(size=length))]:
+        apart = np.unpackbits((codes ^ index.encode(vector[None]))[..., None], axis=2).sum(axis=2)
+        for step in range(9):  # each step visits one distance only
+            assert np.array_equal(index.at_distance(index.encode(vector[None])[0], step), (apart == step).any(axis=1))
+        bits = np.where(ids == own, 10_000, apart.sum(axis=1))
+        radii = [step * codes.shape[1] - 1 for step in range(1, 10)]
+        radius = next((r for r in radii if (bits <= r - MARGIN_BITS).sum() >= 6), radii[-1])
+        score = np.round(vectors @ vector / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vector), 9)
+        want = sorted((-score[i], ids[i]) for i in np.flatnonzero(bits <= radius))[:6]
+        found, cosines = index.search(own, vector, 6)
+        assert sorted(zip(-np.round(cosines, 9), found, strict=True)) == want
+    few = CodeIndex(ids[:3], vectors[:3], index.rotations)
+    assert len(few.search(ids[0], vectors[0], 6)[0]) == 2
+
+
 TEXTS = [(1, "Hello  world's naïve 12345 — 漢字\n\n x"), (2, None), (3, ""), (4, "a" * 300), (5, " \t<|endoftext|> "), (5, "again")]
 
 
