@@ -232,13 +232,18 @@ def best_bin_revisions(readings: DataFrame, bin_seconds: int = DEFAULT_BIN_SECON
     before from its own.  These changes, summed per batch and bin, are read in order; at
     any time a task holds the bins of one sensor's day.
     """
-    arrivals = readings.groupBy("reading_id", "batch_id").agg(
-        F.max("received_at").alias("received_at"),
-        F.max_by(F.struct("sensor_id", date_col(), bin_col(bin_seconds), gap_col()), "received_at").alias("reading"),
+    # One struct led by the arrival time: its maximum is the latest version, and each field is shuffled once.
+    version = F.struct("received_at", "sensor_id", date_col(), bin_col(bin_seconds), gap_col())
+    arrivals = (
+        readings.where("received_at is not null")
+        .groupBy("reading_id", "batch_id")
+        .agg(F.max(version).alias("reading"))
+        .select("reading_id", "batch_id", "reading.*")
     )
     order = Window.partitionBy("reading_id").orderBy("batch_id")
     newest = F.max("received_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
     versions = arrivals.withColumn("newest", newest).where("newest is null or received_at > newest")
+    versions = versions.select("reading_id", "batch_id", F.struct("sensor_id", "date", "bin", "squared_gap").alias("reading"))
     versions = versions.withColumn("before", F.lag("reading").over(order))
     step = F.explode(F.array(F.struct("reading", F.lit(1).alias("sign")), F.struct(F.col("before").alias("reading"), F.lit(-1).alias("sign")))).alias("step")
     changes = (

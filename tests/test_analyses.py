@@ -103,6 +103,19 @@ def test_revisions_follow_each_batch(spark):
     assert sorted(map(repr, got)) == sorted(map(repr, want)) and any(r[4] is None for r in got)
 
 
+def test_revisions_of_odd_rows(spark):
+    at = "2024-10-01 03:05"
+    rows = [(1, 1, at, 5.0, 1.0, 2024100100, 3), (1, 1, at, 5.0, 1.0, 2024100101, 3), (1, 1, None, 5.0, 1.0, 2024100102, 4)]
+    rows += [(2, 2, at, 5.0, 1.0, 2024100100, 3), (2, 2, at, 5.0, None, 2024100100, 5), (2, 2, at, 6.0, 1.0, 2024100101, 4)]
+    table = _arrivals(spark, rows)
+    # Rows without an arrival time are never the latest; rows without a reading id are versions of one reading.
+    table = table.union(table.where("reading_id = 2").withColumn("received_at", F.lit(None).cast("timestamp")).withColumn("reading_id", F.lit(3)))
+    table = table.union(table.where("batch_id = 2024100101 and reading_id = 1").withColumn("reading_id", F.lit(None)).withColumn("sensor_id", F.lit(4)))
+    got = sorted((r.sensor_id, r.batch_id, r.old_bin, r.new_bin) for r in transitions.best_bin_revisions(table).collect())
+    assert got == [(1, 2024100100, None, 12), (1, 2024100102, 12, None), (4, 2024100101, None, 12)]
+    assert transitions.best_bin_revisions(table.limit(0)).count() == 0
+
+
 def test_latest_neighbour_on_the_same_floor(spark):
     sensors = spark.createDataFrame([(s, "c", site, floor, ts("2020-01-01"), None) for s, site, floor in ((1, "Hall ", 1), (2, "hall", 1), (3, "HALL", 1), (4, "hall", 2), (5, "hall", None))], SENSORS)
     rng = random.Random(6)

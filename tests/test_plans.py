@@ -53,3 +53,9 @@ def test_floor_neighbours_shuffle_each_reading_once(spark, sf001):
     # All other shuffles hold one row for each sensor's or floor's date at most.
     assert plan.count("REPARTITION_BY_COL") == 1
     assert not re.search(r"hashpartitioning\([^)]*timestamp", plan), plan
+
+
+def test_revisions_shuffle_the_arrival_time_once_a_row(spark, sf001):
+    plan = _plan(jobs.best_bin_revisions(spark, sf001))
+    assert re.findall(r"functions=\[(partial_max\w*)\(", plan) == ["partial_max"]
+    assert "partial_max_by" not in plan, plan
